@@ -32,19 +32,25 @@ def round_half_away(value, places: int) -> Column:
 def round_div(num, den, places: int) -> Column:
     """``num / den`` rounded half away from zero to ``places``; NULL when ``den`` is 0 or NULL.
 
-    Computed as ``sign * floor((2|num| * 10^places + |den|) / (2|den|)) / 10^places``
-    with an integral division.  Inputs are pinned to ``decimal(29,8)`` so that no
-    intermediate product exceeds 38 digits and loses scale; any operand with at
-    most 8 fraction digits and 21 integer digits is handled exactly.
+    Exact: the integer part comes from an integral division, the remainder from
+    the decimal ``%`` (exact in Spark), and the rounded fraction from a second
+    integral division of ``2 * rem * 10^places + |den|`` by ``2 * |den|``.
+    Inputs are pinned to ``decimal(29,8)``, so operands with at most 8
+    fraction digits and 21 integer digits keep every digit in each step.
     """
     num = as_col(num).cast("decimal(29,8)")
     den = as_col(den).cast("decimal(29,8)")
+    an, ad = F.abs(num), F.abs(den)
+    whole = F.call_function("div", an, ad)
+    rem = an % ad
     factor = F.lit(2 * 10 ** places).cast("decimal(7,0)")
-    two = F.lit(2).cast("decimal(1,0)")
-    q = F.call_function("div", F.abs(num) * factor + F.abs(den), F.abs(den) * two)
-    signed = F.when((num < 0) != (den < 0), -q).otherwise(q)
-    result = (signed.cast("decimal(38,0)") / F.lit(10 ** places)).cast(f"decimal(38,{places})")
-    return F.when(den == 0, F.lit(None).cast(f"decimal(38,{places})")).otherwise(result)
+    frac = F.call_function("div", rem * factor + ad, ad * F.lit(2).cast("decimal(1,0)"))
+    scaled = whole.cast("decimal(19,0)") * F.lit(10 ** places).cast("decimal(7,0)") + frac.cast("decimal(19,0)")
+    magnitude = scaled / F.lit(10 ** places)
+    signed = F.when((num < 0) != (den < 0), -magnitude).otherwise(magnitude)
+    return F.when(den == 0, F.lit(None).cast(f"decimal(38,{places})")).otherwise(
+        signed.cast(f"decimal(38,{places})")
+    )
 
 
 def small_int(value: int) -> Column:

@@ -2,7 +2,42 @@
 
 The SQL reads views named after the exports (``metering_history``,
 ``storage_usage_daily``, ``currency_usage_daily``, ``accounts``,
-``report_requests``) and uses the default parameters of each job.
+``report_requests``) and uses the default parameters of each job.  The
+statements live beside the operators they check.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+from costlens.operators import batches_sql, compute_sql, reports_sql, spend_sql, storage_sql
+
+ORACLE_SQL: dict[str, str] = {
+    "merge_metering_history": compute_sql.MERGE_METERING_HISTORY,
+    "monthly_credits": compute_sql.MONTHLY_CREDITS,
+    "monthly_credits_by_resource": compute_sql.MONTHLY_CREDITS_BY_RESOURCE,
+    "resource_run_rate_forecast": compute_sql.RESOURCE_RUN_RATE_FORECAST,
+    "credit_trend": compute_sql.CREDIT_TREND,
+    "credit_trend_by_resource": compute_sql.CREDIT_TREND_BY_RESOURCE,
+    "latest_service_level": compute_sql.LATEST_SERVICE_LEVEL,
+    "credit_rate": compute_sql.CREDIT_RATE,
+    "organization_credit_rate": compute_sql.ORGANIZATION_CREDIT_RATE,
+    "account_trend": compute_sql.ACCOUNT_TREND,
+    "resource_trend": compute_sql.RESOURCE_TREND,
+    "new_resource_trend": compute_sql.NEW_RESOURCE_TREND,
+    "storage_forecast": storage_sql.STORAGE_FORECAST,
+    "storage_prior_month": storage_sql.STORAGE_PRIOR_MONTH,
+    "storage_trend": storage_sql.STORAGE_TREND,
+    "storage_by_database_trend": storage_sql.STORAGE_BY_DATABASE_TREND,
+    "spend_mtd": spend_sql.SPEND_MTD,
+    "spend_forecast": spend_sql.SPEND_FORECAST,
+    "spend_prior_period": spend_sql.SPEND_PRIOR_PERIOD,
+    "spend_trend": spend_sql.SPEND_TREND,
+    "organization_spend_trend": spend_sql.ORGANIZATION_SPEND_TREND,
+    "spend_trailing_month": spend_sql.SPEND_TRAILING_MONTH,
+    "spend_by_usage_type_monthly": spend_sql.SPEND_BY_USAGE_TYPE_MONTHLY,
+    "active_accounts": reports_sql.ACTIVE_ACCOUNTS,
+    "account_report": reports_sql.ACCOUNT_REPORT,
+    "resource_report": reports_sql.RESOURCE_REPORT,
+    "format_trend": reports_sql.FORMAT_TREND,
+    "report_feed": reports_sql.REPORT_FEED,
+    "digest_lines": reports_sql.DIGEST_LINES,
+    "digest": reports_sql.DIGEST,
+    "ingest_report_requests": batches_sql.INGEST_REPORT_REQUESTS,
+}
