@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.dates import DEFAULT_AS_OF
-from costlens.operators import batches, compute, digest, merge, pricing, reports, spend, storage
+from costlens.operators import approx, audit, batches, compute, digest, merge, pricing, reports, spend, storage, usage
 from costlens.sources.tables import UsageTables
 
 
@@ -226,3 +226,104 @@ def batch_status(spark, data_dir):
 def handle_report_batches(spark, data_dir):
     """Status, digest and payloads per request, as the chat renderer produces them."""
     return batches.handle_report_batches(ingest_report_requests(spark, data_dir))
+
+
+# --- breakdowns and audits ----------------------------------------------------------
+
+def metering_quality_audit(spark, data_dir):
+    """How dirty the raw metering delivery is, per account and day."""
+    return audit.metering_quality_audit(_t(spark, data_dir).metering)
+
+
+def metering_daily_rollup(spark, data_dir):
+    """Daily credits per account, service type and entity from merged metering."""
+    return usage.metering_daily_rollup(merge.merge_metering(_t(spark, data_dir).metering))
+
+
+def service_type_monthly_credits(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Credits per account, month and service type."""
+    return usage.service_type_monthly_credits(_t(spark, data_dir).metering, as_of)
+
+
+def cloud_services_share(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Cloud-services share of monthly credits."""
+    return usage.cloud_services_share(_t(spark, data_dir).metering, as_of)
+
+
+def storage_daily_totals(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Daily stored GiB per account."""
+    return usage.storage_daily_totals(_t(spark, data_dir).storage, as_of)
+
+
+def metering_billing_reconciliation(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Metered credits against billed compute units and amounts."""
+    t = _t(spark, data_dir)
+    return usage.metering_billing_reconciliation(t.metering, t.billing, as_of)
+
+
+def service_level_history(spark, data_dir):
+    """Periods on one service level per account."""
+    return usage.service_level_history(_t(spark, data_dir).billing)
+
+
+def organization_monthly_rollup(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Monthly credits, storage and spend per organization."""
+    t = _t(spark, data_dir)
+    return usage.organization_monthly_rollup(t.accounts, t.metering, t.storage, t.billing, as_of)
+
+
+def hourly_usage_profile(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Credits by hour of day over the prior month."""
+    return usage.hourly_usage_profile(_t(spark, data_dir).metering, as_of)
+
+
+def idle_resources(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Resources used last month and idle so far this month."""
+    return usage.idle_resources(_t(spark, data_dir).metering, as_of)
+
+
+def top_resources_by_forecast(spark, data_dir, as_of=DEFAULT_AS_OF, k=5):
+    """The k resources per account with the largest forecast cost."""
+    t = _t(spark, data_dir)
+    return usage.top_resources_by_forecast(t.metering, t.billing, as_of, k)
+
+
+def cost_change_attribution(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Each resource's share of its account's credit change."""
+    return usage.cost_change_attribution(_t(spark, data_dir).metering, as_of)
+
+
+def monthly_cost_history(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Closed-month compute cost at the rate in force at each month's end."""
+    t = _t(spark, data_dir)
+    return usage.monthly_cost_history(t.metering, t.billing, as_of)
+
+
+def late_arrival_audit(spark, data_dir):
+    """Rows per account that arrive behind a 62-day event-time watermark."""
+    return audit.late_arrival_audit(_t(spark, data_dir).metering)
+
+
+def resource_name_changes(spark, data_dir):
+    """Entities with several names or sharing a name with another entity."""
+    return audit.resource_name_changes(merge.merge_metering(_t(spark, data_dir).metering))
+
+
+def resource_activity_sessions(spark, data_dir):
+    """Continuous activity sessions per metered entity."""
+    return audit.resource_activity_sessions(merge.merge_metering(_t(spark, data_dir).metering))
+
+
+def approx_distinct_resources(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Approximate distinct resources and names per account and month."""
+    return approx.approx_distinct_resources(_t(spark, data_dir).metering, as_of)
+
+
+def approx_hourly_credit_percentiles(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Approximate hourly credit percentiles per resource and month."""
+    return approx.approx_hourly_credit_percentiles(_t(spark, data_dir).metering, as_of)
+
+
+def approx_heavy_resources(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Resources using at least 1% of a month's credits."""
+    return approx.approx_heavy_resources(_t(spark, data_dir).metering, as_of)
