@@ -121,7 +121,7 @@ def metering_billing_reconciliation(metering: DataFrame, billing: DataFrame, as_
         credits.alias("metered_credits"),
         units.alias("billed_units"),
         F.coalesce(F.col("amount"), F.lit(0)).cast("decimal(38,6)").alias("billed_amount"),
-        (credits.cast("decimal(38,9)") - units).cast("decimal(38,9)").alias("unit_gap"),
+        (credits.cast("decimal(30,9)") - units.cast("decimal(30,9)")).cast("decimal(38,9)").alias("unit_gap"),
         safe_ratio(F.col("amount"), F.col("units")).alias("implied_price"),
     )
 

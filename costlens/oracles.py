@@ -6,7 +6,7 @@ The SQL reads views named after the exports (``metering_history``,
 statements live beside the operators they check.
 """
 
-from costlens.operators import batches_sql, compute_sql, reports_sql, spend_sql, storage_sql
+from costlens.operators import batches_sql, compute_sql, reports_sql, spend_sql, storage_sql, usage_sql
 
 ORACLE_SQL: dict[str, str] = {
     "merge_metering_history": compute_sql.MERGE_METERING_HISTORY,
@@ -40,4 +40,21 @@ ORACLE_SQL: dict[str, str] = {
     "digest_lines": reports_sql.DIGEST_LINES,
     "digest": reports_sql.DIGEST,
     "ingest_report_requests": batches_sql.INGEST_REPORT_REQUESTS,
+    "metering_quality_audit": usage_sql.METERING_QUALITY_AUDIT,
+    "metering_daily_rollup": usage_sql.METERING_DAILY_ROLLUP,
+    "service_type_monthly_credits": usage_sql.SERVICE_TYPE_MONTHLY_CREDITS,
+    "cloud_services_share": usage_sql.CLOUD_SERVICES_SHARE,
+    "storage_daily_totals": usage_sql.STORAGE_DAILY_TOTALS,
+    "metering_billing_reconciliation": usage_sql.METERING_BILLING_RECONCILIATION,
+    "service_level_history": usage_sql.SERVICE_LEVEL_HISTORY,
+    "organization_monthly_rollup": usage_sql.ORGANIZATION_MONTHLY_ROLLUP,
+    "hourly_usage_profile": usage_sql.HOURLY_USAGE_PROFILE,
+    "idle_resources": usage_sql.IDLE_RESOURCES,
+    "top_resources_by_forecast": usage_sql.TOP_RESOURCES_BY_FORECAST,
+    "cost_change_attribution": usage_sql.COST_CHANGE_ATTRIBUTION,
+    "monthly_cost_history": usage_sql.MONTHLY_COST_HISTORY,
+    "late_arrival_audit": usage_sql.LATE_ARRIVAL_AUDIT,
+    "resource_name_changes": usage_sql.RESOURCE_NAME_CHANGES,
+    "resource_activity_sessions": usage_sql.RESOURCE_ACTIVITY_SESSIONS,
+    "approx_heavy_resources": usage_sql.APPROX_HEAVY_RESOURCES,
 }
