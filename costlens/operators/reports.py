@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from costlens.functions.dates import DEFAULT_AS_OF, Period, ts_lit
 from costlens.functions.text import grouped_number
-from costlens.operators.compute import account_trend, all_resource_trend
+from costlens.operators.compute import account_trend, all_resource_trend, credit_trend, credit_trend_by_resource
 from costlens.operators.pricing import DEFAULT_RATE, DEFAULT_RATES
-from costlens.operators.spend import TOTAL_LABEL, spend_trend
+from costlens.operators.spend import TOTAL_LABEL, spend_trailing_month, spend_trend
 from costlens.operators.storage import STORAGE_LABEL, storage_trend
 
 REPORT_NUMBER = "decimal(38,3)"
@@ -181,3 +181,40 @@ def report_feed(report: DataFrame) -> DataFrame:
         value_text("forecast").alias("forecast"),
         change_text().alias("change"),
     )
+
+
+DRAFT_COLUMNS = ["report", "account_id", "section", "label", "mtd", "forecast", "prior_month", "change_pct"]
+
+
+def draft_usage_reports(metering: DataFrame, storage: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The standalone draft script as one job: unpriced Format 1 and Format 2 with a trailing-month total.
+
+    Amounts are credits (2 decimals) and GiB-days (3 decimals); the total row
+    is billed money over the calendar month ending at ``as_of``.
+    """
+    accounts = active_accounts(metering, storage, billing, as_of).select("account_id")
+    trend = credit_trend(metering, as_of).withColumn("has_trend", F.lit(True))
+
+    def filled(df, flag, c):
+        return _num(F.when(F.col(flag), F.col(c)).otherwise(F.lit(0))).alias(c)
+
+    compute = accounts.join(trend, "account_id", "left").select(
+        "account_id", F.lit("compute").alias("section"), F.col("account_id").alias("label"),
+        *[filled(None, "has_trend", c) for c in ("mtd", "forecast", "prior_month")],
+        F.col("change_pct").cast("decimal(38,1)").alias("change_pct"),
+    )
+    storage_rows = _storage_rows(accounts, storage, as_of).drop("unit")
+    total_src = spend_trailing_month(billing, as_of).withColumn("has_spend", F.lit(True)).drop("label")
+    total = accounts.join(total_src, "account_id", "left").select(
+        "account_id", F.lit("total").alias("section"), F.lit(TOTAL_LABEL).alias("label"),
+        filled(None, "has_spend", "mtd"), filled(None, "has_spend", "forecast"),
+        F.lit(None).cast(REPORT_NUMBER).alias("prior_month"), F.lit(None).cast("decimal(38,1)").alias("change_pct"),
+    )
+    resources = credit_trend_by_resource(metering, as_of).select(
+        "account_id", F.lit("compute").alias("section"), F.col("name").alias("label"),
+        *[_num(F.col(c)).alias(c) for c in ("mtd", "forecast", "prior_month")],
+        F.col("change_pct").cast("decimal(38,1)").alias("change_pct"),
+    )
+    account_report_rows = compute.unionByName(storage_rows).withColumn("report", F.lit("account"))
+    resource_report_rows = total.unionByName(resources).unionByName(storage_rows).withColumn("report", F.lit("resource"))
+    return account_report_rows.unionByName(resource_report_rows).select(*DRAFT_COLUMNS)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.dates import DEFAULT_AS_OF
-from costlens.operators import approx, as_written, audit, batches, compute, digest, merge, pricing, reports, spend, storage, usage
+from costlens.operators import approx, as_written, audit, batches, history, compute, digest, merge, pricing, reports, spend, storage, usage
 from costlens.sources.tables import UsageTables
 
 
@@ -390,3 +390,14 @@ def notify_resource_report_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
     """The original daily notification end to end, as chat payloads."""
     t = _t(spark, data_dir)
     return as_written.notify_resource_report_as_written(t.accounts, t.metering, t.storage, t.billing, as_of)
+
+
+def draft_usage_reports(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """The draft script's unpriced Format 1 and Format 2 reports."""
+    t = _t(spark, data_dir)
+    return reports.draft_usage_reports(t.metering, t.storage, t.billing, as_of)
+
+
+def forecast_accuracy_backtest(spark, data_dir, first_month="2023-03", last_month="2024-02"):
+    """Daily run-rate forecast error against each month's actual total."""
+    return history.forecast_accuracy_backtest(_t(spark, data_dir).metering, first_month, last_month)
