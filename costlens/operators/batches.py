@@ -90,7 +90,7 @@ def failure_reason(body: Column) -> Column:
     v = parsed_body(body)
     data = data_value(v)
     rows = data_rows(v)
-    first_row_failure = F.element_at(F.filter(F.transform(rows, row_failure), lambda r: r.isNotNull()), 1)
+    first_row_failure = F.try_element_at(F.filter(F.transform(rows, row_failure), lambda r: r.isNotNull()), F.lit(1))
     return (
         F.when(body.isNull(), F.lit("null_body"))
         .when(v.isNull(), F.lit("bad_json"))

@@ -80,7 +80,7 @@ def _not_loaded(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
     """Rows whose source file has not been written to ``table`` yet."""
     if not path_exists(spark, table):
         return rows
-    loaded = spark.read.parquet(table).select(SOURCE_FILE).distinct()
+    loaded = spark.read.schema(f"{SOURCE_FILE} string").parquet(table).distinct()
     return rows.join(loaded, SOURCE_FILE, "left_anti")
 
 
