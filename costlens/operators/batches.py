@@ -85,9 +85,12 @@ def row_failure(element: Column) -> Column:
     )
 
 
-def failure_reason(body: Column) -> Column:
-    """``null_body``, ``bad_json``, ``no_data``, ``data_not_array`` or the first bad row's reason."""
-    v = parsed_body(body)
+def failure_reason(body: Column, v: Column | None = None) -> Column:
+    """``null_body``, ``bad_json``, ``no_data``, ``data_not_array`` or the first bad row's reason.
+
+    ``v`` is the already parsed body, when the caller has it as a column.
+    """
+    v = parsed_body(body) if v is None else v
     data = data_value(v)
     rows = data_rows(v)
     first_row_failure = F.try_element_at(F.filter(F.transform(rows, row_failure), lambda r: r.isNotNull()), F.lit(1))
@@ -100,13 +103,18 @@ def failure_reason(body: Column) -> Column:
     )
 
 
+def with_parsed_body(requests: DataFrame) -> DataFrame:
+    """Parse each body once into a ``v`` column that later expressions share."""
+    return requests.withColumn("v", parsed_body(F.col("body")))
+
+
 def batch_status(requests: DataFrame) -> DataFrame:
     """Per request: 200 when the batch renders, else 400 with the first reason found."""
-    reason = failure_reason(F.col("body"))
-    return requests.select(
+    staged = with_parsed_body(requests).select("request_id", failure_reason(F.col("body"), F.col("v")).alias("reason"))
+    return staged.select(
         "request_id",
-        F.when(reason.isNull(), F.lit(OK)).otherwise(F.lit(FAILED)).cast("int").alias("status"),
-        reason.alias("reason"),
+        F.when(F.col("reason").isNull(), F.lit(OK)).otherwise(F.lit(FAILED)).cast("int").alias("status"),
+        "reason",
     )
 
 
@@ -126,8 +134,8 @@ def decode_batches(requests: DataFrame) -> DataFrame:
     Elements that are not arrays are skipped; unparseable bodies and empty
     batches give no rows.  The explode stays within the request's own row.
     """
-    rows = data_rows(parsed_body(F.col("body")))
-    exploded = requests.select("request_id", F.posexplode(rows).alias("position", "element"))
+    parsed = with_parsed_body(requests)
+    exploded = parsed.select("request_id", F.posexplode(data_rows(F.col("v"))).alias("position", "element"))
     element = F.col("element")
     return exploded.where(_kind(element).startswith("ARRAY")).select(
         "request_id",
@@ -182,14 +190,14 @@ def handle_report_batches(requests: DataFrame) -> DataFrame:
     A batch is one row, however many report lines it carries, so rendering
     needs no shuffle and no gathering of rows.
     """
-    reason = failure_reason(F.col("body"))
-    ok = reason.isNull()
-    rows = data_rows(parsed_body(F.col("body")))
-    text = F.when(ok, handler_digest(rows))
-    staged = requests.select(
+    parsed = with_parsed_body(requests).select(
+        "request_id", data_rows(F.col("v")).alias("rows"), failure_reason(F.col("body"), F.col("v")).alias("reason")
+    )
+    ok = F.col("reason").isNull()
+    staged = parsed.select(
         "request_id",
         F.when(ok, F.lit(OK)).otherwise(F.lit(FAILED)).cast("int").alias("status"),
-        text.alias("digest"),
+        F.when(ok, handler_digest(F.col("rows"))).alias("digest"),
     )
     return staged.select(
         "request_id",

@@ -44,20 +44,34 @@ def daily_credits(metering: DataFrame, first: dt.date, last: dt.date, keys: Sequ
     )
 
 
-def month_to_date(daily: DataFrame, spine: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Month-to-date credits and rows for each spine row ``(keys, snapshot_date)``."""
-    zero = F.lit(0).cast("decimal(28,6)")
-    marks = daily.select(*keys, F.col("day").alias("d"), "credits", "rows", F.lit(False).alias("is_spine")).unionByName(
-        spine.select(*keys, F.col("snapshot_date").alias("d"), zero.alias("credits"),
-                     F.lit(0).cast("bigint").alias("rows"), F.lit(True).alias("is_spine"))
-    )
-    w = Window.partitionBy(*keys, month_key(F.col("d"))).orderBy("d").rangeBetween(Window.unboundedPreceding, 0)
-    running = marks.select(
-        *keys, "d", "is_spine",
-        F.sum("credits").over(w).alias("cur"),
-        F.sum("rows").over(w).alias("cur_rows"),
+def running_sums(daily: DataFrame, spine: DataFrame, keys: Sequence[str], values: Sequence[str],
+                 partition_by_month: bool = True, trailing_days: int | None = None) -> DataFrame:
+    """Sums of daily ``values`` up to each spine row ``(keys, snapshot_date)``.
+
+    With ``partition_by_month`` the sums restart each calendar month
+    (month-to-date); with ``trailing_days`` they cover the last that many days
+    ending at the snapshot date.  Daily rows and spine rows are unioned and
+    summed with a window, so each snapshot costs no join against its days.
+    """
+    marks = daily.select(*keys, F.col("day").alias("d"), *values, F.lit(False).alias("is_spine")).unionByName(
+        spine.select(*keys, F.col("snapshot_date").alias("d"),
+                     *[F.lit(0).cast(daily.schema[v].dataType).alias(v) for v in values],
+                     F.lit(True).alias("is_spine"))
     )
-    return running.where("is_spine").select(*keys, F.col("d").alias("snapshot_date"), "cur", "cur_rows")
+    if trailing_days is not None:
+        day_number = F.datediff(F.col("d"), F.lit("1970-01-01").cast("date"))
+        w = Window.partitionBy(*keys).orderBy(day_number).rangeBetween(-(trailing_days - 1), 0)
+    else:
+        parts = [*keys, month_key(F.col("d"))] if partition_by_month else list(keys)
+        w = Window.partitionBy(*parts).orderBy("d").rangeBetween(Window.unboundedPreceding, 0)
+    running = marks.select(*keys, "d", "is_spine", *[F.sum(v).over(w).alias(v) for v in values])
+    return running.where("is_spine").select(*keys, F.col("d").alias("snapshot_date"), *values)
+
+
+def month_to_date(daily: DataFrame, spine: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Month-to-date credits (``cur``) and rows (``cur_rows``) for each spine row ``(keys, snapshot_date)``."""
+    sums = running_sums(daily, spine, keys, ["credits", "rows"])
+    return sums.select(*keys, "snapshot_date", F.col("credits").alias("cur"), F.col("rows").alias("cur_rows"))
 
 
 def snapshot_credits(metering: DataFrame, start, end, keys: Sequence[str]) -> DataFrame:
@@ -72,7 +86,13 @@ def snapshot_credits(metering: DataFrame, start, end, keys: Sequence[str]) -> Da
         F.sum("credits").alias("prior"), F.sum("rows").alias("prior_rows")
     )
     prior_key = month_key(F.add_months(F.col("snapshot_date"), -1))
-    with_prior = mtd.withColumn("mk", prior_key).join(monthly, [*keys, "mk"], "left")
+    left = mtd.withColumn("mk", prior_key).alias("l")
+    right = monthly.alias("r")
+    # Null-safe on every key: the NULL resource name is one resource.
+    cond = [F.col(f"l.{k}").eqNullSafe(F.col(f"r.{k}")) for k in [*keys, "mk"]]
+    with_prior = left.join(right, cond, "left").select(
+        *[F.col(f"l.{k}").alias(k) for k in keys], "l.snapshot_date", "l.cur", "l.cur_rows", "r.prior", "r.prior_rows"
+    )
     return with_prior.where((F.col("cur_rows") > 0) | F.coalesce(F.col("prior_rows") > 0, F.lit(False))).select(
         *keys, "snapshot_date", "cur", F.coalesce(F.col("prior"), F.lit(0).cast("decimal(28,6)")).alias("prior")
     )

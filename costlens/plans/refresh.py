@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlens.functions.dates import DEFAULT_AS_OF, Period, date_spine, end_of_day
+from costlens.functions.dates import DEFAULT_AS_OF, Period, date_spine
 from costlens.operators import digest, history, reports
+from costlens.operators.report_history import report_history
 from costlens.sources import ingest
 from costlens.sources.storage_paths import default_warehouse, path_exists
 from costlens.sources.tables import UsageTables
@@ -120,22 +121,27 @@ def notify_account_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
 
 def report_history_backfill(spark: SparkSession, data_dir: str, start="2024-03-01", end="2024-03-31",
-                            warehouse: str | None = None) -> DataFrame:
+                            warehouse: str | None = None, dates_per_job: int = 31) -> DataFrame:
     """Rebuild the stored reports for every date of a range, as of the end of each day.
 
-    Dates are written one partition at a time into the daily refresh's table;
-    a date whose partition is already complete is skipped, so a stopped
-    backfill resumes where it left off.  Each date is its own distributed job
-    reading only the two months it reports on.
+    Dates are computed set-based (:func:`costlens.operators.report_history.report_history`),
+    ``dates_per_job`` at a time, and written into the daily refresh's table by
+    dynamic partition overwrite.  After each job its dates are appended to a
+    log; a stopped backfill resumes with the dates not yet logged.
     """
     warehouse = warehouse or default_warehouse(spark, data_dir)
     tables = UsageTables.load(spark, data_dir)
+    log = os.path.join(namespace_path(warehouse), "_backfilled_dates")
+    done = set()
+    if path_exists(spark, log):
+        done = {r[0] for r in spark.read.schema("as_of_date date").parquet(log).distinct().collect()}
     days = date_spine(start, end)
-    for day in days:
-        marker = os.path.join(reports_path(warehouse), f"as_of_date={day.isoformat()}", "_SUCCESS")
-        if path_exists(spark, marker):
-            continue
-        write_report_partition(both_reports(tables, end_of_day(day)), warehouse)
+    todo = [d for d in days if d not in done]
+    for i in range(0, len(todo), dates_per_job):
+        chunk = todo[i:i + dates_per_job]
+        rows = report_history(tables.metering, tables.storage, tables.billing, chunk)
+        write_report_partition(rows, warehouse)
+        spark.createDataFrame([(d,) for d in chunk], "as_of_date date").write.mode("append").parquet(log)
     first, last = days[0], days[-1]
     return stored_reports(spark, warehouse).where(F.col("as_of_date").between(F.lit(first), F.lit(last)))
 

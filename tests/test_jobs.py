@@ -78,3 +78,29 @@ def test_refresh_replaces_only_its_date(spark, tmp_path):
     stored = refresh.stored_reports(spark, wh)
     assert again == a
     assert stored.count() == a + b
+
+
+def test_set_based_history_equals_daily_refresh(spark):
+    import datetime as dt
+
+    from costlens.functions.dates import end_of_day
+    from costlens.operators.report_history import report_history
+
+    t = UsageTables.load(spark, sf_dir("sf0.001"))
+    dates = [dt.date(2024, 1, 1), dt.date(2024, 2, 29), dt.date(2024, 3, 10)]
+    history = report_history(t.metering, t.storage, t.billing, dates)
+    expected = None
+    for d in dates:
+        one = refresh.both_reports(t, end_of_day(d))
+        expected = one if expected is None else expected.unionByName(one)
+    assert history.exceptAll(expected).count() == 0
+    assert expected.exceptAll(history).count() == 0
+
+
+def test_backfill_resumes_without_redoing_dates(spark, tmp_path):
+    wh = str(tmp_path / "wh")
+    first = refresh.report_history_backfill(spark, sf_dir("sf0.001"), "2024-03-01", "2024-03-03", wh).count()
+    again = refresh.report_history_backfill(spark, sf_dir("sf0.001"), "2024-03-01", "2024-03-05", wh, dates_per_job=1)
+    logged = spark.read.parquet(str(tmp_path / "wh" / "usage_monitor" / "_backfilled_dates")).count()
+    assert logged == 5
+    assert again.where("as_of_date <= '2024-03-03'").count() == first
