@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.dates import DEFAULT_AS_OF
-from costlens.operators import approx, as_written, audit, batches, history, compute, digest, merge, pricing, reports, spend, storage, usage
+from costlens.operators import approx, as_written, audit, batches, forecasting, history, compute, digest, merge, pricing, reports, spend, storage, usage
 from costlens.sources.tables import UsageTables
 
 
@@ -401,3 +401,18 @@ def draft_usage_reports(spark, data_dir, as_of=DEFAULT_AS_OF):
 def forecast_accuracy_backtest(spark, data_dir, first_month="2023-03", last_month="2024-02"):
     """Daily run-rate forecast error against each month's actual total."""
     return history.forecast_accuracy_backtest(_t(spark, data_dir).metering, first_month, last_month)
+
+
+def learned_month_end_forecast(spark, data_dir, as_of=DEFAULT_AS_OF, training_months=12):
+    """Month-end credits from each account's learned within-month spending curve."""
+    return forecasting.learned_month_end_forecast(_t(spark, data_dir).metering, as_of, training_months)
+
+
+def usage_anomaly_detection(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Account-days whose credits depart from the same weekday of previous weeks."""
+    return forecasting.usage_anomaly_detection(_t(spark, data_dir).metering, as_of)
+
+
+def weekly_seasonal_forecast(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Month-end credits from a trend and weekday pattern fitted by backfitting."""
+    return forecasting.weekly_seasonal_forecast(_t(spark, data_dir).metering, as_of)
