@@ -6,7 +6,19 @@ The SQL reads views named after the exports (``metering_history``,
 statements live beside the operators they check.
 """
 
-from costlens.operators import batches_sql, compute_sql, reports_sql, spend_sql, storage_sql, usage_sql
+from costlens.operators import (
+    as_written_sql,
+    batches_sql,
+    compute_sql,
+    history_sql,
+    reports_sql,
+    spend_sql,
+    storage_sql,
+    usage_sql,
+)
+from costlens.plans import refresh_sql
+from costlens.sources import ingest_sql
+from costlens.streaming import streaming_sql
 
 ORACLE_SQL: dict[str, str] = {
     "merge_metering_history": compute_sql.MERGE_METERING_HISTORY,
@@ -57,4 +69,15 @@ ORACLE_SQL: dict[str, str] = {
     "resource_name_changes": usage_sql.RESOURCE_NAME_CHANGES,
     "resource_activity_sessions": usage_sql.RESOURCE_ACTIVITY_SESSIONS,
     "approx_heavy_resources": usage_sql.APPROX_HEAVY_RESOURCES,
+    "account_trend_as_written": as_written_sql.ACCOUNT_TREND_AS_WRITTEN,
+    "credit_trend_as_written": as_written_sql.CREDIT_TREND_AS_WRITTEN,
+    "storage_trend_as_written": as_written_sql.STORAGE_TREND_AS_WRITTEN,
+    "spend_trend_as_written": as_written_sql.SPEND_TREND_AS_WRITTEN,
+    "daily_snapshots": history_sql.DAILY_SNAPSHOTS,
+    "ingest_metering_history": ingest_sql.INGEST_METERING_HISTORY,
+    "ingest_storage_usage": ingest_sql.INGEST_STORAGE_USAGE,
+    "ingest_currency_usage": ingest_sql.INGEST_CURRENCY_USAGE,
+    "incremental_daily_usage": streaming_sql.INCREMENTAL_DAILY_USAGE,
+    "streaming_account_mtd": streaming_sql.STREAMING_ACCOUNT_MTD,
+    "refresh_trend_reports": refresh_sql.REFRESH_TREND_REPORTS,
 }

@@ -15,6 +15,9 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
+# Bumped when a stored table changes shape, so old folders are not reused.
+LAYOUT_VERSION = "v1"
+
 
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (set for local sessions if unset)."""
@@ -46,7 +49,7 @@ def _ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
 def default_warehouse(spark: SparkSession, source_dir: str) -> str:
     """A warehouse folder per source folder, so reruns on the same exports are idempotent."""
     tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
-    return os.path.join(shared_root(spark), "costlens-warehouse", tag)
+    return os.path.join(shared_root(spark), "costlens-warehouse", LAYOUT_VERSION, tag)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

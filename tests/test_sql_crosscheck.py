@@ -4,10 +4,17 @@ import pytest
 
 from conftest import assert_same_rows, duck_views, sf_dir, spark_rows
 from costlens.oracles import ORACLE_SQL
-from costlens.plans import batch
+from costlens.plans import batch, refresh
+from costlens.streaming import metering_stream
 
-JOB = {name: getattr(batch, name, None) for name in ORACLE_SQL}
+JOB = {name: getattr(batch, name, None) or getattr(refresh, name, None) for name in ORACLE_SQL}
 JOB["digest"] = batch.digest_text
+JOB["incremental_daily_usage"] = metering_stream.incremental_daily_usage
+JOB["streaming_account_mtd"] = metering_stream.streaming_account_mtd
+
+
+STATEFUL = {"ingest_metering_history", "ingest_storage_usage", "ingest_currency_usage", "incremental_daily_usage",
+            "streaming_account_mtd", "refresh_trend_reports"}
 
 
 @pytest.fixture(scope="module")
@@ -18,10 +25,10 @@ def duck():
 
 
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_sql(spark, duck, name):
+def test_query_matches_sql(spark, duck, name, tmp_path):
     job = JOB[name]
     assert job is not None, name
-    df = job(spark, sf_dir("sf0.01"))
+    df = job(spark, sf_dir("sf0.01"), warehouse=str(tmp_path)) if name in STATEFUL else job(spark, sf_dir("sf0.01"))
     expected = duck.execute(ORACLE_SQL[name]).fetchall()
     cols = [d[0] for d in duck.description]
     assert cols == df.columns
