@@ -17,18 +17,25 @@ STATEFUL = {"ingest_metering_history", "ingest_storage_usage", "ingest_currency_
             "streaming_account_mtd", "refresh_trend_reports"}
 
 
+FOLDERS = ["sf0.01", "odd"]
+
+
 @pytest.fixture(scope="module")
-def duck():
-    con = duck_views(sf_dir("sf0.01"))
-    yield con
-    con.close()
+def ducks():
+    cons = {f: duck_views(sf_dir(f)) for f in FOLDERS}
+    yield cons
+    for con in cons.values():
+        con.close()
 
 
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
-def test_query_matches_sql(spark, duck, name, tmp_path):
+def test_query_matches_sql(spark, ducks, name, folder, tmp_path):
     job = JOB[name]
     assert job is not None, name
-    df = job(spark, sf_dir("sf0.01"), warehouse=str(tmp_path)) if name in STATEFUL else job(spark, sf_dir("sf0.01"))
+    duck = ducks[folder]
+    data = sf_dir(folder)
+    df = job(spark, data, warehouse=str(tmp_path)) if name in STATEFUL else job(spark, data)
     expected = duck.execute(ORACLE_SQL[name]).fetchall()
     cols = [d[0] for d in duck.description]
     assert cols == df.columns
