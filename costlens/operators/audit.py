@@ -20,12 +20,12 @@ WATERMARK_DAYS = 62
 def metering_quality_audit(raw: DataFrame) -> DataFrame:
     """Per account and day of start_time: raw, repeated, restated, late, very late and NULL-credit rows.
 
-    One shuffle: rows are hash-partitioned by (account_id, usage_date), and the
-    three aggregates that follow (identical rows, interval keys, account-day)
-    all group by supersets of those columns, so Spark reuses the partitioning.
-    A day of one account is a small slice even for the largest account.
+    Three aggregates, each partial before its shuffle: identical rows collapse
+    to one row with a copy count, interval keys to one row with a version
+    count, then account-days.  A group of copies holding a third of all rows
+    is a single row per map task before anything moves.
     """
-    rows = raw.withColumn("usage_date", F.to_date("start_time")).repartition("account_id", "usage_date")
+    rows = raw.withColumn("usage_date", F.to_date("start_time"))
     late = F.col("inserted_at") > F.col("end_time") + F.expr(f"INTERVAL {LATE_AFTER_HOURS} HOURS")
     very_late = F.col("inserted_at") > F.col("end_time") + F.expr(f"INTERVAL {VERY_LATE_AFTER_DAYS} DAYS")
     null_credit = F.col("credits_used").isNull() | F.col("credits_used_cloud_services").isNull()
@@ -83,18 +83,27 @@ def late_arrival_audit(raw: DataFrame, watermark_days: int = WATERMARK_DAYS) ->
     """Per account: rows that arrive behind an event-time watermark and would be dropped by a naive stream.
 
     The watermark for a row is the greatest start_time delivered strictly
-    before it, minus ``watermark_days``.
+    before it, minus ``watermark_days``.  Rows are first collapsed per
+    (account, delivery time, start time) with their counts, credits and
+    largest delay, so a bulk delivery sharing one ``inserted_at`` shrinks
+    before the join with the per-delivery watermarks; adaptive execution
+    splits what remains of a hot delivery time across tasks.
     """
     marks = arrival_high_water(raw)
-    rows = raw.join(marks, "inserted_at", "left")
+    delay = F.greatest(F.lit(0), F.timestamp_diff("DAY", F.col("end_time"), F.col("inserted_at")))
+    collapsed = raw.groupBy("account_id", "inserted_at", "start_time").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(zero_if_null(F.col("credits_used"))).alias("credits"),
+        F.max(delay).alias("delay"),
+    )
+    rows = collapsed.join(marks, "inserted_at", "left")
     behind = F.col("start_time") < F.col("high_water") - F.expr(f"INTERVAL {watermark_days} DAYS")
     behind = F.coalesce(behind, F.lit(False))
-    delay = F.greatest(F.lit(0), F.timestamp_diff("DAY", F.col("end_time"), F.col("inserted_at")))
     out = rows.groupBy("account_id").agg(
-        F.count(F.lit(1)).alias("row_count"),
-        F.count(F.when(behind, F.lit(1))).alias("behind_watermark"),
-        F.sum(F.when(behind, zero_if_null(F.col("credits_used"))).otherwise(F.lit(0))).alias("behind_credits"),
-        F.max(delay).alias("max_delay_days"),
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(behind, F.col("n")).otherwise(F.lit(0))).alias("behind_watermark"),
+        F.sum(F.when(behind, F.col("credits")).otherwise(F.lit(0))).alias("behind_credits"),
+        F.max("delay").alias("max_delay_days"),
     )
     return out.select(
         "account_id",

@@ -37,7 +37,21 @@ METERING_COLUMNS = [
 ]
 
 
-def merge_metering(raw: DataFrame) -> DataFrame:
+# Column metadata on ``inserted_at`` that marks a DataFrame as already merged.
+# It survives filters, projections and a Parquet round trip, so reports read
+# from a maintained merged table skip the merge shuffle.
+MERGED_FLAG = "costlens.merged"
+
+
+def is_merged(df: DataFrame) -> bool:
+    return "inserted_at" in df.columns and bool(df.schema["inserted_at"].metadata.get(MERGED_FLAG, False))
+
+
+def mark_merged(df: DataFrame) -> DataFrame:
+    return df.withMetadata("inserted_at", {MERGED_FLAG: True})
+
+
+def merge_metering(raw: DataFrame, force: bool = False) -> DataFrame:
     """Keep, per (account, service type, entity, start time), the winning version.
 
     One shuffle on the interval key.  Struct ``max`` compares field by field
@@ -46,12 +60,16 @@ def merge_metering(raw: DataFrame) -> DataFrame:
     intervals, so even an account holding a third of all rows spreads over
     many keys and no task receives a hot group.
 
-    Filtering ``raw`` on ``start_time`` before or after this call is
+    Input already marked as merged (see :func:`mark_merged`) is returned as
+    is, unless ``force`` is set (as it must be for a union of merged and new
+    rows).  Filtering ``raw`` on ``start_time`` before or after this call is
     equivalent, because ``start_time`` is part of the key; filter first so the
     bound reaches the Parquet scan.
     """
+    if is_merged(raw) and not force:
+        return raw.select(*METERING_COLUMNS)
     winner = F.max(F.struct(*[F.col(c) for c in VERSION_ORDER])).alias("v")
     merged = raw.groupBy(*MERGE_KEY).agg(winner)
-    return merged.select(
+    return mark_merged(merged.select(
         *[F.col(c) if c in MERGE_KEY else F.col(f"v.{c}").alias(c) for c in METERING_COLUMNS]
-    )
+    ))

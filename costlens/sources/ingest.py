@@ -18,7 +18,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.operators.merge import METERING_COLUMNS, merge_metering
+from costlens.operators.merge import METERING_COLUMNS, is_merged, merge_metering
 from costlens.sources.storage_paths import path_exists, shared_root
 from costlens.sources.tables import SCHEMAS, table_path
 
@@ -150,13 +150,16 @@ def merge_into_metering_table(spark: SparkSession, new_rows: DataFrame, table: s
     """
     shared_root(spark)
     incoming = new_rows.select(*METERING_COLUMNS)
+    if is_merged(incoming):
+        incoming = incoming.withMetadata("inserted_at", {})
     touched = incoming.select(F.to_date("start_time").alias("usage_date")).distinct().checkpoint(eager=True)
     if path_exists(spark, table):
         stored = spark.read.parquet(table).join(touched, "usage_date", "left_semi").select(*METERING_COLUMNS)
         candidates = stored.unionByName(incoming)
     else:
         candidates = incoming
-    merged = merge_metering(candidates).withColumn("usage_date", F.to_date("start_time")).checkpoint(eager=True)
+    merged = merge_metering(candidates, force=True).withColumn("usage_date", F.to_date("start_time"))
+    merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(table))
     return touched

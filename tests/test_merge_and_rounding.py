@@ -51,7 +51,7 @@ def test_merge_matches_brute_force(spark):
 def test_merge_is_idempotent(spark):
     df = spark.createDataFrame(_rows(), METERING_HISTORY)
     once = merge_metering(df)
-    twice = merge_metering(once)
+    twice = merge_metering(once, force=True)
     assert sorted(map(tuple, once.collect()), key=repr) == sorted(map(tuple, twice.collect()), key=repr)
 
 
@@ -68,3 +68,19 @@ def test_round_div_is_exact(spark):
             assert r.q is None
         else:
             assert r.q == (r.n / r.d).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP), (r.n, r.d, r.q)
+
+
+def test_merged_table_is_not_merged_again(spark, tmp_path):
+    from costlens.operators.merge import is_merged
+
+    df = spark.createDataFrame(_rows(), METERING_HISTORY)
+    merged = merge_metering(df)
+    path = str(tmp_path / "merged")
+    merged.write.parquet(path)
+    stored = spark.read.parquet(path)
+    assert is_merged(stored)
+    again = merge_metering(stored.where("start_time >= '2024-03-01'"))
+    plan = again._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan
+    assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
+    assert not is_merged(df)
