@@ -175,6 +175,13 @@ def new_resource_trend_as_written(accounts, metering, billing, as_of=DEFAULT_AS_
     )
 
 
+def all_resource_trend_as_written(accounts, metering, billing, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Continuing and new resource rows from one computation (new rows show the forecast as change)."""
+    rows = resource_rows_as_written(accounts, metering, billing, as_of)
+    change = F.when(F.col("prior") != 0, F.col("change_pct")).otherwise(F.col("forecast_as_change"))
+    return rows.select("account_id", "name", "mtd", "forecast", "prior_month", change.alias("change_pct"))
+
+
 def storage_trend_as_written(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """The original storage row: forecast includes the prior month, baseline 30 days back, 1 byte per row if missing."""
     p = Period.of(as_of)
@@ -264,9 +271,9 @@ def resource_report_as_written(accounts, metering, storage, billing, as_of=DEFAU
     totals = spend_trend_as_written(billing, as_of)
     per_account = accounts.select("account_id", "organization_name").join(totals, "organization_name", "left")
     total = _as_report(per_account, "total", F.lit(TOTAL_LABEL))
-    resources = resource_trend_as_written(accounts, metering, billing, as_of).unionByName(
-        new_resource_trend_as_written(accounts, metering, billing, as_of)
-    ).join(accounts.select("account_id"), "account_id", "inner")
+    resources = all_resource_trend_as_written(accounts, metering, billing, as_of).join(
+        accounts.select("account_id"), "account_id", "inner"
+    )
     st = storage_trend_as_written(storage, as_of).join(accounts.select("account_id"), "account_id", "inner")
     return total.unionByName(_as_report(resources, "compute", F.col("name"))).unionByName(
         _as_report(st, "storage", F.col("label"))
