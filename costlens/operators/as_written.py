@@ -151,8 +151,10 @@ def resource_rows_as_written(accounts: DataFrame, metering: DataFrame, billing:
         F.max(F.when(at_newest, F.struct("fnum", "fden"))).alias("fc"),
         F.sum(F.when(at_oldest, F.col("credits")).otherwise(zero)).alias("prior"),
     )
-    fnum = F.coalesce(F.col("fc.fnum"), zero)
-    fden = F.coalesce(F.col("fc.fden"), F.lit(1).cast("decimal(20,0)"))
+    # No group at the newest key: forecast 0.  A newest group whose credits are
+    # all NULL keeps its NULL divisor, as the account row does.
+    fnum = F.when(F.col("fc").isNull(), zero).otherwise(F.col("fc.fnum"))
+    fden = F.when(F.col("fc").isNull(), F.lit(1).cast("decimal(20,0)")).otherwise(F.col("fc.fden"))
     rated = per_name.join(account_rates(accounts, billing, as_of), "account_id", "left")
     return rated.select(
         "account_id", "name", "prior",

@@ -118,3 +118,60 @@ SELECT organization_name, 'Total Usage' AS label, mtd,
        {rdiv("(mtd - prior) * 100", "prior", 1)} AS change_pct
 FROM s
 """
+
+
+def _resource_rows(where: str, change: str) -> str:
+    return f"""
+WITH {_ORG_RATES}, {_groups("name")},
+bounds AS (SELECT account_id, max(k) AS newest, min(k) AS oldest FROM gf GROUP BY 1),
+sel AS (SELECT g.*, b.newest, b.oldest FROM gf g JOIN bounds b USING (account_id) WHERE k = newest OR k = oldest),
+per AS (SELECT account_id, name,
+               coalesce(sum(credits) FILTER (WHERE k = newest), 0) AS cur,
+               CASE WHEN count(*) FILTER (WHERE k = newest) = 0 THEN 0 ELSE max(fnum) FILTER (WHERE k = newest) END
+                 AS fnum,
+               CASE WHEN count(*) FILTER (WHERE k = newest) = 0 THEN 1 ELSE max(fden) FILTER (WHERE k = newest) END
+                 AS fden,
+               coalesce(sum(credits) FILTER (WHERE k = oldest), 0) AS prior
+        FROM sel GROUP BY 1, 2),
+priced AS (SELECT p.account_id, p.name, {_priced("p.cur", "p.fnum", "p.fden", "p.prior", "ar.r")},
+                  {rdiv("CAST(p.fnum AS DECIMAL(24,6)) * ar.r", "p.fden", 1)} AS forecast_as_change, p.prior
+           FROM per p LEFT JOIN acct_rate ar ON ar.account_id = p.account_id)
+SELECT account_id, name, mtd, forecast, prior_month, {change} AS change_pct FROM priced WHERE {where}
+"""
+
+
+RESOURCE_TREND_AS_WRITTEN = _resource_rows("prior <> 0", "change_pct")
+NEW_RESOURCE_TREND_AS_WRITTEN = _resource_rows("prior = 0", "forecast_as_change")
+
+_N3 = "CAST({} AS DECIMAL(38,3))"
+
+
+def _report_rows(section: str, label: str, source: str, alias: str) -> str:
+    return (f"SELECT {alias}.account_id, '{section}' AS section, {label} AS label, "
+            f"{_N3.format(alias + '.mtd')} AS mtd, {_N3.format(alias + '.forecast')} AS forecast, "
+            f"{_N3.format(alias + '.prior_month')} AS prior_month, "
+            f"CAST({alias}.change_pct AS DECIMAL(38,1)) AS change_pct FROM ({source}) {alias}")
+
+
+ACCOUNT_REPORT_AS_WRITTEN = f"""
+{_report_rows("compute", "c.account_id", ACCOUNT_TREND_AS_WRITTEN, "c")}
+UNION ALL
+{_report_rows("storage", "s.label", STORAGE_TREND_AS_WRITTEN, "s")}
+WHERE s.account_id IN (SELECT account_id FROM accounts)
+"""
+
+RESOURCE_REPORT_AS_WRITTEN = f"""
+SELECT a.account_id, 'total' AS section, 'Total Usage' AS label, {_N3.format("t.mtd")} AS mtd,
+       {_N3.format("t.forecast")} AS forecast, {_N3.format("t.prior_month")} AS prior_month,
+       CAST(t.change_pct AS DECIMAL(38,1)) AS change_pct
+FROM accounts a LEFT JOIN ({SPEND_TREND_AS_WRITTEN}) t USING (organization_name)
+UNION ALL
+{_report_rows("compute", "r.name", RESOURCE_TREND_AS_WRITTEN, "r")}
+WHERE r.account_id IN (SELECT account_id FROM accounts)
+UNION ALL
+{_report_rows("compute", "n.name", NEW_RESOURCE_TREND_AS_WRITTEN, "n")}
+WHERE n.account_id IN (SELECT account_id FROM accounts)
+UNION ALL
+{_report_rows("storage", "s.label", STORAGE_TREND_AS_WRITTEN, "s")}
+WHERE s.account_id IN (SELECT account_id FROM accounts)
+"""

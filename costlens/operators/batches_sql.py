@@ -7,3 +7,48 @@ SELECT request_id, account_id, received_at, body FROM (
   FROM report_requests) d
 WHERE r = 1
 """
+
+_VALID = f"""
+deliveries AS ({INGEST_REPORT_REQUESTS}),
+parsed AS (SELECT request_id, body,
+                  CASE WHEN json_valid(body) THEN CAST(body AS JSON) END AS j
+           FROM deliveries),
+rows AS (SELECT request_id, CASE WHEN json_type(j) = 'OBJECT' AND json_type(j, '$.data') = 'ARRAY'
+                                 THEN json_extract(j, '$.data[*]') END AS items
+         FROM parsed WHERE j IS NOT NULL)"""
+
+BATCH_STATUS = f"""
+WITH {_VALID},
+row_reasons AS (
+  SELECT request_id,
+         list_filter(list_transform(items, lambda e:
+           CASE WHEN json_type(e) <> 'ARRAY' OR json_array_length(e) <> 4 THEN 'bad_width'
+                WHEN json_type(e, '$[1]') <> 'VARCHAR' THEN 'label_not_string'
+                WHEN json_type(e, '$[3]') <> 'VARCHAR' THEN 'change_not_string' END), lambda x: x IS NOT NULL)[1]
+           AS first_bad
+  FROM rows WHERE items IS NOT NULL),
+reasons AS (
+  SELECT p.request_id,
+         CASE WHEN p.body IS NULL THEN 'null_body'
+              WHEN p.j IS NULL THEN 'bad_json'
+              WHEN json_type(p.j) <> 'OBJECT' OR json_extract(p.j, '$.data') IS NULL THEN 'no_data'
+              WHEN json_type(p.j, '$.data') <> 'ARRAY' THEN 'data_not_array'
+              ELSE r.first_bad END AS reason
+  FROM parsed p LEFT JOIN row_reasons r USING (request_id))
+SELECT request_id, CAST(CASE WHEN reason IS NULL THEN 200 ELSE 400 END AS INTEGER) AS status, reason
+FROM reasons
+"""
+
+_ITEM = ("CASE WHEN json_type(e, '$[{i}]') IS NULL OR json_type(e, '$[{i}]') = 'NULL' THEN NULL "
+         "WHEN json_type(e, '$[{i}]') = 'VARCHAR' THEN json_extract_string(e, '$[{i}]') "
+         "ELSE CAST(json_extract(e, '$[{i}]') AS VARCHAR) END")
+
+DECODE_BATCHES = f"""
+WITH {_VALID},
+elements AS (SELECT request_id, CAST(generate_subscripts(items, 1) - 1 AS INTEGER) AS position,
+                    unnest(items) AS e
+             FROM rows WHERE items IS NOT NULL)
+SELECT request_id, position, {_ITEM.format(i=1)} AS label, {_ITEM.format(i=2)} AS forecast,
+       {_ITEM.format(i=3)} AS change
+FROM elements WHERE json_type(e) = 'ARRAY'
+"""

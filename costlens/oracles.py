@@ -80,4 +80,10 @@ ORACLE_SQL: dict[str, str] = {
     "incremental_daily_usage": streaming_sql.INCREMENTAL_DAILY_USAGE,
     "streaming_account_mtd": streaming_sql.STREAMING_ACCOUNT_MTD,
     "refresh_trend_reports": refresh_sql.REFRESH_TREND_REPORTS,
+    "batch_status": batches_sql.BATCH_STATUS,
+    "decode_batches": batches_sql.DECODE_BATCHES,
+    "resource_trend_as_written": as_written_sql.RESOURCE_TREND_AS_WRITTEN,
+    "new_resource_trend_as_written": as_written_sql.NEW_RESOURCE_TREND_AS_WRITTEN,
+    "account_report_as_written": as_written_sql.ACCOUNT_REPORT_AS_WRITTEN,
+    "resource_report_as_written": as_written_sql.RESOURCE_REPORT_AS_WRITTEN,
 }
