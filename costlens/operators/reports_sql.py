@@ -110,3 +110,22 @@ SELECT a.account_id,
 FROM ({ACTIVE_ACCOUNTS}) a LEFT JOIN ({DIGEST_LINES}) l USING (account_id)
 GROUP BY a.account_id
 """
+
+DRAFT_USAGE_REPORTS = f"""
+SELECT 'account' AS report, a.account_id, 'compute' AS section, a.account_id AS label,
+       {_N.format("coalesce(t.mtd, 0)")} AS mtd, {_N.format("coalesce(t.forecast, 0)")} AS forecast,
+       {_N.format("coalesce(t.prior_month, 0)")} AS prior_month, t.change_pct
+FROM ({ACTIVE_ACCOUNTS}) a LEFT JOIN ({compute_sql.CREDIT_TREND}) t USING (account_id)
+UNION ALL
+SELECT 'account', account_id, section, label, mtd, forecast, prior_month, change_pct FROM ({_STORAGE_ROWS}) s1
+UNION ALL
+SELECT 'resource', a.account_id, 'total', 'Total Usage', {_N.format("coalesce(t.mtd, 0)")},
+       {_N.format("coalesce(t.forecast, 0)")}, CAST(NULL AS DECIMAL(38,3)), CAST(NULL AS DECIMAL(38,1))
+FROM ({ACTIVE_ACCOUNTS}) a LEFT JOIN ({spend_sql.SPEND_TRAILING_MONTH}) t USING (account_id)
+UNION ALL
+SELECT 'resource', account_id, 'compute', name, {_N.format("mtd")}, {_N.format("forecast")},
+       {_N.format("prior_month")}, change_pct
+FROM ({compute_sql.CREDIT_TREND_BY_RESOURCE}) r
+UNION ALL
+SELECT 'resource', account_id, section, label, mtd, forecast, prior_month, change_pct FROM ({_STORAGE_ROWS}) s2
+"""

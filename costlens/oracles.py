@@ -86,4 +86,7 @@ ORACLE_SQL: dict[str, str] = {
     "new_resource_trend_as_written": as_written_sql.NEW_RESOURCE_TREND_AS_WRITTEN,
     "account_report_as_written": as_written_sql.ACCOUNT_REPORT_AS_WRITTEN,
     "resource_report_as_written": as_written_sql.RESOURCE_REPORT_AS_WRITTEN,
+    "draft_usage_reports": reports_sql.DRAFT_USAGE_REPORTS,
+    "resource_daily_snapshots": history_sql.RESOURCE_DAILY_SNAPSHOTS,
+    "forecast_accuracy_backtest": history_sql.FORECAST_ACCURACY_BACKTEST,
 }

@@ -14,7 +14,7 @@ JOB["streaming_account_mtd"] = metering_stream.streaming_account_mtd
 
 
 STATEFUL = {"ingest_metering_history", "ingest_storage_usage", "ingest_currency_usage", "incremental_daily_usage",
-            "streaming_account_mtd", "refresh_trend_reports"}
+            "streaming_account_mtd", "refresh_trend_reports", "daily_snapshots", "resource_daily_snapshots"}
 
 
 FOLDERS = ["sf0.01", "odd"]
