@@ -62,17 +62,19 @@ def assemble(lines: Column) -> Column:
     )
 
 
-def digest(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One digest per account of ``accounts``; an account without lines still gets one.
+def digest(lines: DataFrame, accounts: DataFrame | None = None) -> DataFrame:
+    """One digest per account; with ``accounts``, an account without lines still gets one.
 
-    The lines of one account are gathered with their positions and sorted inside
-    the aggregate.  A group holds the rendered report rows of one account (its
+    Both report layouts give every active account at least its storage row, so
+    digests built from a report need no account list.  The lines of one
+    account are gathered with their positions and sorted inside the
+    aggregate.  A group holds the rendered report rows of one account (its
     resources), which is what the single chat message carries anyway.
     """
     gathered = lines.groupBy("account_id").agg(
         F.array_sort(F.collect_list(F.struct("position", "line"))).alias("rows")
     )
-    joined = accounts.select("account_id").join(gathered, "account_id", "left")
+    joined = gathered if accounts is None else accounts.select("account_id").join(gathered, "account_id", "left")
     ordered = F.coalesce(F.transform(F.col("rows"), lambda r: r["line"]), F.array().cast("array<string>"))
     return joined.select("account_id", assemble(ordered).alias("text"))
 

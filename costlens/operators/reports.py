@@ -100,8 +100,10 @@ def resource_report(metering: DataFrame, storage: DataFrame, billing: DataFrame,
                     rates: Mapping[str, float] = DEFAULT_RATES, default_rate: float = DEFAULT_RATE,
                     total_label: str = TOTAL_LABEL) -> DataFrame:
     """Format 2: the billed total row, one priced row per resource, and the storage row."""
-    accounts = active_accounts(metering, storage, billing, as_of).select("account_id")
-    spend = spend_trend(billing, as_of, total_label).withColumn("has_spend", F.lit(True))
+    active = active_accounts(metering, storage, billing, as_of)
+    accounts = active.select("account_id")
+    billed = active.where("in_billing").select("account_id")
+    spend = spend_trend(billing, as_of, total_label, billed_keys=billed).withColumn("has_spend", F.lit(True))
     joined = accounts.join(spend.drop("label"), "account_id", "left")
 
     def value(c):

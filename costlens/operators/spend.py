@@ -29,8 +29,12 @@ def _billed_keys(billing: DataFrame, p: Period, key: str) -> DataFrame:
 
 
 def spend_window_sums(billing: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30,
-                      key: str = "account_id") -> DataFrame:
-    """Per key with billing up to ``as_of``: exact month-to-date, trailing and prior-month sums."""
+                      key: str = "account_id", billed_keys: DataFrame | None = None) -> DataFrame:
+    """Per key with billing up to ``as_of``: exact month-to-date, trailing and prior-month sums.
+
+    ``billed_keys`` (the keys with a billing row up to ``as_of``) may be passed
+    in when the caller already has them, to avoid another scan of the history.
+    """
     p = Period.of(as_of)
     trailing_first = p.trailing_first_date(days)
     first = min(p.prior_start, trailing_first, p.month_start)
@@ -49,7 +53,7 @@ def spend_window_sums(billing: DataFrame, as_of=DEFAULT_AS_OF, days: int = 30,
         in_range(trailing_first, p.as_of_date).alias("trailing"),
         in_range(p.prior_start, p.prior_end).alias("prior"),
     )
-    keys = _billed_keys(billing, p, key)
+    keys = _billed_keys(billing, p, key) if billed_keys is None else billed_keys.select(key)
     joined = keys.join(sums, key, "left")
     return joined.select(
         key,
@@ -102,10 +106,10 @@ def spend_prior_period(billing: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def spend_trend(billing: DataFrame, as_of=DEFAULT_AS_OF, total_label: str = TOTAL_LABEL,
-                days: int = 30, key: str = "account_id") -> DataFrame:
+                days: int = 30, key: str = "account_id", billed_keys: DataFrame | None = None) -> DataFrame:
     """The total row: spend month-to-date, forecast, prior month and change of forecast vs prior."""
     p = Period.of(as_of)
-    sums = spend_window_sums(billing, as_of, days, key)
+    sums = spend_window_sums(billing, as_of, days, key, billed_keys)
     return spend_trend_columns(sums, p, days, key, total_label)
 
 

@@ -192,8 +192,7 @@ def digest_lines(spark, data_dir, as_of=DEFAULT_AS_OF, report="resource"):
 
 def account_digests(t: UsageTables, as_of, report: str) -> DataFrame:
     feed = reports.report_feed(_report(t, as_of, report))
-    accounts = reports.active_accounts(t.metering, t.storage, t.billing, as_of)
-    return digest.digest(digest.digest_lines(feed), accounts)
+    return digest.digest(digest.digest_lines(feed))
 
 
 def digest_text(spark, data_dir, as_of=DEFAULT_AS_OF, report="resource"):

@@ -95,10 +95,8 @@ def notify(spark: SparkSession, data_dir: str, report: str, as_of=DEFAULT_AS_OF,
     """
     warehouse = warehouse or default_warehouse(spark, data_dir)
     stored = refresh_trend_reports(spark, data_dir, as_of, warehouse)
-    tables = UsageTables.load(spark, data_dir)
     feed = reports.report_feed(_stored_report_as_input(stored, report))
-    accounts = reports.active_accounts(tables.metering, tables.storage, tables.billing, as_of)
-    payloads = digest.webhook_payloads(digest.digest(digest.digest_lines(feed), accounts))
+    payloads = digest.webhook_payloads(digest.digest(digest.digest_lines(feed)))
     day = Period.of(as_of).as_of_date
     outbox = os.path.join(namespace_path(warehouse), OUTBOX_TABLE)
     (payloads.withColumn("as_of_date", F.lit(day)).withColumn("report", F.lit(report))
