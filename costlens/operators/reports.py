@@ -25,14 +25,45 @@ REPORT_COLUMNS = ["account_id", "section", "label", "unit", "mtd", "forecast", "
 SECTION_ORDER = {"total": 0, "compute": 1, "storage": 2}
 
 
+FIRST_SEEN_COLUMNS = ["account_id", "first_metering", "first_storage", "first_billing"]
+
+
+def account_first_seen(metering: DataFrame, storage: DataFrame, billing: DataFrame) -> DataFrame:
+    """Per account, the earliest metering start and the earliest storage and billing dates.
+
+    One row per account.  Ingestion keeps this table current from newly loaded
+    rows only (:func:`costlens.sources.ingest.update_first_seen`), so daily
+    reports need not scan the whole usage history to list their accounts.
+    """
+    seen = (
+        metering.where(F.col("account_id").isNotNull()).groupBy("account_id")
+        .agg(F.min("start_time").alias("first_metering"))
+        .join(storage.where(F.col("account_id").isNotNull()).groupBy("account_id")
+              .agg(F.min("usage_date").alias("first_storage")), "account_id", "full_outer")
+        .join(billing.where(F.col("account_id").isNotNull()).groupBy("account_id")
+              .agg(F.min("usage_date").alias("first_billing")), "account_id", "full_outer")
+    )
+    return seen.select(*FIRST_SEEN_COLUMNS)
+
+
 def active_accounts(metering: DataFrame, storage: DataFrame, billing: DataFrame,
-                    as_of=DEFAULT_AS_OF) -> DataFrame:
+                    as_of=DEFAULT_AS_OF, first_seen: DataFrame | None = None) -> DataFrame:
     """Every account seen in any usage input up to ``as_of``, with where it was seen.
 
-    Each input contributes its distinct account ids (a partial aggregate per
-    input), so the union that is shuffled holds one row per account and input.
+    With a maintained ``first_seen`` table (see :func:`account_first_seen`) this
+    reads one row per account.  Without it, each input contributes its
+    distinct account ids up to ``as_of`` (a partial aggregate per input), so
+    the union that is shuffled holds one row per account and input.
     """
     p = Period.of(as_of)
+    if first_seen is not None:
+        flags = [
+            F.coalesce(F.col("first_metering") <= ts_lit(p.as_of), F.lit(False)).alias("in_metering"),
+            F.coalesce(F.col("first_storage") <= F.lit(p.as_of_date), F.lit(False)).alias("in_storage"),
+            F.coalesce(F.col("first_billing") <= F.lit(p.as_of_date), F.lit(False)).alias("in_billing"),
+        ]
+        rows = first_seen.select("account_id", *flags)
+        return rows.where(F.col("in_metering") | F.col("in_storage") | F.col("in_billing"))
 
     def seen(df: DataFrame, cond: Column, flag: str) -> DataFrame:
         ids = df.where(cond & F.col("account_id").isNotNull()).select("account_id").distinct()
@@ -72,9 +103,10 @@ def _storage_rows(accounts: DataFrame, storage: DataFrame, as_of) -> DataFrame:
 
 
 def account_report(metering: DataFrame, storage: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF,
-                   rates: Mapping[str, float] = DEFAULT_RATES, default_rate: float = DEFAULT_RATE) -> DataFrame:
+                   rates: Mapping[str, float] = DEFAULT_RATES, default_rate: float = DEFAULT_RATE,
+                   first_seen: DataFrame | None = None) -> DataFrame:
     """Format 1: exactly a compute row and a storage row for every active account."""
-    accounts = active_accounts(metering, storage, billing, as_of).select("account_id", "in_billing")
+    accounts = active_accounts(metering, storage, billing, as_of, first_seen).select("account_id", "in_billing")
     trend = account_trend(metering, billing, as_of, rates, default_rate).withColumn("has_trend", F.lit(True))
     joined = accounts.join(trend, "account_id", "left")
     # Without a trend row: 0 when the account is billed (its rate is known), else NULL.
@@ -98,9 +130,9 @@ def account_report(metering: DataFrame, storage: DataFrame, billing: DataFrame,
 
 def resource_report(metering: DataFrame, storage: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF,
                     rates: Mapping[str, float] = DEFAULT_RATES, default_rate: float = DEFAULT_RATE,
-                    total_label: str = TOTAL_LABEL) -> DataFrame:
+                    total_label: str = TOTAL_LABEL, first_seen: DataFrame | None = None) -> DataFrame:
     """Format 2: the billed total row, one priced row per resource, and the storage row."""
-    active = active_accounts(metering, storage, billing, as_of)
+    active = active_accounts(metering, storage, billing, as_of, first_seen)
     accounts = active.select("account_id")
     billed = active.where("in_billing").select("account_id")
     spend = spend_trend(billing, as_of, total_label, billed_keys=billed).withColumn("has_spend", F.lit(True))

@@ -53,8 +53,10 @@ def reports_path(warehouse: str) -> str:
 def both_reports(tables: UsageTables, as_of) -> DataFrame:
     """Format 1 and Format 2 rows for one ``as_of``, tagged with the report and its date."""
     p = Period.of(as_of)
-    account = reports.account_report(tables.metering, tables.storage, tables.billing, as_of)
-    resource = reports.resource_report(tables.metering, tables.storage, tables.billing, as_of)
+    account = reports.account_report(tables.metering, tables.storage, tables.billing, as_of,
+                                     first_seen=tables.first_seen)
+    resource = reports.resource_report(tables.metering, tables.storage, tables.billing, as_of,
+                                       first_seen=tables.first_seen)
     tagged = account.withColumn("report", F.lit("account")).unionByName(resource.withColumn("report", F.lit("resource")))
     return tagged.withColumn("as_of_date", F.lit(p.as_of_date)).select(*REPORT_COLUMNS)
 

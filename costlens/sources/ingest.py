@@ -91,6 +91,9 @@ def ingest_metering_history(spark: SparkSession, landing_dir: str, warehouse: st
     rows = read_landing(spark, landing_dir, "metering_history").withColumn("reason", metering_reason())
     good = rows.where(F.col("reason").isNull()).drop("reason").withColumn("usage_date", F.to_date("start_time"))
     bad = rows.where(F.col("reason").isNotNull())
+    # First-seen dates go first: folding the same rows in twice changes nothing,
+    # and after the append the new rows can no longer be told apart.
+    update_first_seen(spark, warehouse, metering=_not_loaded(spark, good, good_path))
     _not_loaded(spark, good, good_path).write.mode("append").partitionBy("usage_date").parquet(good_path)
     _not_loaded(spark, bad, bad_path).write.mode("append").parquet(bad_path)
     columns = [f.name for f in SCHEMAS["metering_history"].fields] + ["usage_date"]
@@ -120,6 +123,7 @@ def ingest_storage_usage(spark: SparkSession, landing_dir: str, warehouse: str)
     good = rows.where(F.col("reason").isNull()).select(*columns).dropDuplicates(["database_id", "usage_date"])
     _not_loaded(spark, rows.where(F.col("reason").isNotNull()), bad_path).write.mode("append").parquet(bad_path)
     _upsert_partitions(spark, good, table, ["database_id", "usage_date"])
+    update_first_seen(spark, warehouse, storage=good)
     return spark.read.parquet(table).select(*columns)
 
 
@@ -132,6 +136,7 @@ def ingest_currency_usage(spark: SparkSession, landing_dir: str, warehouse: str)
     good = rows.where(F.col("reason").isNull()).select(*columns).distinct()
     _not_loaded(spark, rows.where(F.col("reason").isNotNull()), bad_path).write.mode("append").parquet(bad_path)
     _upsert_partitions(spark, good, table, ["account_id", "usage_date"])
+    update_first_seen(spark, warehouse, billing=good)
     return spark.read.parquet(table).select(*columns)
 
 
@@ -171,3 +176,44 @@ def merge_metering_files(spark: SparkSession, landing_dir: str, warehouse: str)
     raw = spark.read.schema(SCHEMAS["metering_history"]).parquet(table_path(landing_dir, "metering_history"))
     merge_into_metering_table(spark, raw, table)
     return spark.read.parquet(table).select(*METERING_COLUMNS)
+
+
+def update_first_seen(spark: SparkSession, warehouse: str, metering: DataFrame | None = None,
+                      storage: DataFrame | None = None, billing: DataFrame | None = None) -> None:
+    """Fold newly loaded rows into the account first-seen table (one row per account).
+
+    Only the new rows are aggregated; the stored table is small, so it is
+    re-merged whole, checkpointed and rewritten.
+    """
+    from costlens.operators.reports import FIRST_SEEN_COLUMNS
+
+    shared_root(spark)
+    table = os.path.join(warehouse, "account_first_seen")
+    parts = []
+    if metering is not None:
+        parts.append(metering.groupBy("account_id").agg(F.min("start_time").alias("first_metering")))
+    if storage is not None:
+        parts.append(storage.groupBy("account_id").agg(F.min("usage_date").alias("first_storage")))
+    if billing is not None:
+        parts.append(billing.groupBy("account_id").agg(F.min("usage_date").alias("first_billing")))
+    blank = {"first_metering": "timestamp_ntz", "first_storage": "date", "first_billing": "date"}
+    rows = None
+    for part in parts:
+        filled = part.select("account_id", *[
+            (F.col(c) if c in part.columns else F.lit(None).cast(t)).alias(c) for c, t in blank.items()
+        ])
+        rows = filled if rows is None else rows.unionByName(filled)
+    if rows is None:
+        return
+    if path_exists(spark, table):
+        rows = rows.unionByName(spark.read.parquet(table).select(*FIRST_SEEN_COLUMNS))
+    merged = rows.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
+        *[F.min(c).alias(c) for c in blank]
+    ).checkpoint(eager=True)
+    merged.select(*FIRST_SEEN_COLUMNS).write.mode("overwrite").parquet(table)
+
+
+def first_seen_table(spark: SparkSession, warehouse: str) -> DataFrame | None:
+    """The maintained first-seen table, or None before the first load."""
+    table = os.path.join(warehouse, "account_first_seen")
+    return spark.read.parquet(table) if path_exists(spark, table) else None

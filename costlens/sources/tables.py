@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from costlens.sources.storage_paths import path_exists
+
 ACCOUNTS = T.StructType([
     T.StructField("account_id", T.StringType()),
     T.StructField("account_name", T.StringType()),
@@ -97,6 +99,7 @@ class UsageTables:
     storage: DataFrame
     billing: DataFrame
     requests: DataFrame
+    first_seen: DataFrame | None = None
 
     @classmethod
     def load(cls, spark: SparkSession, data_dir: str) -> "UsageTables":
@@ -107,3 +110,28 @@ class UsageTables:
             billing=read_table(spark, data_dir, "currency_usage_daily"),
             requests=read_table(spark, data_dir, "report_requests"),
         )
+
+    @classmethod
+    def from_warehouse(cls, spark: SparkSession, warehouse: str, exports_dir: str) -> "UsageTables":
+        """Usage tables maintained by the ingestion and merge jobs under ``warehouse``.
+
+        Metering comes from the merged table when it exists (so it is not merged
+        again), else from the ingested rows; storage and billing are the
+        ingested tables; accounts and requests are read from ``exports_dir``;
+        the maintained first-seen table lists the accounts.
+        """
+        merged = os.path.join(warehouse, "metering_merged")
+        metering_path = merged if path_exists(spark, merged) else os.path.join(warehouse, "metering_history")
+        first_seen = os.path.join(warehouse, "account_first_seen")
+
+        def stored(path: str, name: str) -> DataFrame:
+            return spark.read.parquet(path).select(*[f.name for f in SCHEMAS[name].fields])
+
+        return cls(
+            accounts=read_table(spark, exports_dir, "accounts"),
+            metering=stored(metering_path, "metering_history"),
+            storage=stored(os.path.join(warehouse, "storage_usage_daily"), "storage_usage_daily"),
+            billing=stored(os.path.join(warehouse, "currency_usage_daily"), "currency_usage_daily"),
+            requests=read_table(spark, exports_dir, "report_requests"),
+            first_seen=spark.read.parquet(first_seen) if path_exists(spark, first_seen) else None,
+        )

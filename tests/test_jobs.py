@@ -104,3 +104,22 @@ def test_backfill_resumes_without_redoing_dates(spark, tmp_path):
     logged = spark.read.parquet(str(tmp_path / "wh" / "usage_monitor" / "_backfilled_dates")).count()
     assert logged == 5
     assert again.where("as_of_date <= '2024-03-03'").count() == first
+
+
+def test_reports_from_maintained_tables_equal_reports_from_exports(spark, tmp_path):
+    wh = str(tmp_path / "wh")
+    folder = sf_dir("sf0.001")
+    refresh.ingest_metering_history(spark, folder, wh)
+    refresh.ingest_storage_usage(spark, folder, wh)
+    refresh.ingest_currency_usage(spark, folder, wh)
+    refresh.merge_metering_files(spark, folder, wh)
+    maintained = UsageTables.from_warehouse(spark, wh, folder)
+    assert maintained.first_seen is not None
+    from costlens.operators.merge import is_merged
+
+    assert is_merged(maintained.metering)
+    exports = UsageTables.load(spark, folder)
+    for as_of in ("2024-03-10 12:00:00", "2023-06-01 00:00:00"):
+        a = refresh.both_reports(maintained, as_of)
+        b = refresh.both_reports(exports, as_of)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
