@@ -152,6 +152,39 @@ def resource_run_rate_forecast(metering: DataFrame, as_of=DEFAULT_AS_OF) -> Data
     )
 
 
+def run_rate_forecast(df: DataFrame, time_col: str, value_col: str, keys: Sequence[str],
+                      as_of=DEFAULT_AS_OF, places: int = 6) -> DataFrame:
+    """Month-to-date sum of any series and its run-rate month-end forecast, per key.
+
+    Rows from the first day of ``as_of``'s month through ``as_of`` count
+    (``time_col`` may be a date or a timestamp); ``forecast = mtd * n / d``.
+    The caller de-duplicates its input first when repeats must count once.
+    """
+    p = Period.of(as_of)
+    t = F.col(time_col)
+    window = (t >= F.lit(p.month_start)) & (t <= (ts_lit(p.as_of) if df.schema[time_col].dataType.typeName()
+                                                    != "date" else F.lit(p.as_of_date)))
+    sums = df.where(window).groupBy(*keys).agg(F.sum(zero_if_null(F.col(value_col))).alias("mtd"))
+    return sums.select(
+        *keys,
+        F.col("mtd").cast(f"decimal(38,{places})").alias("mtd"),
+        round_div(F.col("mtd") * small_int(p.n), small_int(p.d), places).alias("forecast"),
+    )
+
+
+def price_credits(credit_rows: DataFrame, rate_table: DataFrame,
+                  columns: Sequence[str] = ("mtd", "forecast", "prior_month")) -> DataFrame:
+    """Multiply credit columns by each account's rate from ``rate_table`` and round to cents.
+
+    The rate table holds one row per account; the plain left join lets
+    adaptive execution broadcast it when it is measured small.  Accounts
+    without a rate get NULL costs.
+    """
+    joined = credit_rows.join(rate_table.select("account_id", "rate"), "account_id", "left")
+    priced_cols = {c: round_half_away(priced(F.col(c), F.col("rate")), 2) for c in columns}
+    return joined.withColumns(priced_cols)
+
+
 def _with_rates(sums: DataFrame, billing: DataFrame, as_of, rates, default_rate) -> DataFrame:
     """Attach each account's rate.
 

@@ -131,3 +131,15 @@ def test_as_written_masks(spark):
     assert row["g"] == "         332.000"
     assert row["n"] == "      -7.0%"
     assert row["b"] == "#" * 11
+
+
+def test_generic_run_rate_and_pricing(spark, fx):
+    from costlens.operators.pricing import credit_rate
+
+    _, metering, st, billing = fx
+    credits = by_key(compute.run_rate_forecast(metering, "start_time", "credits_used", ["account_id"], AS_OF))["A1"]
+    assert (credits["mtd"], credits["forecast"]) == (D("15.000000"), D("46.500000"))
+    gib = by_key(compute.run_rate_forecast(st, "usage_date", "average_database_bytes", ["account_id"], AS_OF, 0))
+    assert gib["A1"]["forecast"] == D(26 * 1073741824 * 31 // 10)  # 31/10 of 26 GiB-days, .4 rounds down
+    priced = compute.price_credits(compute.credit_trend(metering, AS_OF), credit_rate(billing, AS_OF)).first()
+    assert (priced["mtd"], priced["forecast"], priced["prior_month"]) == (D("30.00"), D("93.00"), D("100.00"))
