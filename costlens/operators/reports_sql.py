@@ -129,3 +129,16 @@ FROM ({compute_sql.CREDIT_TREND_BY_RESOURCE}) r
 UNION ALL
 SELECT 'resource', account_id, section, label, mtd, forecast, prior_month, change_pct FROM ({_STORAGE_ROWS}) s2
 """
+
+ACCOUNT_FIRST_SEEN = """
+WITH m AS (SELECT account_id, min(start_time) AS first_metering FROM metering_history
+           WHERE account_id IS NOT NULL GROUP BY 1),
+s AS (SELECT account_id, min(usage_date) AS first_storage FROM storage_usage_daily
+      WHERE account_id IS NOT NULL GROUP BY 1),
+b AS (SELECT account_id, min(usage_date) AS first_billing FROM currency_usage_daily
+      WHERE account_id IS NOT NULL GROUP BY 1)
+SELECT coalesce(m.account_id, s.account_id, b.account_id) AS account_id, m.first_metering, s.first_storage,
+       b.first_billing
+FROM m FULL OUTER JOIN s ON s.account_id = m.account_id
+FULL OUTER JOIN b ON b.account_id = coalesce(m.account_id, s.account_id)
+"""

@@ -89,4 +89,5 @@ ORACLE_SQL: dict[str, str] = {
     "draft_usage_reports": reports_sql.DRAFT_USAGE_REPORTS,
     "resource_daily_snapshots": history_sql.RESOURCE_DAILY_SNAPSHOTS,
     "forecast_accuracy_backtest": history_sql.FORECAST_ACCURACY_BACKTEST,
+    "account_first_seen": reports_sql.ACCOUNT_FIRST_SEEN,
 }

@@ -415,3 +415,9 @@ def usage_anomaly_detection(spark, data_dir, as_of=DEFAULT_AS_OF):
 def weekly_seasonal_forecast(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Month-end credits from a trend and weekday pattern fitted by backfitting."""
     return forecasting.weekly_seasonal_forecast(_t(spark, data_dir).metering, as_of)
+
+
+def account_first_seen(spark, data_dir):
+    """Each account's first metering start and first storage and billing dates."""
+    t = _t(spark, data_dir)
+    return reports.account_first_seen(t.metering, t.storage, t.billing)
