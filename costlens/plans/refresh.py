@@ -192,3 +192,8 @@ def resource_daily_snapshots(spark: SparkSession, data_dir: str, start="2024-03-
 def merge_metering_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Merge the metering export files of ``data_dir`` into the persistent merged table."""
     return ingest.merge_metering_files(spark, data_dir, warehouse or default_warehouse(spark, data_dir))
+
+
+def metering_daily_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Keep the daily rollup of merged metering current, recomputing only touched days."""
+    return ingest.refresh_daily_rollup(spark, data_dir, warehouse or default_warehouse(spark, data_dir))

@@ -217,3 +217,23 @@ def first_seen_table(spark: SparkSession, warehouse: str) -> DataFrame | None:
     """The maintained first-seen table, or None before the first load."""
     table = os.path.join(warehouse, "account_first_seen")
     return spark.read.parquet(table) if path_exists(spark, table) else None
+
+
+def refresh_daily_rollup(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
+    """Merge new metering files, then recompute the daily rollup only for the days they touch.
+
+    The merged table and the rollup are both partitioned by ``usage_date``;
+    untouched days are neither read nor rewritten.  Returns the rollup.
+    """
+    from costlens.operators.usage import metering_daily_rollup
+
+    merged_table = os.path.join(warehouse, "metering_merged")
+    rollup_table = os.path.join(warehouse, "metering_daily_rollup")
+    raw = spark.read.schema(SCHEMAS["metering_history"]).parquet(table_path(landing_dir, "metering_history"))
+    touched = merge_into_metering_table(spark, raw, merged_table)
+    days = spark.read.parquet(merged_table).join(touched, "usage_date", "left_semi").select(*METERING_COLUMNS)
+    (metering_daily_rollup(days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("usage_date").parquet(rollup_table))
+    columns = ["account_id", "service_type", "entity_id", "usage_date", "name", "credits_used_compute",
+               "credits_used_cloud_services", "credits_used", "hours"]
+    return spark.read.parquet(rollup_table).select(*columns)

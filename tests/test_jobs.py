@@ -123,3 +123,21 @@ def test_reports_from_maintained_tables_equal_reports_from_exports(spark, tmp_pa
         a = refresh.both_reports(maintained, as_of)
         b = refresh.both_reports(exports, as_of)
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_daily_rollup_incremental_loads_equal_batch(spark, tmp_path):
+    from costlens.operators.usage import metering_daily_rollup
+    from costlens.sources import ingest
+
+    src = table_path(sf_dir("sf0.001"), "metering_history")
+    parts = _split(src, str(tmp_path / "staging"), "inserted_at", 2)
+    landing = tmp_path / "landing"
+    folder = landing / "metering_history.parquet"
+    os.makedirs(folder)
+    wh = str(tmp_path / "wh")
+    os.link(parts[0], folder / "part-0.parquet")
+    ingest.refresh_daily_rollup(spark, str(landing), wh)
+    os.link(parts[1], folder / "part-1.parquet")
+    out = ingest.refresh_daily_rollup(spark, str(landing), wh)
+    expected = metering_daily_rollup(merge_metering(UsageTables.load(spark, sf_dir("sf0.001")).metering))
+    assert_same_rows(spark_rows(out), spark_rows(expected.select(*out.columns)))

@@ -9,12 +9,15 @@ from costlens.streaming import metering_stream
 
 JOB = {name: getattr(batch, name, None) or getattr(refresh, name, None) for name in ORACLE_SQL}
 JOB["digest"] = batch.digest_text
+JOB["merge_metering_history"] = refresh.merge_metering_files
+JOB["metering_daily_rollup"] = refresh.metering_daily_rollup
 JOB["incremental_daily_usage"] = metering_stream.incremental_daily_usage
 JOB["streaming_account_mtd"] = metering_stream.streaming_account_mtd
 
 
 STATEFUL = {"ingest_metering_history", "ingest_storage_usage", "ingest_currency_usage", "incremental_daily_usage",
-            "streaming_account_mtd", "refresh_trend_reports", "daily_snapshots", "resource_daily_snapshots"}
+            "streaming_account_mtd", "refresh_trend_reports", "daily_snapshots", "resource_daily_snapshots",
+            "merge_metering_history", "metering_daily_rollup"}
 
 
 FOLDERS = ["sf0.01", "odd"]
