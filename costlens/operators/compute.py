@@ -28,7 +28,7 @@ from costlens.functions.numbers import (
     small_int,
     zero_if_null,
 )
-from costlens.operators.merge import merge_metering
+from costlens.operators.merge import merge_metering, winning_credits
 from costlens.operators.pricing import DEFAULT_RATE, DEFAULT_RATES, credit_rate
 
 CREDIT_COLUMNS = ["credits_used_compute", "credits_used_cloud_services", "credits_used"]
@@ -46,6 +46,12 @@ def merged_trend_window(metering: DataFrame, p: Period) -> DataFrame:
     return merge_metering(metering.where(window))
 
 
+def account_trend_window(metering: DataFrame, p: Period) -> DataFrame:
+    """Winning credits per interval over the trend window; enough for account-level sums."""
+    window = (F.col("start_time") >= ts_lit(p.prior_start_ts)) & (F.col("start_time") <= ts_lit(p.as_of))
+    return winning_credits(metering.where(window))
+
+
 def monthly_credits(metering: DataFrame, as_of=DEFAULT_AS_OF, by: Sequence[str] = ()) -> DataFrame:
     """Compute, cloud-services and total credits per account[, by...] and ``year*100+month``.
 
@@ -123,7 +129,7 @@ def priced_trend_columns(cur: Column, prior: Column, rate: Column, p: Period) ->
 def credit_trend(metering: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Unpriced account trend: mtd, forecast, prior month and change in credits."""
     p = Period.of(as_of)
-    sums = period_credits(merged_trend_window(metering, p), p, ["account_id"])
+    sums = period_credits(account_trend_window(metering, p), p, ["account_id"])
     return sums.select("account_id", *trend_columns(F.col("cur_credits"), F.col("prior_credits"), p))
 
 
@@ -203,7 +209,7 @@ def account_trend(metering: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF,
     Accounts without a billing row up to ``as_of`` have a NULL rate and NULL costs.
     """
     p = Period.of(as_of)
-    sums = period_credits(merged_trend_window(metering, p), p, ["account_id"])
+    sums = period_credits(account_trend_window(metering, p), p, ["account_id"])
     joined = _with_rates(sums, billing, as_of, rates, default_rate)
     return joined.select(
         "account_id", *priced_trend_columns(F.col("cur_credits"), F.col("prior_credits"), F.col("rate"), p)

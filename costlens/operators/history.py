@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from costlens.functions.dates import days_in_month, end_of_day, parse_date, ts_lit
 from costlens.functions.numbers import month_key, percent_change, round_div, round_half_away, zero_if_null
 from costlens.operators.compute import priced
-from costlens.operators.merge import merge_metering
+from costlens.operators.merge import merge_metering, winning_credits
 from costlens.operators.pricing import DEFAULT_RATE, DEFAULT_RATES, rate_for_level
 
 
@@ -37,7 +37,9 @@ def daily_credits(metering: DataFrame, first: dt.date, last: dt.date, keys: Sequ
     window = (F.col("start_time") >= ts_lit(dt.datetime.combine(first, dt.time()))) & (
         F.col("start_time") <= ts_lit(end_of_day(last))
     )
-    merged = merge_metering(metering.where(window))
+    # Sums per account need only the winning credits, which aggregate without a sort.
+    merged = winning_credits(metering.where(window)) if list(keys) == ["account_id"] else merge_metering(
+        metering.where(window))
     return merged.groupBy(*keys, F.to_date("start_time").alias("day")).agg(
         F.sum(zero_if_null(F.col("credits_used"))).cast("decimal(28,6)").alias("credits"),
         F.count(F.lit(1)).alias("rows"),

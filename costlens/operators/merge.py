@@ -73,3 +73,44 @@ def merge_metering(raw: DataFrame, force: bool = False) -> DataFrame:
     return mark_merged(merged.select(
         *[F.col(c) if c in MERGE_KEY else F.col(f"v.{c}").alias(c) for c in METERING_COLUMNS]
     ))
+
+
+# Winning credits without sorting: (inserted_at, credits_used) packed into one
+# exact decimal whose ``max`` is the version order on those two fields.
+_INSERTED_SHIFT = 10 ** 16   # microseconds since 1970, made positive for years after 1653
+_CREDIT_SPAN = 10 ** 19      # room for credits_used * 10^6 shifted by 10^18 (|credits| < 10^12)
+_CREDIT_SHIFT = 10 ** 18 + 1
+
+
+def _big(value: int, precision: int = 38):
+    return F.lit(str(value)).cast(f"decimal({precision},0)")
+
+
+def _version_code(df: DataFrame):
+    # Microseconds since 1970 from wall-clock fields, so no time zone is involved.
+    t = F.col("inserted_at")
+    days = F.datediff(F.to_date(t), F.lit("1970-01-01").cast("date")).cast("decimal(20,0)")
+    seconds = (days * _big(86400, 5) + (F.hour(t) * 3600 + F.minute(t) * 60).cast("decimal(20,0)"))
+    micros = (seconds * _big(10 ** 6, 7) + F.date_part(F.lit("SECOND"), t) * _big(10 ** 6, 7)).cast("decimal(38,0)")
+    inserted = F.coalesce(micros + _big(_INSERTED_SHIFT), _big(0))
+    scaled = (F.col("credits_used") * _big(10 ** 6, 7)).cast("decimal(38,0)")
+    credit = F.coalesce(scaled + _big(_CREDIT_SHIFT), _big(0))
+    return (inserted.cast("decimal(18,0)") * _big(_CREDIT_SPAN, 20) + credit.cast("decimal(20,0)")).cast("decimal(38,0)")
+
+
+def winning_credits(raw: DataFrame) -> DataFrame:
+    """The merged ``credits_used`` per interval key, by hash aggregation.
+
+    The latest delivery wins and, among equal delivery times, the greatest
+    ``credits_used`` (NULL lowest) -- the first two fields of the version
+    order, which is all a consumer of ``credits_used`` alone needs.  Unlike
+    :func:`merge_metering` this needs no sort: the two fields are packed into
+    one exact decimal whose ``max`` is partially aggregated before the shuffle.
+    """
+    if is_merged(raw):
+        return raw.select(*MERGE_KEY, "credits_used")
+    best = raw.groupBy(*MERGE_KEY).agg(F.max(_version_code(raw)).alias("code"))
+    credit = F.col("code") % _big(_CREDIT_SPAN, 20)
+    value = ((credit - _big(_CREDIT_SHIFT, 20)).cast("decimal(20,0)") / _big(10 ** 6, 7)).cast("decimal(18,6)")
+    return best.select(*MERGE_KEY, F.when(credit == 0, F.lit(None).cast("decimal(18,6)")).otherwise(value)
+                       .alias("credits_used"))

@@ -84,3 +84,14 @@ def test_merged_table_is_not_merged_again(spark, tmp_path):
     assert "Aggregate" not in plan
     assert sorted(map(tuple, again.collect()), key=repr) == sorted(map(tuple, merged.collect()), key=repr)
     assert not is_merged(df)
+
+
+def test_winning_credits_match_full_merge(spark):
+    from costlens.operators.merge import MERGE_KEY, winning_credits
+
+    df = spark.createDataFrame(_rows(), METERING_HISTORY)
+    full = merge_metering(df).select(*MERGE_KEY, "credits_used")
+    fast = winning_credits(df)
+    assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, fast.collect()), key=repr)
+    plan = fast._jdf.queryExecution().executedPlan().toString()
+    assert "SortAggregate" not in plan and "HashAggregate" in plan
