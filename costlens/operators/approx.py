@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from costlens.functions.dates import DEFAULT_AS_OF, Period, ts_lit
 from costlens.functions.numbers import CREDIT_TYPE, month_key, zero_if_null
 from costlens.operators.compute import merged_until
+from costlens.operators.merge import winning_credits
 
 # HLL sketch size: 2^14 buckets, about 0.8% relative standard error.  Small
 # sets stay in the sketch's exact list mode, so counts below a few hundred
@@ -64,7 +65,8 @@ def approx_heavy_resources(metering: DataFrame, as_of=DEFAULT_AS_OF, share: floa
     compared with the month total; the result is exact, which is within any
     approximation tolerance.
     """
-    merged = merged_until(metering, as_of)
+    p = Period.of(as_of)
+    merged = winning_credits(metering.where(F.col("start_time") <= ts_lit(p.as_of)))
     keys = ["account_id", "service_type", "entity_id"]
     per_resource = merged.groupBy(month_key(F.col("start_time")).alias("month_key"), *keys).agg(
         F.sum(zero_if_null(F.col("credits_used"))).alias("credits")

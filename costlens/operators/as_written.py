@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from costlens.functions.dates import DEFAULT_AS_OF, Period, add_months, ts_lit
 from costlens.functions.numbers import GIB_BYTES, month_key, round_div, round_half_away, zero_if_null
 from costlens.functions.text import ljust, mask_number, strip_space
-from costlens.operators.compute import merged_until
+from costlens.operators.merge import merge_metering, winning_credits
 from costlens.operators.digest import DIVIDER, FOOTER, FORECAST_WIDTH, HEADER, LABEL_WIDTH, webhook_payloads
 from costlens.operators.pricing import organization_credit_rate
 from costlens.operators.spend import TOTAL_LABEL
@@ -54,7 +54,9 @@ def month_groups(metering: DataFrame, as_of, by: tuple[str, ...] = ()) -> DataFr
     closed: ``forecast = credits``.
     """
     p = Period.of(as_of)
-    merged = merged_until(metering, as_of).where(F.month("start_time") <= F.lit(p.as_of_date.month))
+    rows = metering.where((F.col("start_time") <= ts_lit(p.as_of)) & (F.month("start_time") <= F.lit(p.as_of_date.month)))
+    # Account groups need only the winning credits; resource groups also need the winning name.
+    merged = merge_metering(rows) if by else winning_credits(rows)
     groups = merged.groupBy("account_id", *by, month_key(F.col("start_time")).alias("key")).agg(
         F.sum(zero_if_null(F.col("credits_used"))).cast(NUM).alias("credits"),
         F.count("credits_used").alias("rows"),

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from costlens.functions.dates import DEFAULT_AS_OF, Period, add_months, ts_lit
 from costlens.functions.numbers import month_key, zero_if_null
-from costlens.operators.merge import merge_metering
+from costlens.operators.merge import merge_metering, winning_credits
 from costlens.sources.storage_paths import shared_root
 
 
@@ -36,7 +36,8 @@ def daily_series(metering: DataFrame, first: dt.date, as_of, keys: Sequence[str]
     p = Period.of(as_of)
     rows = metering.where((F.col("start_time") >= ts_lit(dt.datetime.combine(first, dt.time())))
                           & (F.col("start_time") <= ts_lit(p.as_of)))
-    daily = merge_metering(rows).groupBy(*keys, F.to_date("start_time").alias("day")).agg(
+    merged = winning_credits(rows) if "name" not in keys else merge_metering(rows)
+    daily = merged.groupBy(*keys, F.to_date("start_time").alias("day")).agg(
         F.sum(zero_if_null(F.col("credits_used"))).cast("double").alias("credits")
     )
     spans = daily.groupBy(*keys).agg(F.min("day").alias("first_day"))

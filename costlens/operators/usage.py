@@ -30,7 +30,7 @@ from costlens.operators.compute import (
     monthly_credits,
     period_credits,
 )
-from costlens.operators.merge import merge_metering
+from costlens.operators.merge import winning_credits
 from costlens.operators.pricing import DEFAULT_RATE, DEFAULT_RATES, rate_for_level
 
 
@@ -200,7 +200,7 @@ def hourly_usage_profile(metering: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Credits by hour of day over the prior calendar month, all 24 hours per account."""
     p = Period.of(as_of)
     window = (F.col("start_time") >= ts_lit(p.prior_start_ts)) & (F.col("start_time") < ts_lit(p.month_start_ts))
-    merged = merge_metering(metering.where(window))
+    merged = winning_credits(metering.where(window))
     sums = merged.groupBy("account_id", F.hour("start_time").alias("hour_of_day")).agg(
         F.sum(zero_if_null(F.col("credits_used"))).alias("credits")
     )
