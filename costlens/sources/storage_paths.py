@@ -15,8 +15,11 @@ import tempfile
 
 from pyspark.sql import SparkSession
 
-# Bumped when a stored table changes shape, so old folders are not reused.
-LAYOUT_VERSION = "v1"
+from costlens import __version__
+
+# Default tables live under the library version, so a new release never
+# resumes from state that an older release wrote.
+LAYOUT_VERSION = f"v{__version__}"
 
 
 def shared_root(spark: SparkSession) -> str:

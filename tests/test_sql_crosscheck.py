@@ -5,19 +5,20 @@ import pytest
 from conftest import assert_same_rows, duck_views, sf_dir, spark_rows
 from costlens.oracles import ORACLE_SQL
 from costlens.plans import batch, refresh
-from costlens.streaming import metering_stream
+from costlens.streaming import metering_stream, requests_stream
 
 JOB = {name: getattr(batch, name, None) or getattr(refresh, name, None) for name in ORACLE_SQL}
 JOB["digest"] = batch.digest_text
 JOB["merge_metering_history"] = refresh.merge_metering_files
 JOB["metering_daily_rollup"] = refresh.metering_daily_rollup
+JOB["ingest_report_requests"] = requests_stream.ingest_report_requests_stream
 JOB["incremental_daily_usage"] = metering_stream.incremental_daily_usage
 JOB["streaming_account_mtd"] = metering_stream.streaming_account_mtd
 
 
 STATEFUL = {"ingest_metering_history", "ingest_storage_usage", "ingest_currency_usage", "incremental_daily_usage",
             "streaming_account_mtd", "refresh_trend_reports", "daily_snapshots", "resource_daily_snapshots",
-            "merge_metering_history", "metering_daily_rollup"}
+            "merge_metering_history", "metering_daily_rollup", "ingest_report_requests"}
 
 
 FOLDERS = ["sf0.01", "odd"]
