@@ -1,9 +1,9 @@
-"""The original usage monitor's literal arithmetic, for side-by-side comparison.
+"""Legacy-compatible report arithmetic, for side-by-side reconciliation.
 
 The documented reports (:mod:`costlens.operators.compute` and friends) follow
 the stated intent: this month against last month, a per-day run rate, a
-change of forecast against prior.  The original job computed something else,
-and teams migrating from it need its exact numbers to reconcile:
+change of forecast against prior.  The legacy reports that teams migrate from
+followed other rules, and reconciling needs their exact numbers:
 
 * month groups filter on the month *number* only, so the same month of an
   earlier year counts as "current", and later month numbers are dropped;
@@ -45,7 +45,7 @@ def _days_to_month_end(p: Period, last_start: Column) -> Column:
 
 
 def month_groups(metering: DataFrame, as_of, by: tuple[str, ...] = ()) -> DataFrame:
-    """Month-key groups as the original computed them, with the forecast as a fraction.
+    """Month-key groups under the legacy rules, with the forecast as a fraction.
 
     Keys whose month number equals ``as_of``'s (any year) are "open":
     ``forecast = credits + credits / rows * days_left = credits * (rows + days_left) / rows``
@@ -116,7 +116,7 @@ def _two_oldest_with_sentinel(groups: DataFrame, accounts: DataFrame) -> DataFra
 
 def account_trend_as_written(accounts: DataFrame, metering: DataFrame, billing: DataFrame | None,
                              as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The original account row for every account; ``billing=None`` prices every credit at 1."""
+    """The legacy account row for every account; ``billing=None`` prices every credit at 1."""
     ids = accounts.select("account_id").where(F.col("account_id").isNotNull()).distinct()
     groups = month_groups(metering, as_of).join(ids, "account_id", "left_semi")
     picked = _two_oldest_with_sentinel(groups, ids)
@@ -132,7 +132,7 @@ def account_trend_as_written(accounts: DataFrame, metering: DataFrame, billing:
 
 
 def credit_trend_as_written(metering: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The draft script's unpriced account row, for every account with metering up to ``as_of``."""
+    """The unpriced legacy account row, for every account with metering up to ``as_of``."""
     p = Period.of(as_of)
     ids = metering.where(F.col("start_time") <= ts_lit(p.as_of)).select("account_id").distinct()
     return account_trend_as_written(ids, metering, None, as_of)
@@ -187,7 +187,7 @@ def all_resource_trend_as_written(accounts, metering, billing, as_of=DEFAULT_AS_
 
 
 def storage_trend_as_written(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The original storage row: forecast includes the prior month, baseline 30 days back, 1 byte per row if missing."""
+    """The legacy storage row: forecast includes the prior month, baseline 30 days back, 1 byte per row if missing."""
     p = Period.of(as_of)
     back = p.as_of - dt.timedelta(days=30)
     rows = storage.where(F.col("usage_date") <= F.lit(p.as_of_date)).dropDuplicates()
@@ -221,7 +221,7 @@ def storage_trend_as_written(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFra
 
 
 def spend_trend_as_written(billing: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The original total row per organization: month-to-date against a rolling prior window."""
+    """The legacy total row per organization: month-to-date against a rolling prior window."""
     p = Period.of(as_of)
     lower = add_months(p.as_of, -2)
     upper = add_months(p.as_of, -1)
@@ -264,14 +264,14 @@ def _as_report(df: DataFrame, section: str, label: Column) -> DataFrame:
 
 
 def account_report_as_written(accounts, metering, storage, billing, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The original Format 1: the account row and, when the account has storage rows, the storage row."""
+    """The legacy Format 1: the account row and, when the account has storage rows, the storage row."""
     compute = _as_report(account_trend_as_written(accounts, metering, billing, as_of), "compute", F.col("account_id"))
     st = storage_trend_as_written(storage, as_of).join(accounts.select("account_id"), "account_id", "inner")
     return compute.unionByName(_as_report(st, "storage", F.col("label")))
 
 
 def resource_report_as_written(accounts, metering, storage, billing, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The original Format 2: organization total row, resource rows and storage row per account."""
+    """The legacy Format 2: organization total row, resource rows and storage row per account."""
     totals = spend_trend_as_written(billing, as_of)
     per_account = accounts.select("account_id", "organization_name").join(totals, "organization_name", "left")
     total = _as_report(per_account, "total", F.lit(TOTAL_LABEL))
@@ -287,7 +287,7 @@ def resource_report_as_written(accounts, metering, storage, billing, as_of=DEFAU
 def format_trend_as_written(report: DataFrame, percent_digits: int = 6) -> DataFrame:
     """Fixed-width mask text: money ``999,999.00``, GiB ``999,999,999.000``, change ``999,999.0"%"``.
 
-    ``percent_digits=5`` gives the draft script's narrower ``99,999.0"%"`` mask.
+    ``percent_digits=5`` gives the narrower unpriced-report ``99,999.0"%"`` mask.
     """
     is_storage = F.col("section") == "storage"
 
@@ -304,7 +304,7 @@ def format_trend_as_written(report: DataFrame, percent_digits: int = 6) -> DataF
 
 
 def report_feed_as_written(formatted: DataFrame) -> DataFrame:
-    """Feed order as the original sorted it: descending by the padded forecast *text*.
+    """Feed order under the legacy rules: descending by the padded forecast *text*.
 
     Units and mask widths mix, so wider GiB text and larger sums do not sort
     numerically.  Ties go to the label, and a NULL forecast comes first.
@@ -321,7 +321,7 @@ def report_feed_as_written(formatted: DataFrame) -> DataFrame:
 
 
 def handler_digest_lines(feed: DataFrame) -> DataFrame:
-    """Lines as the original chat handler prints them: forecast unstripped, change stripped."""
+    """Lines as the legacy chat renderer prints them: forecast unstripped, change stripped."""
     label = F.coalesce(F.col("label"), F.lit("None"))
     shown = F.when(label.endswith("(GB)"), F.coalesce(F.col("forecast"), F.lit("None"))).otherwise(
         F.concat(F.lit("$"), F.coalesce(F.col("forecast"), F.lit("None")))
@@ -346,7 +346,7 @@ def handler_digests(lines: DataFrame, accounts: DataFrame) -> DataFrame:
 
 
 def notify_resource_report_as_written(accounts, metering, storage, billing, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The original daily notification: as-written report, text-sorted feed, handler digest, payloads."""
+    """The legacy daily notification: as-written report, text-sorted feed, handler digest, payloads."""
     report = resource_report_as_written(accounts, metering, storage, billing, as_of)
     feed = report_feed_as_written(format_trend_as_written(report))
     digests = handler_digests(handler_digest_lines(feed), accounts)

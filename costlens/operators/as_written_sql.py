@@ -1,4 +1,4 @@
-"""DuckDB statements of the original job's literal arithmetic at the default ``as_of``."""
+"""DuckDB statements of legacy-compatible arithmetic at the default ``as_of``."""
 
 import datetime as dt
 

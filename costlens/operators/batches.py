@@ -168,7 +168,7 @@ def printed_value(item: Column) -> Column:
 
 
 def handler_line(element: Column) -> Column:
-    """One row as the original handler prints it (forecast unstripped, change stripped)."""
+    """One row as the legacy chat renderer prints it (forecast unstripped, change stripped)."""
     label = F.variant_get(_item(element, 1), "$", "string")
     forecast = printed_value(_item(element, 2))
     shown = F.when(label.endswith("(GB)"), forecast).otherwise(F.concat(F.lit("$"), forecast))

@@ -221,7 +221,7 @@ DRAFT_COLUMNS = ["report", "account_id", "section", "label", "mtd", "forecast",
 
 
 def draft_usage_reports(metering: DataFrame, storage: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The standalone draft script as one job: unpriced Format 1 and Format 2 with a trailing-month total.
+    """Unpriced Format 1 and Format 2 in credits, with a trailing-month billed total row.
 
     Amounts are credits (2 decimals) and GiB-days (3 decimals); the total row
     is billed money over the calendar month ending at ``as_of``.

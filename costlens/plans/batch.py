@@ -328,71 +328,71 @@ def approx_heavy_resources(spark, data_dir, as_of=DEFAULT_AS_OF):
     return approx.approx_heavy_resources(_t(spark, data_dir).metering, as_of)
 
 
-# --- the original job's literal arithmetic ----------------------------------------------
+# --- legacy-compatible arithmetic ----------------------------------------------
 
 def account_trend_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """Account row as the original job computed it, for every listed account."""
+    """Account row under the legacy rules, for every listed account."""
     t = _t(spark, data_dir)
     return as_written.account_trend_as_written(t.accounts, t.metering, t.billing, as_of)
 
 
 def credit_trend_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """The draft script's unpriced account row."""
+    """The unpriced legacy account row."""
     return as_written.credit_trend_as_written(_t(spark, data_dir).metering, as_of)
 
 
 def resource_trend_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """Resource rows as the original computed them: newest month against oldest."""
+    """Resource rows under the legacy rules: newest month against oldest."""
     t = _t(spark, data_dir)
     return as_written.resource_trend_as_written(t.accounts, t.metering, t.billing, as_of)
 
 
 def new_resource_trend_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """New-resource rows as the original computed them."""
+    """New-resource rows under the legacy rules."""
     t = _t(spark, data_dir)
     return as_written.new_resource_trend_as_written(t.accounts, t.metering, t.billing, as_of)
 
 
 def storage_trend_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """Storage row as the original computed it."""
+    """Storage row under the legacy rules."""
     return as_written.storage_trend_as_written(_t(spark, data_dir).storage, as_of)
 
 
 def spend_trend_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """Organization-wide total row as the original computed it."""
+    """Organization-wide total row under the legacy rules."""
     return as_written.spend_trend_as_written(_t(spark, data_dir).billing, as_of)
 
 
 def account_report_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """Format 1 with the original numbers."""
+    """Format 1 with the legacy numbers."""
     t = _t(spark, data_dir)
     return as_written.account_report_as_written(t.accounts, t.metering, t.storage, t.billing, as_of)
 
 
 def resource_report_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """Format 2 with the original numbers."""
+    """Format 2 with the legacy numbers."""
     t = _t(spark, data_dir)
     return as_written.resource_report_as_written(t.accounts, t.metering, t.storage, t.billing, as_of)
 
 
 def format_trend_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """Format 2 text in the original fixed-width masks."""
+    """Format 2 text in the legacy fixed-width masks."""
     return as_written.format_trend_as_written(resource_report_as_written(spark, data_dir, as_of))
 
 
 def report_feed_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """Feed sorted by padded forecast text, as the original did."""
+    """Feed sorted by padded forecast text, as the legacy feed does."""
     return as_written.report_feed_as_written(format_trend_as_written(spark, data_dir, as_of))
 
 
 def notify_resource_report_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """The original daily notification end to end, as chat payloads."""
+    """The legacy daily notification end to end, as chat payloads."""
     t = _t(spark, data_dir)
     return as_written.notify_resource_report_as_written(t.accounts, t.metering, t.storage, t.billing, as_of)
 
 
 def draft_usage_reports(spark, data_dir, as_of=DEFAULT_AS_OF):
-    """The draft script's unpriced Format 1 and Format 2 reports."""
+    """The unpriced Format 1 and Format 2 reports with a trailing-month total."""
     t = _t(spark, data_dir)
     return reports.draft_usage_reports(t.metering, t.storage, t.billing, as_of)
 
