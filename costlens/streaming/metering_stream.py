@@ -25,7 +25,7 @@ from costlens.functions.dates import DEFAULT_AS_OF, Period
 from costlens.functions.numbers import zero_if_null
 from costlens.operators.compute import period_credits, trend_columns
 from costlens.sources.ingest import merge_into_metering_table
-from costlens.sources.storage_paths import default_warehouse, path_exists
+from costlens.sources.storage_paths import default_warehouse, latest_version
 from costlens.streaming.sources import read_export_stream
 
 WATERMARK = "62 days"
@@ -87,7 +87,8 @@ def streaming_account_mtd(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
 
     For each micro-batch, the accounts with rows in the reporting window are
     recomputed from the merged table (reading only the window's day
-    partitions) and upserted into the result table.
+    partitions) and upserted into a new version of the result table (one
+    folder per micro-batch; the latest complete version is the result).
     """
     p = Period.of(as_of)
     warehouse = warehouse or default_warehouse(spark, data_dir)
@@ -108,12 +109,21 @@ def streaming_account_mtd(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
         ).where(in_window).join(changed, "account_id", "left_semi")
         sums = period_credits(window_rows, p, ["account_id"])
         fresh = sums.select("account_id", *trend_columns(F.col("cur_credits"), F.col("prior_credits"), p))
-        if path_exists(session, result_table):
-            kept = session.read.parquet(result_table).join(changed, "account_id", "left_anti")
-            combined = kept.unionByName(fresh).checkpoint(eager=True)
+        previous = latest_version(session, result_table)
+        if previous is not None:
+            kept = session.read.parquet(previous).join(changed, "account_id", "left_anti")
+            combined = kept.unionByName(fresh)
         else:
             combined = fresh
-        combined.select(*columns).write.mode("overwrite").parquet(result_table)
+        # Each batch writes a complete new version; a batch replayed after a
+        # failure rewrites only its own version, and readers take the latest
+        # complete one, so no stored row is ever lost mid-write.
+        combined.select(*columns).write.mode("overwrite").parquet(os.path.join(result_table, f"batch_id={batch_id}"))
 
     run_to_completion(metering_stream(spark, data_dir, max_files_per_trigger, location), apply, os.path.join(base, "_checkpoint"))
-    return spark.read.parquet(result_table).select(*columns)
+    latest = latest_version(spark, result_table)
+    if latest is None:
+        schema = "account_id string, mtd decimal(38,2), forecast decimal(38,2), prior_month decimal(38,2), " \
+                 "change_pct decimal(38,1)"
+        return spark.createDataFrame([], schema)
+    return spark.read.parquet(latest).select(*columns)

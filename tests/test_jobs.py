@@ -141,3 +141,21 @@ def test_daily_rollup_incremental_loads_equal_batch(spark, tmp_path):
     out = ingest.refresh_daily_rollup(spark, str(landing), wh)
     expected = metering_daily_rollup(merge_metering(UsageTables.load(spark, sf_dir("sf0.001")).metering))
     assert_same_rows(spark_rows(out), spark_rows(expected.select(*out.columns)))
+
+
+def test_account_mtd_stream_equals_batch_after_restart(spark, tmp_path):
+    from costlens.operators.compute import credit_trend
+
+    src = table_path(sf_dir("sf0.001"), "metering_history")
+    parts = _split(src, str(tmp_path / "staging"), "inserted_at", 3)
+    landing = str(tmp_path / "landing")
+    os.makedirs(landing)
+    os.link(parts[0], os.path.join(landing, "part-0.parquet"))
+    wh = str(tmp_path / "wh")
+    metering_stream.streaming_account_mtd(spark, "unused", warehouse=wh, max_files_per_trigger=1, location=landing)
+    for p in parts[1:]:
+        os.link(p, os.path.join(landing, os.path.basename(p)))
+    out = metering_stream.streaming_account_mtd(spark, "unused", warehouse=wh, max_files_per_trigger=1,
+                                                location=landing)
+    expected = credit_trend(UsageTables.load(spark, sf_dir("sf0.001")).metering)
+    assert_same_rows(spark_rows(out), spark_rows(expected))
