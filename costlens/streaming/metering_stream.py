@@ -30,6 +30,8 @@ from costlens.streaming.sources import read_export_stream
 
 WATERMARK = "62 days"
 DAILY_COLUMNS = ["account_id", "name", "usage_date", "credits_used", "row_count", "last_start_time"]
+MTD_SCHEMA = ("account_id string, mtd decimal(38,2), forecast decimal(38,2), prior_month decimal(38,2), "
+              "change_pct decimal(38,1)")
 
 
 def metering_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None,
@@ -123,7 +125,5 @@ def streaming_account_mtd(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
     run_to_completion(metering_stream(spark, data_dir, max_files_per_trigger, location), apply, os.path.join(base, "_checkpoint"))
     latest = latest_version(spark, result_table)
     if latest is None:
-        schema = "account_id string, mtd decimal(38,2), forecast decimal(38,2), prior_month decimal(38,2), " \
-                 "change_pct decimal(38,1)"
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], MTD_SCHEMA)
     return spark.read.parquet(latest).select(*columns)
