@@ -64,3 +64,34 @@ def mask_number(value, int_digits: int, places: int, suffix: str = "") -> Column
     return F.when(c.isNull(), F.lit(None).cast("string")).when(
         fits, F.lpad(signed, width, " ")
     ).otherwise(F.lit("#" * width))
+
+
+def python_float_text(value) -> Column:
+    """A double printed as Python's ``repr`` prints a float.
+
+    Java-style text (``1.2345678E7``) is re-laid out: fixed notation for
+    decimal exponents from -4 to 15 (``12345678.0``), otherwise Python's
+    scientific form (``1e+16``, ``1.5e-05``).  Values Java already prints in
+    fixed notation are printed the same by both.
+    """
+    text = as_col(value).cast("string")
+    pattern = r"^(-?)([0-9.]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    mantissa = F.regexp_extract(text, pattern, 2)
+    exp = F.regexp_extract(text, pattern, 3).cast("int")
+    stripped = F.regexp_replace(F.regexp_replace(mantissa, r"\.", ""), "0+$", "")
+    digits = F.when(stripped == "", F.lit("0")).otherwise(stripped)
+    width = F.greatest(F.length(digits), exp + 1)
+    padded = F.rpad(digits, width, "0")
+    whole = padded.substr(F.lit(1), exp + 1)
+    rest = padded.substr(exp + 2, F.lit(1000))
+    fixed_pos = F.concat(whole, F.lit("."), F.when(rest == "", F.lit("0")).otherwise(rest))
+    fixed_neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exp - 1), digits)
+    fixed = F.when(exp >= 0, fixed_pos).otherwise(fixed_neg)
+    lead = digits.substr(F.lit(1), F.lit(1))
+    tail = digits.substr(F.lit(2), F.lit(1000))
+    sci_mantissa = F.when(tail == "", lead).otherwise(F.concat(lead, F.lit("."), tail))
+    sci_exp = F.concat(F.lit("e"), F.when(exp >= 0, F.lit("+")).otherwise(F.lit("-")),
+                       F.lpad(F.abs(exp).cast("string"), 2, "0"))
+    body = F.when((exp >= -4) & (exp < 16), fixed).otherwise(F.concat(sci_mantissa, sci_exp))
+    return F.when(text.contains("E"), F.concat(sign, body)).otherwise(text)

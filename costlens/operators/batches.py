@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.text import ljust, strip_space
+from costlens.functions.text import ljust, python_float_text, strip_space
 from costlens.operators.digest import DIVIDER, FOOTER, FORECAST_WIDTH, HEADER, LABEL_WIDTH, payload
 
 OK, FAILED = 200, 400
@@ -162,7 +162,8 @@ def printed_value(item: Column) -> Column:
         .when(kind == "STRING", F.variant_get(item, "$", "string"))
         .when(kind == "BOOLEAN", F.when(F.variant_get(item, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
         .when(integral, F.variant_get(item, "$", "decimal(38,0)").cast("string"))
-        .when(kind.startswith("DECIMAL") | kind.isin("FLOAT", "DOUBLE"), F.variant_get(item, "$", "double").cast("string"))
+        .when(kind.startswith("DECIMAL") | kind.isin("FLOAT", "DOUBLE"),
+              python_float_text(F.variant_get(item, "$", "double")))
         .otherwise(F.to_json(item))
     )
 

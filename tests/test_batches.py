@@ -68,3 +68,12 @@ def test_first_delivery_wins(spark):
         "request_id string, account_id string, received_at timestamp_ntz, body string")
     got = {r.request_id: (r.account_id, r.body) for r in batches.first_deliveries(df).collect()}
     assert got == {"r1": ("A", "b1"), "r2": (None, None)}
+
+
+def test_numbers_print_like_python_floats(spark):
+    from costlens.functions.text import python_float_text
+
+    values = [74.4, 685.33, 12345678.9, 1e7, 1e16, 1.5e-5, 0.0001, 0.00012, -2.5e20, 123.0, 9999999.0]
+    df = spark.createDataFrame([(v,) for v in values], "x double")
+    got = [r[0] for r in df.select(python_float_text(df.x)).collect()]
+    assert got == [repr(v) for v in values]
