@@ -24,6 +24,7 @@ from costlens.functions.numbers import (
     zero_if_null,
 )
 from costlens.operators.compute import (
+    account_trend,
     all_resource_trend,
     merged_trend_window,
     merged_until,
@@ -310,3 +311,29 @@ def monthly_cost_history(metering: DataFrame, billing: DataFrame, as_of=DEFAULT_
         rate.alias("rate"),
         round_half_away(F.col("credits_used").cast("decimal(24,6)") * rate.cast("decimal(6,2)"), 2).alias("cost"),
     )
+
+
+def cost_spike_alerts(metering: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_OF, threshold_pct: float = 25.0,
+                      rates: Mapping[str, float] = DEFAULT_RATES, default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """Accounts and resources whose month-end forecast cost exceeds last month's by ``threshold_pct`` or more.
+
+    The alerting view of the trend reports: one row per account (level
+    ``account``, label = account_id) and per resource (level ``resource``,
+    label = name) with a prior-month cost and a change at or above the
+    threshold, with the cost increase it implies.  Both come from the same
+    aggregates as the reports.
+    """
+    threshold = F.lit(threshold_pct).cast("decimal(10,1)")
+    accounts = account_trend(metering, billing, as_of, rates, default_rate).select(
+        "account_id", F.lit("account").alias("level"), F.col("account_id").alias("label"),
+        "forecast", "prior_month", "change_pct",
+    )
+    resources = all_resource_trend(metering, billing, as_of, rates, default_rate).select(
+        "account_id", F.lit("resource").alias("level"), F.col("name").alias("label"),
+        "forecast", "prior_month", "change_pct",
+    )
+    both = accounts.unionByName(resources)
+    return both.where(F.col("change_pct") >= threshold).select(
+        "account_id", "level", "label", "forecast", "prior_month", "change_pct",
+        (F.col("forecast") - F.col("prior_month")).cast("decimal(38,2)").alias("increase"),
+    )

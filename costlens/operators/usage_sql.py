@@ -238,3 +238,13 @@ t AS (SELECT month_key, sum(credits) AS total FROM r GROUP BY 1)
 SELECT r.month_key, account_id, service_type, entity_id, CAST(credits AS DOUBLE) AS est_credits
 FROM r JOIN t USING (month_key) WHERE credits >= total * 0.01
 """
+
+COST_SPIKE_ALERTS = f"""
+WITH a AS (SELECT account_id, 'account' AS level, account_id AS label, forecast, prior_month, change_pct
+           FROM ({compute_sql.ACCOUNT_TREND}) t),
+r AS (SELECT account_id, 'resource' AS level, name AS label, forecast, prior_month, change_pct
+      FROM ({compute_sql.RESOURCE_TREND}) t)
+SELECT *, CAST(forecast - prior_month AS DECIMAL(38,2)) AS increase
+FROM (SELECT * FROM a UNION ALL SELECT * FROM r) u
+WHERE change_pct >= 25.0
+"""

@@ -90,4 +90,5 @@ ORACLE_SQL: dict[str, str] = {
     "resource_daily_snapshots": history_sql.RESOURCE_DAILY_SNAPSHOTS,
     "forecast_accuracy_backtest": history_sql.FORECAST_ACCURACY_BACKTEST,
     "account_first_seen": reports_sql.ACCOUNT_FIRST_SEEN,
+    "cost_spike_alerts": usage_sql.COST_SPIKE_ALERTS,
 }

@@ -421,3 +421,9 @@ def account_first_seen(spark, data_dir):
     """Each account's first metering start and first storage and billing dates."""
     t = _t(spark, data_dir)
     return reports.account_first_seen(t.metering, t.storage, t.billing)
+
+
+def cost_spike_alerts(spark, data_dir, as_of=DEFAULT_AS_OF, threshold_pct=25.0):
+    """Accounts and resources whose forecast cost exceeds last month's by the threshold."""
+    t = _t(spark, data_dir)
+    return usage.cost_spike_alerts(t.metering, t.billing, as_of, threshold_pct)
