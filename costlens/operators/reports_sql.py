@@ -74,17 +74,21 @@ SELECT account_id, section, label, {_text("mtd")} AS mtd_text, {_text("forecast"
 FROM ({RESOURCE_REPORT}) r
 """
 
-REPORT_FEED = f"""
+def _feed(report_sql: str) -> str:
+    return f"""
 SELECT account_id,
        CAST(row_number() OVER (
          PARTITION BY account_id
          ORDER BY CASE section WHEN 'total' THEN 0 WHEN 'compute' THEN 1 ELSE 2 END,
                   forecast DESC NULLS LAST, label ASC NULLS LAST) - 1 AS INTEGER) AS position,
        label, {_text("forecast")} AS forecast, {_CHANGE_TEXT} AS change
-FROM ({RESOURCE_REPORT}) r
+FROM ({report_sql}) r
 """
 
 
+REPORT_FEED = _feed(RESOURCE_REPORT)
+
+
 def _pad(expr: str, width: int) -> str:
     return f"({expr}) || repeat(' ', greatest(0, {width} - length({expr})))"
 
@@ -94,23 +98,46 @@ _FORECAST_SHOWN = (
     "WHEN coalesce(label LIKE '%(GB)', false) THEN trim(forecast) ELSE '$' || trim(forecast) END"
 )
 
-DIGEST_LINES = f"""
+def _lines(report_sql: str) -> str:
+    return f"""
 SELECT account_id, position,
        {_pad("coalesce(label, 'n/a')", 19)} || ' | ' || {_pad(_FORECAST_SHOWN, 12)} || ' | ' ||
        coalesce(trim(change), 'n/a') AS line
-FROM ({REPORT_FEED}) f
+FROM ({_feed(report_sql)}) f
 """
 
-DIGEST = f"""
+
+def _digest(report_sql: str) -> str:
+    return f"""
 SELECT a.account_id,
        concat_ws(chr(10), 'Account             | Forecast*    | Change',
                  repeat('-', 43),
                  CASE WHEN count(l.line) > 0 THEN string_agg(l.line, chr(10) ORDER BY l.position) END,
                  '* Forecast components may be ±15-25%') AS text
-FROM ({ACTIVE_ACCOUNTS}) a LEFT JOIN ({DIGEST_LINES}) l USING (account_id)
+FROM ({ACTIVE_ACCOUNTS}) a LEFT JOIN ({_lines(report_sql)}) l USING (account_id)
 GROUP BY a.account_id
 """
 
+
+def _payloads(report_sql: str) -> str:
+    fence = "chr(96) || chr(96) || chr(96)"
+    return f"""
+SELECT account_id, 'slack' AS channel,
+       CAST(json_object('text', {fence} || text || {fence}) AS VARCHAR) AS payload
+FROM ({_digest(report_sql)}) d
+UNION ALL
+SELECT account_id, 'teams' AS channel,
+       CAST(json_object('text', {fence} || chr(10) || text || chr(10) || {fence}) AS VARCHAR) AS payload
+FROM ({_digest(report_sql)}) d
+"""
+
+
+DIGEST_LINES = _lines(RESOURCE_REPORT)
+DIGEST = _digest(RESOURCE_REPORT)
+WEBHOOK_PAYLOADS = _payloads(RESOURCE_REPORT)
+NOTIFY_RESOURCE_REPORT = WEBHOOK_PAYLOADS
+NOTIFY_ACCOUNT_REPORT = _payloads(ACCOUNT_REPORT)
+
 DRAFT_USAGE_REPORTS = f"""
 SELECT 'account' AS report, a.account_id, 'compute' AS section, a.account_id AS label,
        {_N.format("coalesce(t.mtd, 0)")} AS mtd, {_N.format("coalesce(t.forecast, 0)")} AS forecast,

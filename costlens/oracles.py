@@ -91,4 +91,7 @@ ORACLE_SQL: dict[str, str] = {
     "forecast_accuracy_backtest": history_sql.FORECAST_ACCURACY_BACKTEST,
     "account_first_seen": reports_sql.ACCOUNT_FIRST_SEEN,
     "cost_spike_alerts": usage_sql.COST_SPIKE_ALERTS,
+    "webhook_payloads": reports_sql.WEBHOOK_PAYLOADS,
+    "notify_resource_report": reports_sql.NOTIFY_RESOURCE_REPORT,
+    "notify_account_report": reports_sql.NOTIFY_ACCOUNT_REPORT,
 }
