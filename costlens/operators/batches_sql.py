@@ -52,3 +52,40 @@ SELECT request_id, position, {_ITEM.format(i=1)} AS label, {_ITEM.format(i=2)} A
        {_ITEM.format(i=3)} AS change
 FROM elements WHERE json_type(e) = 'ARRAY'
 """
+
+_PRINTED = ("CASE WHEN json_type(e, '$[2]') = 'NULL' THEN 'None' "
+            "WHEN json_type(e, '$[2]') = 'VARCHAR' THEN json_extract_string(e, '$[2]') "
+            "WHEN json_type(e, '$[2]') = 'BOOLEAN' THEN CASE WHEN CAST(json_extract(e, '$[2]') AS VARCHAR) = 'true' "
+            "THEN 'True' ELSE 'False' END "
+            "ELSE CAST(json_extract(e, '$[2]') AS VARCHAR) END")
+_LABEL = "json_extract_string(e, '$[1]')"
+_SHOWN = f"CASE WHEN {_LABEL} LIKE '%(GB)' THEN {_PRINTED} ELSE '$' || {_PRINTED} END"
+
+
+def _pad(expr: str, width: int) -> str:
+    return f"({expr}) || repeat(' ', greatest(0, {width} - length({expr})))"
+
+
+_LINE = f"{_pad(_LABEL, 19)} || ' | ' || {_pad(_SHOWN, 12)} || ' | ' || trim(json_extract_string(e, '$[3]'))"
+_FENCE = "chr(96) || chr(96) || chr(96)"
+
+HANDLE_REPORT_BATCHES = f"""
+WITH {_VALID},
+status AS ({BATCH_STATUS}),
+texts AS (
+  SELECT s.request_id, s.status,
+         CASE WHEN s.status = 200 THEN
+           CASE WHEN len(r.items) > 0
+                THEN 'Account             | Forecast*    | Change' || chr(10) || repeat('-', 43) || chr(10)
+                     || array_to_string(list_transform(r.items, lambda e: {_LINE}), chr(10)) || chr(10)
+                ELSE '' END || '* Forecast components may be ±15-25%'
+         END AS digest
+  FROM status s LEFT JOIN rows r USING (request_id))
+SELECT request_id, status, digest,
+       CASE WHEN digest IS NOT NULL THEN CAST(json_object('text', {_FENCE} || digest || {_FENCE}) AS VARCHAR) END
+         AS slack_payload,
+       CASE WHEN digest IS NOT NULL
+            THEN CAST(json_object('text', {_FENCE} || chr(10) || digest || chr(10) || {_FENCE}) AS VARCHAR) END
+         AS teams_payload
+FROM texts
+"""

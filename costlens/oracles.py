@@ -94,4 +94,6 @@ ORACLE_SQL: dict[str, str] = {
     "webhook_payloads": reports_sql.WEBHOOK_PAYLOADS,
     "notify_resource_report": reports_sql.NOTIFY_RESOURCE_REPORT,
     "notify_account_report": reports_sql.NOTIFY_ACCOUNT_REPORT,
+    "handle_report_batches": batches_sql.HANDLE_REPORT_BATCHES,
+    "streaming_request_status": streaming_sql.STREAMING_REQUEST_STATUS,
 }

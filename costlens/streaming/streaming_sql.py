@@ -1,6 +1,7 @@
 """DuckDB statements of the streaming jobs' final tables after all input is read."""
 
 from costlens.functions.sql_text import merged_metering
+from costlens.operators.batches_sql import HANDLE_REPORT_BATCHES
 from costlens.operators.compute_sql import CREDIT_TREND
 
 INCREMENTAL_DAILY_USAGE = f"""
@@ -12,3 +13,5 @@ GROUP BY 1, 2, 3
 """
 
 STREAMING_ACCOUNT_MTD = CREDIT_TREND
+
+STREAMING_REQUEST_STATUS = HANDLE_REPORT_BATCHES

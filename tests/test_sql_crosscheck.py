@@ -12,6 +12,7 @@ JOB["digest"] = batch.digest_text
 JOB["merge_metering_history"] = refresh.merge_metering_files
 JOB["metering_daily_rollup"] = refresh.metering_daily_rollup
 JOB["ingest_report_requests"] = requests_stream.ingest_report_requests_stream
+JOB["streaming_request_status"] = requests_stream.streaming_request_status
 JOB["incremental_daily_usage"] = metering_stream.incremental_daily_usage
 JOB["streaming_account_mtd"] = metering_stream.streaming_account_mtd
 
@@ -19,7 +20,7 @@ JOB["streaming_account_mtd"] = metering_stream.streaming_account_mtd
 STATEFUL = {"ingest_metering_history", "ingest_storage_usage", "ingest_currency_usage", "incremental_daily_usage",
             "streaming_account_mtd", "refresh_trend_reports", "daily_snapshots", "resource_daily_snapshots",
             "merge_metering_history", "metering_daily_rollup", "ingest_report_requests", "notify_resource_report",
-            "notify_account_report"}
+            "notify_account_report", "streaming_request_status"}
 
 
 FOLDERS = ["sf0.01", "odd"]
