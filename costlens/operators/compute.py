@@ -83,7 +83,6 @@ def period_credits(merged: DataFrame, p: Period, keys: Sequence[str]) -> DataFra
     return merged.groupBy(*keys).agg(
         F.sum(F.when(is_current, credits).otherwise(zero)).alias("cur_credits"),
         F.sum(F.when(is_prior, credits).otherwise(zero)).alias("prior_credits"),
-        F.max(F.when(is_current, F.lit(True)).otherwise(F.lit(False))).alias("has_current"),
     )
 
 

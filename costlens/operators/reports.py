@@ -22,7 +22,6 @@ from costlens.operators.storage import STORAGE_LABEL, storage_trend
 
 REPORT_NUMBER = "decimal(38,3)"
 REPORT_COLUMNS = ["account_id", "section", "label", "unit", "mtd", "forecast", "prior_month", "change_pct"]
-SECTION_ORDER = {"total": 0, "compute": 1, "storage": 2}
 
 
 FIRST_SEEN_COLUMNS = ["account_id", "first_metering", "first_storage", "first_billing"]
