@@ -143,3 +143,13 @@ def test_generic_run_rate_and_pricing(spark, fx):
     assert gib["A1"]["forecast"] == D(26 * 1073741824 * 31 // 10)  # 31/10 of 26 GiB-days, .4 rounds down
     priced = compute.price_credits(compute.credit_trend(metering, AS_OF), credit_rate(billing, AS_OF)).first()
     assert (priced["mtd"], priced["forecast"], priced["prior_month"]) == (D("30.00"), D("93.00"), D("100.00"))
+
+
+def test_cost_spike_alerts_threshold(fx):
+    from costlens.operators.usage import cost_spike_alerts
+
+    _, metering, _, billing = fx
+    rows = {(r["level"], r["label"]): r for r in cost_spike_alerts(metering, billing, AS_OF, -8.0).collect()}
+    assert set(rows) == {("account", "A1"), ("resource", "WH_A")}
+    assert rows[("account", "A1")]["increase"] == D("-7.00")
+    assert cost_spike_alerts(metering, billing, AS_OF).count() == 0
