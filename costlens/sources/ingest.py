@@ -158,13 +158,16 @@ def merge_into_metering_table(spark: SparkSession, new_rows: DataFrame, table: s
     if is_merged(incoming):
         incoming = incoming.withMetadata("inserted_at", {})
     touched = incoming.select(F.to_date("start_time").alias("usage_date")).distinct().checkpoint(eager=True)
-    if path_exists(spark, table):
+    exists = path_exists(spark, table)
+    if exists:
         stored = spark.read.parquet(table).join(touched, "usage_date", "left_semi").select(*METERING_COLUMNS)
         candidates = stored.unionByName(incoming)
     else:
         candidates = incoming
     merged = merge_metering(candidates, force=True).withColumn("usage_date", F.to_date("start_time"))
-    merged = merged.checkpoint(eager=True)
+    if exists:
+        # The partitions being replaced are also being read: materialize first.
+        merged = merged.checkpoint(eager=True)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(table))
     return touched
