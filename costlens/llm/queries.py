@@ -6,8 +6,9 @@ Each takes ``(spark, folder)`` and applies one operator to its whole table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from costlens.llm import repeats
+from costlens.llm import near_duplicates, phrase_index, repeats
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -17,3 +18,16 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document that repeat an earlier 20-word passage, and a hash of what is left."""
     return repeats.remove_repeats(spark, table(spark, folder, "documents"), window=20, with_text=False)
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates each document belongs to, over two-word shingles."""
+    return near_duplicates.near_duplicates(spark, table(spark, folder, "documents"), shingle_words=2, percent=80)
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of each document that belong to a 10-word passage of a benchmark item."""
+    found = phrase_index.contamination(spark, table(spark, folder, "documents"), table(spark, folder, "benchmark"), window=10)
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
