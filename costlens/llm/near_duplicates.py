@@ -6,10 +6,10 @@ k, ranks them for coordinate k of the signature.  Documents that agree on a
 whole band of coordinates meet in a bucket.
 
 Documents with equal sets are one class and only its first document goes on.
-Within a bucket every document is compared with the first one only; buckets
-that still hold several components afterwards have the pairs across components
-compared too, so no link between components is missed.  Every link rests on the
-full shingle sets.
+Within a bucket every document is compared with the first one only.  Where
+buckets still hold several components afterwards, the documents outside the
+largest one are compared with all others there, in blocks, so no link between
+components is missed.  Every link rests on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -31,6 +31,7 @@ MISSED = 1e-6            # chance that a pair exactly at the threshold shares no
 CHUNK_BYTES = 6_000_000
 BLOCK = 1 << 16          # shingles ranked at once, small enough for the processor's cache
 PER_SLOT = 500           # comparisons with one document that share a task
+ASKED, OTHERS = 250, 1000  # documents on the two sides of a block of comparisons
 
 
 def shingle_set(text: bytes | None, size: int) -> np.ndarray:
@@ -81,17 +82,10 @@ def _profiles(size: int, bands: int):
                 for row in marks[band * BAND_ROWS:(band + 1) * BAND_ROWS]:
                     key = T.mix(key ^ row)
                 keys[:, band] = key
-            low = np.packbits((marks[:128] & 1).astype(np.uint8).T, axis=1)
-            low = np.ascontiguousarray(low).view(np.int64) if len(full) else np.empty((0, 2), np.int64)
             out = pd.DataFrame({"doc_id": frame["doc_id"], "n_shingles": [len(s) for s in sets]})
             for name, factor in (("f1", 0xA24BAED4963EE407), ("f2", 0x9FB21C651E98DF25)):
                 out[name] = T.signed(np.array([T.mix(s, factor).sum(dtype=np.uint64) for s in sets], np.uint64))
-            for name in ("s1", "s2", "bands"):
-                out[name] = None
-            out["bands"] = out["bands"].astype(object)
             where = {i: at for at, i in enumerate(full)}
-            out["s1"] = [int(low[where[i], 0]) if i in where else 0 for i in range(len(out))]
-            out["s2"] = [int(low[where[i], 1]) if i in where else 0 for i in range(len(out))]
             signed = keys.view(np.int64)
             out["bands"] = [signed[where[i]] if i in where else [] for i in range(len(out))]
             yield out
@@ -123,17 +117,12 @@ def _linked(percent: int):
     return compare
 
 
-def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> DataFrame:
+def _verified(sets: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """The pairs ``a, b`` whose full shingle sets are similar enough.
 
     The sets of a much-compared document ``b`` are copied to as many slots as
     its number of partners calls for, which spreads its comparisons over tasks.
     """
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = (
-        docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
-        .join(wanted, "id", "left_semi").mapInPandas(_sets(size), "id long, shingles binary").checkpoint()
-    )
     slots = pairs.groupBy("b").agg(F.ceil(F.count("*") / PER_SLOT).cast("int").alias("slots"))
     left = (
         pairs.join(slots, "b").withColumn("slot", F.pmod(F.xxhash64("a"), "slots").cast("int")).drop("slots")
@@ -146,6 +135,58 @@ def _verified(docs: DataFrame, pairs: DataFrame, size: int, percent: int) -> Dat
     return left.join(right, ["b", "slot"]).select("a", "b", "a_set", "b_set").mapInPandas(_linked(percent), "a long, b long")
 
 
+def _links_in_block(percent: int):
+    def compare(block: pd.DataFrame) -> pd.DataFrame:
+        others, asked = block[~block["asks"]], block[block["asks"]]
+        out = []
+        if len(others) and len(asked):
+            sizes = others["shingles"].map(len).to_numpy() // 8
+            terms, places = np.unique(np.frombuffer(b"".join(others["shingles"]), np.uint64), return_inverse=True)
+            firsts = np.cumsum(sizes) - sizes
+            groups, ids = others["component_id"].to_numpy(), others["id"].to_numpy()
+            for a, group, shingles in zip(asked["id"], asked["component_id"], asked["shingles"]):
+                own = np.frombuffer(shingles, np.uint64)
+                shared = np.add.reduceat(np.isin(terms, own).astype(np.int32)[places], firsts)
+                linked = np.flatnonzero((100 * shared >= percent * (sizes + len(own) - shared)) & (groups != group))
+                # One link per component says all that the components need.
+                out += [(a, ids[linked[at]]) for at in np.unique(groups[linked], return_index=True)[1]]
+        return pd.DataFrame(out, columns=["a", "b"])
+
+    return compare
+
+
+def _links_across(members: DataFrame, sets: DataFrame, found: DataFrame, percent: int) -> DataFrame:
+    """Links between components that met in a bucket, found by comparing blocks of full sets.
+
+    Components that share buckets form a neighbourhood.  Its documents outside
+    the largest component are compared with all of its documents, in blocks of
+    bounded size on both sides; only links leave a block.
+    """
+    grouped = members.where("n > 2").join(found.withColumnRenamed("id", "a"), "a", "left").select(
+        "bucket", F.col("a").alias("id"), F.coalesce("component_id", "a").alias("component_id"))
+    low = grouped.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
+    mixed = grouped.join(low.where("low < high").drop("high"), "bucket").select("id", "component_id", "low").distinct().checkpoint()
+    near = connected_components(mixed.select("component_id", "low"))
+    rows = (
+        mixed.select("id", "component_id").distinct()
+        .join(near.toDF("component_id", "area"), "component_id", "left")
+        .withColumn("area", F.coalesce("area", "component_id"))
+    )
+    largest = rows.groupBy("area", "component_id").agg(F.count("*").alias("n")).groupBy("area").agg(
+        F.max(F.struct("n", "component_id"))["component_id"].alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+    blocks = largest.select("area", "main", F.ceil((F.col("n") - F.col("most")) / ASKED).cast("int").alias("across"),
+                            F.ceil(F.col("n") / OTHERS).cast("int").alias("down"))
+    rows = rows.join(blocks, "area").join(sets, "id")
+    place = lambda n: F.pmod(F.xxhash64("id"), n).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    others = rows.withColumn("y", place("down")).withColumn("x", every("across")).withColumn("asks", F.lit(False))
+    asked = rows.where("component_id <> main").withColumn("x", place("across")).withColumn("y", every("down")).withColumn(
+        "asks", F.lit(True))
+    columns = ["area", "x", "y", "asks", "id", "component_id", "shingles"]
+    return others.select(*columns).unionByName(asked.select(*columns)).groupBy("area", "x", "y").applyInPandas(
+        _links_in_block(percent), "a long, b long")
+
+
 def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """The group of near-duplicates of each document: ``doc_id, n_shingles, component_id, kept``.
 
@@ -161,7 +202,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     bands = math.ceil(math.log(MISSED) / math.log(1 - (percent / 100) ** BAND_ROWS))
     profiles = docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
         _profiles(shingle_words, bands),
-        "doc_id long, n_shingles long, f1 long, f2 long, s1 long, s2 long, bands array<long>",
+        "doc_id long, n_shingles long, f1 long, f2 long, bands array<long>",
     ).checkpoint()
 
     same = ["f1", "f2", "n_shingles"]
@@ -172,29 +213,15 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 5
     members = places.join(buckets, "bucket").checkpoint()
 
     pairs = members.where("a <> b").select("a", "b").distinct().checkpoint()
-    links = _verified(docs, pairs, shingle_words, percent).checkpoint()
-    found = connected_components(links)
-
-    # Buckets of three or more that still hold several components: compare across these.
-    grouped = members.where("n > 2").join(found.withColumnRenamed("id", "a"), "a", "left").withColumn(
-        "component_id", F.coalesce("component_id", "a"))
-    mixed = grouped.groupBy("bucket").agg(F.min("component_id").alias("low"), F.max("component_id").alias("high"))
-    open_ = (
-        grouped.where("a <> b").join(mixed.where("low < high").select("bucket"), "bucket", "left_semi")
-        .join(profiles.select(F.col("doc_id").alias("a"), "s1", "s2"), "a").select("bucket", "a", "component_id", "s1", "s2")
-    )
-    other = open_.toDF("bucket", "b", "other_id", "t1", "t2")
-    # Of 128 signature bits a pair at 80 % differs in 13 on average; 34 is six deviations more.
-    p = percent / 100
-    apart = 64 * (1 - p) + 6 * math.sqrt(32 * (1 - p) * (1 + p))
-    across = (
-        open_.join(other, "bucket")
-        .where((F.col("a") > F.col("b")) & (F.col("component_id") != F.col("other_id"))
-               & (F.expr("bit_count(s1 ^ t1) + bit_count(s2 ^ t2)") <= apart))
-        .select("a", "b").distinct().checkpoint()
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = (
+        docs.select(F.col("doc_id").alias("id"), F.col("text").cast("binary").alias("text"))
+        .join(wanted, "id", "left_semi").mapInPandas(_sets(shingle_words), "id long, shingles binary").checkpoint()
     )
-    more = _verified(docs, across, shingle_words, percent).checkpoint() if not across.isEmpty() else None
-    if more is not None and not more.isEmpty():
+    links = _verified(sets, pairs, percent).checkpoint()
+    found = connected_components(links)
+    more = _links_across(members, sets, found, percent).checkpoint()
+    if not more.isEmpty():
         found = connected_components(links.unionByName(more))
 
     classes = classes.join(found, "id", "left").select(*same, F.coalesce("component_id", "id").alias("component_id"))

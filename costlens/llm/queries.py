@@ -8,7 +8,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import near_duplicates, phrase_index, repeats
+from costlens.llm import licenses, near_duplicates, phrase_index, repeats, toxicity
+from costlens.llm import shards as shard_table
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -31,3 +32,20 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
+    """License phrases and labels of each document."""
+    return licenses.license_mentions(table(spark, folder, "documents"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The training shard, of 64, that each document belongs to."""
+    shards = shard_table.lookup_table(spark, [f"shard-{n:02d}" for n in range(64)])
+    return shard_table.assign_shards(table(spark, folder, "documents").select("doc_id", "source", "lang"), shards, "doc_id")
+
+
+def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected severity of toxic language in each document, learned from the labelled ones."""
+    docs = table(spark, folder, "documents")
+    return toxicity.score(spark, docs, toxicity.fit(spark, docs, table(spark, folder, "labels")))
