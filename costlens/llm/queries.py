@@ -5,11 +5,15 @@ Each takes ``(spark, folder)`` and applies one operator to its whole table.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import licenses, near_duplicates, phrase_index, repeats, toxicity
+from costlens.llm import licenses, near_duplicates, packing, phrase_index, repeats, token_files, tokens, toxicity
 from costlens.llm import shards as shard_table
+from costlens.sources.storage_paths import shared_root
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -49,3 +53,17 @@ def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Expected severity of toxic language in each document, learned from the labelled ones."""
     docs = table(spark, folder, "documents")
     return toxicity.score(spark, docs, toxicity.fit(spark, docs, table(spark, folder, "labels")))
+
+
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """All documents cut and packed into sequences of 1,024 tokens."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    return packing.pack_documents(spark, table(spark, folder, "documents"), tokens.definition(file), with_ids=False)
+
+
+def token_file_contents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Write all documents to token files and list what the files hold."""
+    file = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    path = os.path.join(shared_root(spark), f"token-files-{uuid.uuid4().hex}")
+    token_files.write_token_files(spark, table(spark, folder, "documents"), tokens.definition(file), path)
+    return token_files.read_token_files(spark, path)
