@@ -11,7 +11,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.llm import licenses, near_duplicates, packing, phrase_index, repeats, token_files, tokens, toxicity
+from costlens.llm import (
+    licenses, near_duplicates, neighbours, packing, pages, phrase_index, repeats, token_files, tokens, toxicity,
+)
 from costlens.llm import shards as shard_table
 from costlens.sources.storage_paths import shared_root
 
@@ -67,3 +69,14 @@ def token_file_contents(spark: SparkSession, folder: str, tokenizers: str | None
     path = os.path.join(shared_root(spark), f"token-files-{uuid.uuid4().hex}")
     token_files.write_token_files(spark, table(spark, folder, "documents"), tokens.definition(file), path)
     return token_files.read_token_files(spark, path)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors of every fiftieth one."""
+    vectors = table(spark, folder, "embeddings")
+    return neighbours.nearest(spark, vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each web page."""
+    return pages.extract_pages(table(spark, folder, "pages"))

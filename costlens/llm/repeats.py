@@ -20,7 +20,9 @@ task.
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pandas as pd
@@ -33,6 +35,7 @@ ANCHOR = 8                # words per anchor n-gram (at most half a window is us
 CELL_BITS = 27            # counters per sketch row: 2**27 one-bit answers are 16 MB
 BLOCK_BITS = 17
 CHUNK_BYTES = 12_000_000  # text handled at once in a task
+_WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _ROWS = (0xA24BAED4963EE407, 0x9FB21C651E98DF25)
 
 
@@ -185,41 +188,54 @@ def repeated_ranges(spark: SparkSession, docs: DataFrame, window: int = 20) -> D
     )
 
 
-def _without(words: list[bytes], ranges) -> list[bytes]:
-    """The words outside all ranges."""
-    if ranges is None or not len(ranges):
-        return words
-    change = np.zeros(len(words) + 1, np.int32)
+def _kept(n_words: int, ranges) -> np.ndarray:
+    """Which words lie outside all ranges."""
+    change = np.zeros(n_words + 1, np.int32)
     spans = np.array([(r["first"], r["last"]) for r in ranges], np.int64)
     np.add.at(change, spans[:, 0], 1)
     np.add.at(change, spans[:, 1], -1)
-    return [w for w, covered in zip(words, np.cumsum(change[:-1]).tolist()) if not covered]
+    return np.cumsum(change[:-1]) == 0
 
 
-def _strip(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for frame in T.slices(frames, "_text", CHUNK_BYTES):
-        rows = []
-        for text, ranges in zip(frame["_text"], frame["_ranges"]):
-            words = T.spaced_words(text)
-            kept = _without(words, ranges)
-            same = len(kept) == len(words)
-            rows.append((len(words), len(words) - len(kept), None if text is None else text if same else b" ".join(kept),
-                         hashlib.sha256(b" ".join(kept)).hexdigest()))
-        out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_text", "kept_sha256"])
-        yield pd.concat([frame.drop(columns=["_text", "_ranges"]), out], axis=1)
+def _cut(text: bytes, kept: np.ndarray) -> bytes:
+    """The text of every run of kept words as it stands, runs parted by a line break."""
+    places = [m.span() for m in _WORD.finditer(text)]
+    edges = np.flatnonzero(np.diff(np.concatenate([[0], kept.astype(np.int8), [0]])))
+    return b"\n".join(text[places[first][0]:places[last - 1][1]] for first, last in zip(edges[::2], edges[1::2]))
+
+
+def _strip(with_text: bool):
+    def strip(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in T.slices(frames, "text", CHUNK_BYTES):
+            rows = []
+            for text, ranges in zip(frame["text"], frame["ranges"]):
+                left = words = T.spaced_words(text)
+                rest = text
+                if ranges is not None and len(ranges):
+                    kept = _kept(len(words), ranges)
+                    left = list(compress(words, kept))
+                    rest = _cut(text, kept) if with_text else None
+                rows.append((len(words), len(words) - len(left), hashlib.sha256(b" ".join(left)).hexdigest(), rest if with_text else None))
+            out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "kept_text"])
+            out.insert(0, "doc_id", frame["doc_id"].to_numpy())
+            yield out if with_text else out.drop(columns="kept_text")
+
+    return strip
 
 
 def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 20, with_text: bool = True) -> DataFrame:
     """Each document with its repeated passages cut out.
 
     Returns ``doc_id, n_words, n_removed, kept_sha256`` (hash of the kept words
-    joined by one space) and, unless ``with_text`` is false, ``kept_text``.  A
-    document without repeats keeps its text unchanged, white space included;
-    otherwise the kept words are joined by one space.  A null text counts as
-    no words and stays null; an empty table gives an empty result.
+    joined by one space) and, unless ``with_text`` is false, ``kept_text``: what
+    is left, with its white space, and a line break wherever a passage was cut
+    out.  A null text counts as no words and stays null; an empty table gives an
+    empty result.
     """
-    ranges = repeated_ranges(spark, docs, window).withColumnRenamed("ranges", "_ranges")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("_text"))
-    schema = "doc_id long, n_words long, n_removed long, kept_text binary, kept_sha256 string"
-    out = texts.join(ranges, "doc_id", "left").mapInPandas(_strip, schema)
-    return out.withColumn("kept_text", F.col("kept_text").cast("string")) if with_text else out.drop("kept_text")
+    ranges = repeated_ranges(spark, docs, window)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
+    schema = "doc_id long, n_words long, n_removed long, kept_sha256 string"
+    joined = texts.join(ranges, "doc_id", "left")
+    if not with_text:
+        return joined.mapInPandas(_strip(False), schema)
+    return joined.mapInPandas(_strip(True), schema + ", kept_text binary").withColumn("kept_text", F.col("kept_text").cast("string"))
