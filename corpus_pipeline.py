@@ -24,8 +24,8 @@ PASSAGE_WORDS = 50      # a passage of this many words is kept where it stands f
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that the severity model, fitted on the labelled ones, takes for toxic."""
-    scores = toxicity.score(spark, docs, toxicity.fit(spark, docs, table(spark, folder, "labels")))
-    return docs.join(scores.where("toxic").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    model = toxicity.fit(spark, docs, table(spark, folder, "labels"))
+    return toxicity.without_toxic(spark, docs.select(*COLUMNS), model)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

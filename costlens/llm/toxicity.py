@@ -176,3 +176,15 @@ def score(spark: SparkSession, docs: DataFrame, model: SeverityModel, rejected_a
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
         grade, f"doc_id {kind}, severity double, toxic_chance double, toxic boolean")
+
+
+def without_toxic(spark: SparkSession, docs: DataFrame, model: SeverityModel, rejected_at: float = 0.5) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose ``text`` stays below ``rejected_at``; nothing is shuffled."""
+    shared = spark.sparkContext.broadcast(model)
+
+    def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            chance = [shared.value.reach(T.plain_words(t.encode() if t else None))[0] for t in frame["text"]]
+            yield frame[np.array(chance, float) < rejected_at]
+
+    return docs.mapInPandas(keep, docs.schema)
