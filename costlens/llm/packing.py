@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm import text as T
-from costlens.llm.tokens import Encoder
+from costlens.llm.tokens import ByteLevelEncoder
 
 POOL = 4_000             # rests packed together
 CHUNK_BYTES = 4_000_000
@@ -96,7 +96,7 @@ def pack_rests(rests: list[tuple], capacity: int) -> Iterator[list[tuple]]:
 
 def _pack(tokenizer, end: bytes, capacity: int, with_ids: bool):
     def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = Encoder.of(tokenizer.value)
+        encoder = ByteLevelEncoder.of(tokenizer.value)
         number = TaskContext.get().partitionId() << 33
         pool, rows = [], []
 
@@ -139,7 +139,7 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
                    with_ids: bool = True) -> DataFrame:
     """Cut and pack all documents (``doc_id``, ``text``) into sequences of at most ``capacity`` ids.
 
-    ``tokenizer`` is the content of a ``tokenizers`` file; each document ends in
+    ``tokenizer`` is the content of a byte-level ``tokenizers`` file; each document ends in
     ``end_id``.  Returns one row per piece: ``doc_id, start`` (ids of its
     document before it), ``length, ids_crc32, doc_tokens, sequence_id, offset``
     (its place in the sequence) and, if asked for, ``ids`` (little-endian

@@ -31,6 +31,7 @@ _ASIDE_NAMES = frozenset(
     "masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply "
     "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*$")     # a tag cut off by the end of the page
 MAIN, PLAIN, ASIDE = 2, 1, 0
 
 
@@ -105,7 +106,7 @@ def blocks(html: str | None) -> list[tuple[str, int, int, int]]:
     """The text blocks of a page, malformed and truncated markup included."""
     parser = _Blocks()
     if html:
-        parser.feed(html)
+        parser.feed(_UNFINISHED.sub("", html))
     parser.close()
     return parser.found
 

@@ -155,10 +155,14 @@ def _suspects(window: int, sketch):
             a, b, ids, at = map(np.concatenate, (a, b, ids, at))
             order = np.lexsort((at, ids, b, a))
             a, b, ids, at = a[order], b[order], ids[order], at[order]
+            del order
             later = np.zeros(len(a), bool)
             later[1:] = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
-            yield pd.DataFrame({"a": T.signed(a[~later]), "b": T.signed(b[~later]), "doc_id": ids[~later],
-                                "first": at[~later], "last": np.zeros((~later).sum(), np.int64)})
+            firsts = np.flatnonzero(~later)
+            for part in np.array_split(firsts, len(firsts) // 200_000 + 1):
+                yield pd.DataFrame({"a": T.signed(a[part]), "b": T.signed(b[part]), "doc_id": ids[part], "first": at[part], "last": 0})
+            if not later.any():
+                continue
             ids, at = ids[later], at[later]
             order = np.lexsort((at, ids))
             runs = _runs(ids[order], at[order], window)

@@ -1,12 +1,14 @@
-"""Exact token ids from a ``tokenizers`` file, with a cache for repeated words."""
+"""Exact token ids of whole texts, from the definition in a ``tokenizers`` file."""
 
 from __future__ import annotations
 
+import json
 import os
 import re
 from itertools import chain
 
 import numpy as np
+import tiktoken
 from tokenizers import Tokenizer
 
 # Byte-level split patterns always part a text before a single space, and around a
@@ -14,11 +16,22 @@ from tokenizers import Tokenizer
 _IRREGULAR = re.compile(r"(?:^|[^!-~À-ɏ])[ \n]|[ \n](?:[^!-~À-ɏ]|$)")
 _ODD = re.compile(r"[0-9]|.\s|[^\x00-ɏ]", re.S)   # words not to be encoded together with others
 _MARK = " 0"                                       # always a token of its own next to such parts
-_CACHED = 250_000                                  # words per generation of the cache
-_encoders: dict[str, "Encoder"] = {}
+_CACHED = 150_000                                  # words per generation of the cache
+_encoders: dict[tuple, object] = {}
 
 
-class Encoder:
+class _PerProcess:
+    """Encoders are costly to set up, so each worker process keeps the last one."""
+
+    @classmethod
+    def of(cls, definition: str):
+        if (cls, definition) not in _encoders:
+            _encoders.clear()
+            _encoders[cls, definition] = cls(definition)
+        return _encoders[cls, definition]
+
+
+class Encoder(_PerProcess):
     """Encodes texts to little-endian unsigned 32-bit ids, without special tokens."""
 
     def __init__(self, definition: str):
@@ -29,14 +42,6 @@ class Encoder:
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
-    @classmethod
-    def of(cls, definition: str) -> "Encoder":
-        """One encoder per worker process and definition."""
-        if definition not in _encoders:
-            _encoders.clear()
-            _encoders[definition] = cls(definition)
-        return _encoders[definition]
-
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
@@ -78,6 +83,32 @@ class Encoder:
         return [head + b"".join(map(self.recent.__getitem__, words)) for head, words in zip(out, split)]
 
 
+_SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+class ByteLevelEncoder(_PerProcess):
+    """The ids of a plain byte-level BPE definition, computed by ``tiktoken`` in a third of the time.
+
+    Such vocabularies number their merges in order, so ids serve as merge ranks.
+    """
+
+    def __init__(self, definition: str):
+        parsed = json.loads(definition)
+        split, model = parsed["pre_tokenizer"], parsed["model"]
+        if parsed["normalizer"] or split["type"] != "ByteLevel" or split["add_prefix_space"] or model["end_of_word_suffix"]:
+            raise ValueError("not a plain byte-level definition")
+        special = {token["content"] for token in parsed["added_tokens"]}
+        # Visible Latin-1 characters stand for their own byte, characters from 256 on for the others in order.
+        own = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+        byte = {chr(b): b for b in own} | {chr(256 + n): b for n, b in enumerate(b for b in range(256) if b not in set(own))}
+        ranks = {bytes(byte[c] for c in token): number for token, number in model["vocab"].items() if token not in special}
+        self.encoding = tiktoken.Encoding("byte-level", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+    def encode_batch(self, texts: list[str | None]) -> list[bytes]:
+        """The ids of whole texts; none for null and empty texts."""
+        return [self.encoding.encode_to_numpy(text).astype("<u4").tobytes() if text else b"" for text in texts]
+
+
 def definition(path: str) -> str:
     """The content of a tokenizer file, to be shipped to the workers."""
     with open(path, encoding="utf-8") as file:

@@ -61,7 +61,7 @@ class SeverityModel:
 
     def reach(self, words: list[bytes]) -> np.ndarray:
         """The chance of reaching each grade from 1 on."""
-        if len(self.known) > 300_000:   # only a cache
+        if len(self.known) > 100_000:   # only a cache
             self.known.clear()
         counts: dict[str, int] = {}
         for word in words:
@@ -136,7 +136,7 @@ def fit(spark: SparkSession, docs: DataFrame, labels: DataFrame, sample: int = S
     a, n = F.col("a"), F.col("docs")
     chosen = (
         rows.select("toxic", F.explode("features").alias("name")).groupBy("name").agg(F.sum("toxic").alias("a"), F.count("*").alias("docs"))
-        .where((n >= LEAST_DOCS) & (n < total))
+        .where((n >= LEAST_DOCS) & (a * total > n * bad))   # only what speaks for toxicity, so unknown words speak against it
         .groupBy("a", "docs", F.substring("name", 1, 3)).agg(F.max_by("name", F.struct(F.length("name"), "name")).alias("name"))
         .withColumn("chi", (a * total - n * bad) ** 2 / (n * (total - n)))
         .orderBy(F.desc("chi"), "name").limit(FEATURES).collect()
