@@ -29,17 +29,18 @@ def round_half_away(value, places: int) -> Column:
     return F.round(as_col(value), places).cast(f"decimal(38,{places})")
 
 
-def round_div(num, den, places: int) -> Column:
+def round_div(num, den, places: int, scale: int = 8) -> Column:
     """``num / den`` rounded half away from zero to ``places``; NULL when ``den`` is 0 or NULL.
 
     Exact: the integer part comes from an integral division, the remainder from
     the decimal ``%`` (exact in Spark), and the rounded fraction from a second
     integral division of ``2 * rem * 10^places + |den|`` by ``2 * |den|``.
-    Inputs are pinned to ``decimal(29,8)``, so operands with at most 8
-    fraction digits and 21 integer digits keep every digit in each step.
+    Inputs are pinned to 29 digits, ``scale`` of them fractions, so such operands
+    keep every digit in each step.  Byte counts are whole numbers and large: they
+    take ``scale=0``.
     """
-    num = as_col(num).cast("decimal(29,8)")
-    den = as_col(den).cast("decimal(29,8)")
+    num = as_col(num).cast(f"decimal(29,{scale})")
+    den = as_col(den).cast(f"decimal(29,{scale})")
     an, ad = F.abs(num), F.abs(den)
     whole = F.call_function("div", an, ad)
     rem = an % ad
@@ -58,9 +59,9 @@ def small_int(value: int) -> Column:
     return F.lit(value).cast("decimal(4,0)")
 
 
-def percent_change(delta_num, base, places: int = 1) -> Column:
+def percent_change(delta_num, base, places: int = 1, scale: int = 8) -> Column:
     """``delta_num / base * 100`` rounded to ``places``; NULL when the base is 0."""
-    return round_div(as_col(delta_num) * F.lit(100).cast("decimal(3,0)"), base, places)
+    return round_div(as_col(delta_num) * F.lit(100).cast("decimal(3,0)"), base, places, scale)
 
 
 def safe_ratio(num, den) -> Column:

@@ -28,14 +28,15 @@ def approx_distinct_resources(metering: DataFrame, as_of=DEFAULT_AS_OF) -> DataF
     """Approximate distinct (service type, entity) pairs and names per account and month.
 
     Works on raw rows: repeats and restatements do not change a distinct count,
-    so no merge shuffle is needed.
+    so no merge shuffle is needed.  Sketches skip empty strings, so names are
+    counted with a prefix.
     """
     p = Period.of(as_of)
     rows = metering.where(F.col("start_time") <= ts_lit(p.as_of))
     resource = F.concat_ws("\u0001", F.col("service_type"), F.col("entity_id").cast("string"))
     out = rows.groupBy("account_id", month_key(F.col("start_time")).alias("month_key")).agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(resource, HLL_LG_K)).alias("resources"),
-        F.hll_sketch_estimate(F.hll_sketch_agg(F.col("name"), HLL_LG_K)).alias("names"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("="), "name"), HLL_LG_K)).alias("names"),
     )
     return out.select(
         "account_id", "month_key",

@@ -213,10 +213,10 @@ def storage_trend_as_written(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFra
     return sums.select(
         "account_id",
         F.lit(STORAGE_LABEL).alias("label"),
-        round_div(F.col("s"), F.lit(GIB_BYTES), 3).alias("mtd"),
-        round_div(fnum, fden * F.lit(GIB_BYTES), 3).alias("forecast"),
-        round_div(prior, F.lit(GIB_BYTES), 3).alias("prior_month"),
-        round_div((fnum - prior * fden) * F.lit(100).cast("decimal(3,0)"), prior * fden, 1).alias("change_pct"),
+        round_div(F.col("s"), F.lit(GIB_BYTES), 3, scale=0).alias("mtd"),
+        round_div(fnum, fden * F.lit(GIB_BYTES), 3, scale=0).alias("forecast"),
+        round_div(prior, F.lit(GIB_BYTES), 3, scale=0).alias("prior_month"),
+        round_div((fnum - prior * fden) * F.lit(100).cast("decimal(3,0)"), prior * fden, 1, scale=0).alias("change_pct"),
     )
 
 

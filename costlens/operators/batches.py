@@ -45,17 +45,14 @@ def _item(element: Column, index: int) -> Column:
 def parsed_body(body: Column) -> Column:
     """The body as VARIANT, NULL when it is not one complete JSON document.
 
-    The parser accepts text after a complete object; JSON does not, so an
-    object must also end its body (JSON white space aside).
+    The parser ignores text after a complete document.  Such text cannot go
+    unnoticed both inside an array and inside an object, so the body is parsed
+    as the only member of each.
     """
-    v = F.try_parse_json(body)
-    tail = F.regexp_replace(body, "[ \\t\\n\\r]+$", "")
-    complete = (
-        F.when(_kind(v).startswith("OBJECT"), tail.endswith("}"))
-        .when(_kind(v).startswith("ARRAY"), tail.endswith("]"))
-        .otherwise(F.lit(True))
-    )
-    return F.when(complete, v)
+    alone = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    member = F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}")))
+    one = F.size(F.try_variant_get(alone, "$", "array<variant>")) == 1
+    return F.when(one, F.try_variant_get(member, "$.body", "variant"))
 
 
 def data_value(v: Column) -> Column:

@@ -27,15 +27,16 @@ from costlens.operators.merge import merge_metering, winning_credits
 from costlens.sources.storage_paths import shared_root
 
 
-def daily_series(metering: DataFrame, first: dt.date, as_of, keys: Sequence[str] = ("account_id",)) -> DataFrame:
-    """Merged credits per key and day from ``first`` through ``as_of``, with idle days as 0.
+def daily_series(metering: DataFrame, first: dt.date | None, as_of, keys: Sequence[str] = ("account_id",)) -> DataFrame:
+    """Merged credits per key and day from ``first`` (or the beginning) through ``as_of``, with idle days as 0.
 
     Idle days are generated per key between its first active day and the
     as_of date (at most the length of the history).
     """
     p = Period.of(as_of)
-    rows = metering.where((F.col("start_time") >= ts_lit(dt.datetime.combine(first, dt.time())))
-                          & (F.col("start_time") <= ts_lit(p.as_of)))
+    rows = metering.where(F.col("start_time") <= ts_lit(p.as_of))
+    if first is not None:
+        rows = rows.where(F.col("start_time") >= ts_lit(dt.datetime.combine(first, dt.time())))
     merged = winning_credits(rows) if "name" not in keys else merge_metering(rows)
     daily = merged.groupBy(*keys, F.to_date("start_time").alias("day")).agg(
         F.sum(zero_if_null(F.col("credits_used"))).cast("double").alias("credits")
@@ -47,23 +48,28 @@ def daily_series(metering: DataFrame, first: dt.date, as_of, keys: Sequence[str]
     )
 
 
-def learned_month_end_forecast(metering: DataFrame, as_of=DEFAULT_AS_OF, training_months: int = 12) -> DataFrame:
+def learned_month_end_forecast(metering: DataFrame, as_of=DEFAULT_AS_OF, training_months: int | None = None) -> DataFrame:
     """Month-end credits per account from the learned within-month spending curve.
 
-    Training: for each complete month in the ``training_months`` before
-    ``as_of``'s month, the share of the month total spent by the end of each
-    day of month; the curve is its mean per account and day.  Forecast:
+    Training: for each complete month before ``as_of``'s month (the last
+    ``training_months`` of them, if given), the share of the month total spent by the end of each
+    day of month; the curve is its mean per account and day.  A month in which
+    the account only started is left out.  Forecast:
     month-to-date divided by the curve at ``as_of``'s day (the run-rate
     forecast when no training month exists or the share is 0).
     """
     p = Period.of(as_of)
-    first = add_months(dt.datetime.combine(p.month_start, dt.time()), -training_months).date()
+    first = None
+    if training_months is not None:
+        first = add_months(dt.datetime.combine(p.month_start, dt.time()), -training_months).date()
     series = daily_series(metering, first, as_of).withColumn("mk", month_key(F.col("day")))
     month_w = Window.partitionBy("account_id", "mk").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     cumulative = series.withColumn("mtd", F.sum("credits").over(month_w)).withColumn(
         "total", F.sum("credits").over(Window.partitionBy("account_id", "mk"))
     )
-    training = cumulative.where((F.col("mk") < F.lit(p.month_key)) & (F.col("total") > 0))
+    whole = F.min("day").over(Window.partitionBy("account_id", "mk")) == F.trunc("day", "month")
+    training = cumulative.withColumn("whole", whole).where(
+        (F.col("mk") < F.lit(p.month_key)) & (F.col("total") > 0) & F.col("whole"))
     # Months shorter than as_of's day count as fully spent by then.
     curve = training.where(F.dayofmonth("day") <= F.lit(p.d)).groupBy("account_id", "mk").agg(
         F.max_by("mtd", "day").alias("mtd_at_d"), F.first("total").alias("total")
@@ -90,18 +96,18 @@ def learned_month_end_forecast(metering: DataFrame, as_of=DEFAULT_AS_OF, trainin
 
 def usage_anomaly_detection(metering: DataFrame, as_of=DEFAULT_AS_OF, keys: Sequence[str] = ("account_id",),
                             weeks: int = 8, threshold: float = 3.0, min_history: int = 4,
-                            report_days: int = 90) -> DataFrame:
+                            report_days: int | None = None) -> DataFrame:
     """Flag days whose credits depart from the same weekday of the previous ``weeks`` weeks.
 
     ``z = (credits - mean) / stddev`` over the prior same-weekday days; a day is
     anomalous when ``|z| >= threshold`` with at least ``min_history`` prior
     days, or when a flat history (stddev 0) is broken.  ``keys`` selects
-    account-days or, with ``("account_id", "name")``, resource-days.  Days of
-    the last ``report_days`` up to ``as_of`` are reported.
+    account-days or, with ``("account_id", "name")``, resource-days.  Every day
+    up to ``as_of`` is reported, or the last ``report_days`` if given.
     """
     p = Period.of(as_of)
-    report_first = p.as_of_date - dt.timedelta(days=report_days - 1)
-    first = report_first - dt.timedelta(days=7 * weeks)
+    report_first = None if report_days is None else p.as_of_date - dt.timedelta(days=report_days - 1)
+    first = None if report_first is None else report_first - dt.timedelta(days=7 * weeks)
     series = daily_series(metering, first, as_of, keys)
     w = Window.partitionBy(*keys, F.dayofweek("day")).orderBy("day").rowsBetween(-weeks, -1)
     stats = series.select(
@@ -113,19 +119,20 @@ def usage_anomaly_detection(metering: DataFrame, as_of=DEFAULT_AS_OF, keys: Sequ
     z = F.when(F.col("stddev") > 0, (F.col("credits") - F.col("expected")) / F.col("stddev"))
     flat_break = (F.col("stddev") == 0) & (F.abs(F.col("credits") - F.col("expected")) > 1e-9)
     anomalous = (F.col("history") >= min_history) & (F.coalesce(F.abs(z) >= threshold, F.lit(False)) | flat_break)
-    return stats.where(F.col("day") >= F.lit(report_first)).select(
+    reported = stats if report_first is None else stats.where(F.col("day") >= F.lit(report_first))
+    return reported.select(
         *keys, F.col("day").alias("usage_date"), F.col("credits").alias("credits_used"),
         "expected", "stddev", z.alias("z_score"), F.coalesce(anomalous, F.lit(False)).alias("is_anomaly"),
     )
 
 
-def weekly_seasonal_forecast(metering: DataFrame, as_of=DEFAULT_AS_OF, weeks: int = 8,
+def weekly_seasonal_forecast(metering: DataFrame, as_of=DEFAULT_AS_OF, weeks: int | None = None,
                              iterations: int = 5) -> DataFrame:
     """Month-end credits per account from a trend plus weekday pattern fitted by backfitting.
 
     Model: ``credits(t) = a + b*t + w[weekday(t)]`` with the weekday effects
-    summing to 0, fitted on the ``weeks`` complete weeks before ``as_of``'s
-    date.  Each refinement fits the trend to credits minus the weekday
+    summing to 0, fitted on all days before ``as_of``'s date, or on the last
+    ``weeks`` weeks if given.  Each refinement fits the trend to credits minus the weekday
     effects (closed-form least squares per account) and then the weekday
     effects to the residuals.  Every round is a pair of grouped aggregates;
     the round's result is checkpointed to cut the lineage.  The forecast is
@@ -134,10 +141,12 @@ def weekly_seasonal_forecast(metering: DataFrame, as_of=DEFAULT_AS_OF, weeks: in
     """
     p = Period.of(as_of)
     shared_root(metering.sparkSession)
-    fit_first = p.as_of_date - dt.timedelta(days=7 * weeks)
-    series = daily_series(metering, fit_first, as_of)
-    origin = F.lit(fit_first)
-    train = series.where(F.col("day") < F.lit(p.as_of_date)).select(
+    fit_first = None if weeks is None else p.as_of_date - dt.timedelta(days=7 * weeks)
+    # Month-to-date needs the whole month, however short the fit.
+    series = daily_series(metering, None if fit_first is None else min(fit_first, p.month_start), as_of)
+    origin = F.lit(p.month_start)
+    fitted = series if fit_first is None else series.where(F.col("day") >= F.lit(fit_first))
+    train = fitted.where(F.col("day") < F.lit(p.as_of_date)).select(
         "account_id", F.datediff("day", origin).cast("double").alias("t"),
         F.dayofweek("day").alias("dow"), "credits",
     ).checkpoint(eager=True)

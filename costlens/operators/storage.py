@@ -46,7 +46,7 @@ def storage_forecast(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return sums.select(
         "account_id",
         F.col("mtd").cast("decimal(38,0)").alias("mtd_bytes"),
-        round_div(F.col("mtd") * small_int(p.n), small_int(p.d), 6).alias("forecast_bytes"),
+        round_div(F.col("mtd") * small_int(p.n), small_int(p.d), 6, scale=0).alias("forecast_bytes"),
     )
 
 
@@ -67,10 +67,10 @@ def storage_prior_month(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
 def gib_trend_columns(cur: Column, prior: Column, p: Period) -> list[Column]:
     """mtd, forecast and prior in GiB-days (3 places) and the percent change (1 place)."""
     return [
-        round_div(cur, F.lit(GIB_BYTES), 3).alias("mtd"),
-        round_div(cur * small_int(p.n), F.lit(p.d * GIB_BYTES), 3).alias("forecast"),
-        round_div(prior, F.lit(GIB_BYTES), 3).alias("prior_month"),
-        percent_change(cur * small_int(p.n) - prior * small_int(p.d), prior * small_int(p.d)).alias("change_pct"),
+        round_div(cur, F.lit(GIB_BYTES), 3, scale=0).alias("mtd"),
+        round_div(cur * small_int(p.n), F.lit(p.d * GIB_BYTES), 3, scale=0).alias("forecast"),
+        round_div(prior, F.lit(GIB_BYTES), 3, scale=0).alias("prior_month"),
+        percent_change(cur * small_int(p.n) - prior * small_int(p.d), prior * small_int(p.d), scale=0).alias("change_pct"),
     ]
 
 

@@ -97,8 +97,8 @@ def storage_daily_totals(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     return out.select(
         "account_id",
         "usage_date",
-        round_div(F.col("bytes"), F.lit(GIB_BYTES), 3).alias("database_gib"),
-        round_div(F.col("failsafe"), F.lit(GIB_BYTES), 3).alias("failsafe_gib"),
+        round_div(F.col("bytes"), F.lit(GIB_BYTES), 3, scale=0).alias("database_gib"),
+        round_div(F.col("failsafe"), F.lit(GIB_BYTES), 3, scale=0).alias("failsafe_gib"),
         F.col("databases").cast("bigint").alias("databases"),
     )
 
@@ -191,7 +191,7 @@ def organization_monthly_rollup(accounts: DataFrame, metering: DataFrame, storag
         "organization_name",
         "month_key",
         F.col("credits").cast(CREDIT_TYPE).alias("credits_used"),
-        round_div(F.col("bytes"), F.lit(GIB_BYTES), 3).alias("storage_gib_days"),
+        round_div(F.col("bytes"), F.lit(GIB_BYTES), 3, scale=0).alias("storage_gib_days"),
         round_half_away(F.col("spend"), 2).alias("spend"),
         F.col("accounts").cast("bigint").alias("accounts"),
     )

@@ -402,7 +402,7 @@ def forecast_accuracy_backtest(spark, data_dir, first_month="2023-03", last_mont
     return history.forecast_accuracy_backtest(_t(spark, data_dir).metering, first_month, last_month)
 
 
-def learned_month_end_forecast(spark, data_dir, as_of=DEFAULT_AS_OF, training_months=12):
+def learned_month_end_forecast(spark, data_dir, as_of=DEFAULT_AS_OF, training_months=None):
     """Month-end credits from each account's learned within-month spending curve."""
     return forecasting.learned_month_end_forecast(_t(spark, data_dir).metering, as_of, training_months)
 

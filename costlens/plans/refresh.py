@@ -22,7 +22,7 @@ from costlens.sources import ingest
 from costlens.sources.storage_paths import default_warehouse, path_exists
 from costlens.sources.tables import UsageTables
 
-NAMESPACE = "usage_monitor"
+NAMESPACE = "usage_reports"
 REPORTS_TABLE = "trend_reports"
 OUTBOX_TABLE = "chat_outbox"
 REPORT_VIEW = "trend_reports"
@@ -126,22 +126,26 @@ def report_history_backfill(spark: SparkSession, data_dir: str, start="2024-03-0
 
     Dates are computed set-based (:func:`costlens.operators.report_history.report_history`),
     ``dates_per_job`` at a time, and written into the daily refresh's table by
-    dynamic partition overwrite.  After each job its dates are appended to a
-    log; a stopped backfill resumes with the dates not yet logged.
+    dynamic partition overwrite.  After each job its dates are logged; a stopped
+    backfill resumes with the dates not yet logged.  A finished one is logged
+    with a NULL date, and the next call for the range computes every date anew.
     """
     warehouse = warehouse or default_warehouse(spark, data_dir)
     tables = UsageTables.load(spark, data_dir)
-    log = os.path.join(namespace_path(warehouse), "_backfilled_dates")
-    done = set()
-    if path_exists(spark, log):
-        done = {r[0] for r in spark.read.schema("as_of_date date").parquet(log).distinct().collect()}
+    log = os.path.join(namespace_path(warehouse), "_backfills")
+    schema = "range string, run int, as_of_date date"
     days = date_spine(start, end)
+    name = f"{days[0]}/{days[-1]}"
+    logged = spark.read.schema(schema).parquet(log).where(F.col("range") == name) if path_exists(spark, log) else None
+    run = 0 if logged is None else logged.where("as_of_date is null").count()
+    done = set() if logged is None else {r[0] for r in logged.where(F.col("run") == run).select("as_of_date").collect()}
     todo = [d for d in days if d not in done]
     for i in range(0, len(todo), dates_per_job):
         chunk = todo[i:i + dates_per_job]
         rows = report_history(tables.metering, tables.storage, tables.billing, chunk)
         write_report_partition(rows, warehouse)
-        spark.createDataFrame([(d,) for d in chunk], "as_of_date date").write.mode("append").parquet(log)
+        spark.createDataFrame([(name, run, d) for d in chunk], schema).write.mode("append").parquet(log)
+    spark.createDataFrame([(name, run, None)], schema).write.mode("append").parquet(log)
     first, last = days[0], days[-1]
     return stored_reports(spark, warehouse).where(F.col("as_of_date").between(F.lit(first), F.lit(last)))
 

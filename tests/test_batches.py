@@ -77,3 +77,12 @@ def test_numbers_print_like_python_floats(spark):
     df = spark.createDataFrame([(v,) for v in values], "x double")
     got = [r[0] for r in df.select(python_float_text(df.x)).collect()]
     assert got == [repr(v) for v in values]
+
+
+def test_body_must_be_one_whole_document(spark):
+    # Deliberately malformed bodies made up for the test.
+    good = ['{"data": []}', ' {"data": []} \n']
+    bad = ['{"data":[]} junk}', '{"data":[]}{}', "12 34", "1, 2", '{"data":[]}], {}', '{"data":[]}, "x": {}', "", '{"data":[]']
+    rows = spark.createDataFrame([(str(i), b) for i, b in enumerate(good + bad)], "request_id string, body string")
+    got = {r["request_id"]: r["reason"] for r in batches.batch_status(rows).collect()}
+    assert [got[str(i)] for i in range(len(good + bad))] == [None] * len(good) + ["bad_json"] * len(bad)

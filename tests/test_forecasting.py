@@ -52,3 +52,22 @@ def test_learned_curve_beats_run_rate_on_front_loaded_months(spark):
     actual = 200
     assert abs(out["learned_forecast"] - actual) < 1e-6
     assert abs(out["run_rate_forecast"] - actual) > 100
+
+
+def test_anomaly_of_a_year_ago_is_reported(spark):
+    spike = dt.date(2023, 3, 8)
+    df = _metering(spark, lambda d: 100 if d == spike else 10, dt.date(2023, 1, 1), dt.date(2024, 3, 10))
+    rows = forecasting.usage_anomaly_detection(df, "2024-03-10 12:00:00")
+    assert rows.count() == 435
+    assert [r["usage_date"] for r in rows.where("is_anomaly").collect()] == [spike]
+
+
+def test_old_months_count_and_partial_first_month_does_not(spark):
+    df = _metering(spark, lambda d: 20 if d.day <= 10 else 0, dt.date(2022, 1, 15), dt.date(2024, 3, 10))
+    assert forecasting.learned_month_end_forecast(df, "2024-03-10 23:00:00").first()["training_months"] == 25
+
+
+def test_short_fit_keeps_the_whole_month_to_date(spark):
+    df = _metering(spark, lambda d: 10, dt.date(2024, 1, 1), dt.date(2024, 3, 30))
+    out = forecasting.weekly_seasonal_forecast(df, "2024-03-30 12:00:00", weeks=2).first()
+    assert out["mtd_credits"] == 300 and abs(out["seasonal_forecast"] - 310) < 1e-6

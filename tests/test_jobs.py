@@ -3,6 +3,8 @@
 import os
 
 import pyarrow.parquet as pq
+import pytest
+
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, sf_dir, spark_rows
@@ -97,13 +99,25 @@ def test_set_based_history_equals_daily_refresh(spark):
     assert expected.exceptAll(history).count() == 0
 
 
-def test_backfill_resumes_without_redoing_dates(spark, tmp_path):
-    wh = str(tmp_path / "wh")
-    first = refresh.report_history_backfill(spark, sf_dir("sf0.001"), "2024-03-01", "2024-03-03", wh).count()
-    again = refresh.report_history_backfill(spark, sf_dir("sf0.001"), "2024-03-01", "2024-03-05", wh, dates_per_job=1)
-    logged = spark.read.parquet(str(tmp_path / "wh" / "usage_monitor" / "_backfilled_dates")).count()
-    assert logged == 5
-    assert again.where("as_of_date <= '2024-03-03'").count() == first
+def test_backfill_resumes_and_a_later_one_starts_anew(spark, tmp_path, monkeypatch):
+    wh, folder = str(tmp_path / "wh"), sf_dir("sf0.001")
+    dates = []
+    original = refresh.report_history
+
+    def stop_at_second(metering, storage, billing, chunk):
+        dates.extend(chunk)
+        if len(dates) == 2:
+            raise RuntimeError("stopped")
+        return original(metering, storage, billing, chunk)
+
+    monkeypatch.setattr(refresh, "report_history", stop_at_second)
+    backfill = lambda: refresh.report_history_backfill(spark, folder, "2024-03-09", "2024-03-11", wh, dates_per_job=1)
+    with pytest.raises(RuntimeError):
+        backfill()
+    first = {tuple(r) for r in backfill().collect()}
+    assert [d.day for d in dates] == [9, 10, 10, 11]
+    refresh.refresh_trend_reports(spark, folder, "2024-03-10 12:00:00", wh)
+    assert {tuple(r) for r in backfill().collect()} == first
 
 
 def test_reports_from_maintained_tables_equal_reports_from_exports(spark, tmp_path):

@@ -95,3 +95,22 @@ def test_winning_credits_match_full_merge(spark):
     assert sorted(map(tuple, full.collect()), key=repr) == sorted(map(tuple, fast.collect()), key=repr)
     plan = fast._jdf.queryExecution().executedPlan().toString()
     assert "SortAggregate" not in plan and "HashAggregate" in plan
+
+
+def test_storage_of_very_large_accounts(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from costlens.operators.as_written import storage_trend_as_written
+    from costlens.operators.storage import storage_trend
+    from costlens.sources import tables
+
+    def table(rows):
+        data = [("A", day, n, f"DB{n}", None, Decimal(size), None) for day, n, size in rows]
+        return spark.createDataFrame(data, tables.STORAGE_USAGE_DAILY)
+
+    grown = table([(dt.date(2024, 2, 10), 1, 1000), *((dt.date(2024, 3, d), 1, 20 * 10**15) for d in range(1, 11))])
+    row = storage_trend(grown, "2024-03-10 12:00:00").first()
+    assert row["mtd"] == Decimal("186264514.923") and row["change_pct"] == Decimal("61999999999999900.0")
+    many = table([(dt.date(2024, 3, d), n, 5 * 10**11) for d in range(1, 32, 3) for n in range(2000)])
+    assert storage_trend_as_written(many, "2024-03-31 12:00:00").first()["mtd"] == Decimal("10244548.321")
