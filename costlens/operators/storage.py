@@ -7,7 +7,7 @@ Bytes are summed first and divided by 2^30 once, at the end.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.dates import DEFAULT_AS_OF, Period
@@ -85,24 +85,51 @@ def storage_trend(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     )
 
 
-def storage_by_database_trend(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The storage trend per database, named by its latest day up to ``as_of``.
+def _database_sums(storage: DataFrame, p: Period) -> DataFrame:
+    """Byte-days of the current and the prior month per database, named by its latest day up to ``as_of``.
 
     A database in the output has a row in one of the two windows, so its
     latest day up to ``as_of`` lies inside them; the window scan suffices.
     """
-    p = Period.of(as_of)
     days = storage_days(storage, p.prior_start, p.as_of_date, extra=("database_name",))
     is_current = F.col("usage_date") >= F.lit(p.month_start)
     zero = F.lit(0).cast("decimal(24,0)")
-    sums = days.groupBy("account_id", "database_id").agg(
+    return days.groupBy("account_id", "database_id").agg(
         F.sum(F.when(is_current, F.col("bytes")).otherwise(zero)).alias("cur_bytes"),
         F.sum(F.when(~is_current, F.col("bytes")).otherwise(zero)).alias("prior_bytes"),
-        F.max(F.struct("usage_date", "database_name")).alias("latest"),
+        F.max(F.struct("usage_date", "database_name"))["database_name"].alias("database_name"),
     )
-    return sums.select(
+
+
+def storage_by_database_trend(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The storage trend per database, named by its latest day up to ``as_of``."""
+    p = Period.of(as_of)
+    return _database_sums(storage, p).select(
         "account_id",
         "database_id",
-        F.col("latest.database_name").alias("database_name"),
+        "database_name",
         *gib_trend_columns(F.col("cur_bytes"), F.col("prior_bytes"), p),
     )
+
+
+def storage_growth_outliers(storage: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Databases whose month-end forecast lies above the prior month, fastest growth first per account.
+
+    Databases without a prior month lead, by size; the others follow by percent
+    change.  The ranking compares exact ratios, not rounded figures.
+    """
+    p = Period.of(as_of)
+    cur, prior = F.col("cur_bytes").cast("decimal(28,0)"), F.col("prior_bytes").cast("decimal(28,0)")
+    more = cur * small_int(p.n) - prior * small_int(p.d)
+    # The quotient cur / prior as its whole part and two groups of nine decimals.
+    shift = F.lit(10**9).cast("decimal(10,0)")
+    divide = lambda n: F.when(prior > 0, F.call_function("div", n, prior))
+    first_rest = F.when(prior > 0, cur % prior) * shift
+    second_rest = F.when(prior > 0, first_rest % prior) * shift
+    order = [F.when(prior == 0, cur).desc_nulls_last(), divide(cur).desc(), divide(first_rest).desc(), divide(second_rest).desc()]
+    rank = F.row_number().over(Window.partitionBy("account_id").orderBy(*order, "database_id"))
+    return _database_sums(storage, p).where(more > 0).select(
+        "account_id", rank.cast("int").alias("growth_rank"), "database_id", "database_name",
+        *gib_trend_columns(F.col("cur_bytes"), F.col("prior_bytes"), p),
+        round_div(more, F.lit(p.d * GIB_BYTES), 3, scale=0).alias("growth"),
+    ).select("account_id", "growth_rank", "database_id", "database_name", "mtd", "forecast", "prior_month", "growth", "change_pct")

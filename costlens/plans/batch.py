@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.dates import DEFAULT_AS_OF
-from costlens.operators import approx, as_written, audit, batches, forecasting, history, compute, digest, merge, pricing, reports, spend, storage, usage
-from costlens.sources.tables import UsageTables
+from costlens.operators import approx, as_written, audit, batches, budgets, forecasting, history, compute, digest, merge, pricing, reports, spend, storage, usage
+from costlens.sources.tables import UsageTables, read_table
 
 
 def _t(spark: SparkSession, data_dir: str) -> UsageTables:
@@ -427,3 +427,14 @@ def cost_spike_alerts(spark, data_dir, as_of=DEFAULT_AS_OF, threshold_pct=25.0):
     """Accounts and resources whose forecast cost exceeds last month's by the threshold."""
     t = _t(spark, data_dir)
     return usage.cost_spike_alerts(t.metering, t.billing, as_of, threshold_pct)
+
+
+def storage_growth_outliers(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Databases that grow against the prior month, fastest first per account."""
+    return storage.storage_growth_outliers(_t(spark, data_dir).storage, as_of)
+
+
+def budget_threshold_alerts(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Accounts and organizations whose forecast cost exceeds their budget."""
+    t = _t(spark, data_dir)
+    return budgets.budget_threshold_alerts(read_table(spark, data_dir, "budgets"), t.accounts, t.metering, t.billing, as_of)

@@ -71,12 +71,21 @@ REPORT_REQUESTS = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
+BUDGETS = T.StructType([
+    T.StructField("budget_id", T.LongType()),
+    T.StructField("organization_name", T.StringType()),
+    T.StructField("account_id", T.StringType()),
+    T.StructField("valid_from", T.DateType()),
+    T.StructField("monthly_amount", T.DecimalType(18, 2)),
+])
+
 SCHEMAS = {
     "accounts": ACCOUNTS,
     "metering_history": METERING_HISTORY,
     "storage_usage_daily": STORAGE_USAGE_DAILY,
     "currency_usage_daily": CURRENCY_USAGE_DAILY,
     "report_requests": REPORT_REQUESTS,
+    "budgets": BUDGETS,
 }
 
 
