@@ -65,6 +65,16 @@ def data_rows(v: Column) -> Column:
     return F.try_variant_get(v, "$.data", "array<variant>")
 
 
+def _whole_decimal(item: Column) -> Column:
+    """True for numbers such as ``74.0``, which VARIANT keeps as a decimal without fraction digits.
+
+    Integers are stored as such unless they pass 64 bits.
+    """
+    kind = _kind(item)
+    return kind.startswith("DECIMAL") & kind.endswith(",0)") & (
+        F.abs(F.try_variant_get(item, "$", "decimal(38,0)")) < F.lit(str(2**63)).cast("decimal(38,0)"))
+
+
 def _is_string(item: Column) -> Column:
     return F.coalesce(_kind(item) == "STRING", F.lit(False))
 
@@ -101,7 +111,12 @@ def failure_reason(body: Column, v: Column | None = None) -> Column:
 
 
 def with_parsed_body(requests: DataFrame) -> DataFrame:
-    """Parse each body once into a ``v`` column that later expressions share."""
+    """Parse each body once into a ``v`` column that later expressions share.
+
+    Of repeated keys the last one counts, which Spark's parser allows only by a
+    session setting; it is switched on here.
+    """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return requests.withColumn("v", parsed_body(F.col("body")))
 
 
@@ -121,6 +136,7 @@ def item_text(item: Column) -> Column:
     return (
         F.when(item.isNull() | (kind == "VOID"), F.lit(None).cast("string"))
         .when(kind == "STRING", F.variant_get(item, "$", "string"))
+        .when(_whole_decimal(item), F.concat(F.to_json(item), F.lit(".0")))
         .otherwise(F.to_json(item))
     )
 
@@ -152,7 +168,7 @@ def printed_value(item: Column) -> Column:
     """
     kind = _kind(item)
     integral = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | (
-        kind.startswith("DECIMAL") & kind.endswith(",0)")
+        kind.startswith("DECIMAL") & kind.endswith(",0)") & ~_whole_decimal(item)
     )
     return (
         F.when(item.isNull() | (kind == "VOID"), F.lit("None"))

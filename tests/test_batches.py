@@ -86,3 +86,17 @@ def test_body_must_be_one_whole_document(spark):
     rows = spark.createDataFrame([(str(i), b) for i, b in enumerate(good + bad)], "request_id string, body string")
     got = {r["request_id"]: r["reason"] for r in batches.batch_status(rows).collect()}
     assert [got[str(i)] for i in range(len(good + bad))] == [None] * len(good) + ["bad_json"] * len(bad)
+
+
+def test_numbers_and_repeated_keys_read_as_in_python(spark):
+    # Bodies made up for the test.
+    numbers = ["74", "74.0", "74.40", "100.0", "-3.0", "1e2", "1e16", "12345678901234567890", "0.0"]
+    rows = [(n, f'{{"data": 1, "data":[[0,"A",{n},"1%"]]}}') for n in numbers]
+    df = spark.createDataFrame(rows, "request_id string, body string")
+    import json
+
+    for row in batches.handle_report_batches(df).collect():
+        assert row["status"] == 200
+        assert row["digest"].split("\n")[2].split(" | ")[1].rstrip() == f"${json.loads(row['request_id'])}"
+    texts = {r["request_id"]: r["forecast"] for r in batches.decode_batches(df).collect()}
+    assert (texts["74"], texts["74.0"]) == ("74", "74.0")
