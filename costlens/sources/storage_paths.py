@@ -51,7 +51,8 @@ def _ensure_checkpoint_dir(spark: SparkSession, path: str) -> None:
 
 def default_warehouse(spark: SparkSession, source_dir: str) -> str:
     """A warehouse folder per source folder, so reruns on the same exports are idempotent."""
-    tag = hashlib.sha1(os.path.abspath(source_dir).encode("utf-8")).hexdigest()[:12]
+    source = source_dir if "://" in source_dir else os.path.abspath(source_dir)
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return os.path.join(shared_root(spark), "costlens-warehouse", LAYOUT_VERSION, tag)
 
 
@@ -63,8 +64,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def latest_version(spark: SparkSession, table: str, prefix: str = "batch_id=") -> str | None:
-    """The highest-numbered complete version folder (with ``_SUCCESS``) under ``table``."""
+def latest_version(spark: SparkSession, table: str, prefix: str = "batch_id=", before: int | None = None) -> str | None:
+    """The highest-numbered complete version folder (with ``_SUCCESS``) under ``table``, below ``before`` if given."""
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(table)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -76,6 +77,6 @@ def latest_version(spark: SparkSession, table: str, prefix: str = "batch_id=") -
         if status.isDirectory() and name.startswith(prefix) and name[len(prefix):].isdigit():
             if fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
                 number = int(name[len(prefix):])
-                if best is None or number > best[0]:
+                if (before is None or number < before) and (best is None or number > best[0]):
                     best = (number, status.getPath().toString())
     return None if best is None else best[1]

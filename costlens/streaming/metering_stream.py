@@ -111,15 +111,15 @@ def streaming_account_mtd(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
         ).where(in_window).join(changed, "account_id", "left_semi")
         sums = period_credits(window_rows, p, ["account_id"])
         fresh = sums.select("account_id", *trend_columns(F.col("cur_credits"), F.col("prior_credits"), p))
-        previous = latest_version(session, result_table)
+        previous = latest_version(session, result_table, before=batch_id)
         if previous is not None:
             kept = session.read.parquet(previous).join(changed, "account_id", "left_anti")
             combined = kept.unionByName(fresh)
         else:
             combined = fresh
-        # Each batch writes a complete new version; a batch replayed after a
-        # failure rewrites only its own version, and readers take the latest
-        # complete one, so no stored row is ever lost mid-write.
+        # Each batch writes a complete new version from the ones before it; a
+        # batch replayed after a failure rewrites only its own version, which it
+        # never reads, so no stored row is ever lost mid-write.
         combined.select(*columns).write.mode("overwrite").parquet(os.path.join(result_table, f"batch_id={batch_id}"))
 
     run_to_completion(metering_stream(spark, data_dir, max_files_per_trigger, location), apply, os.path.join(base, "_checkpoint"))
