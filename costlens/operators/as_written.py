@@ -351,3 +351,14 @@ def notify_resource_report_as_written(accounts, metering, storage, billing, as_o
     feed = report_feed_as_written(format_trend_as_written(report))
     digests = handler_digests(handler_digest_lines(feed), accounts)
     return webhook_payloads(digests)
+
+
+def account_digests_as_written(report: DataFrame) -> DataFrame:
+    """The legacy Format 1 digest per account; one NULL change fails the account's whole message."""
+    feed = report_feed_as_written(format_trend_as_written(report))
+    failed = F.max(F.col("change").isNull()).over(Window.partitionBy("account_id"))
+    sendable = feed.withColumn("failed", failed).where(~F.col("failed"))
+    lines = handler_digest_lines(sendable).groupBy("account_id").agg(
+        F.array_sort(F.collect_list(F.struct("position", "line")))["line"].alias("lines"))
+    text = F.concat(F.array(F.lit(HEADER), F.lit(DIVIDER)), F.col("lines"), F.array(F.lit(FOOTER)))
+    return lines.select("account_id", F.array_join(text, "\n").alias("text"))

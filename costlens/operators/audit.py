@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from costlens.functions.numbers import CREDIT_TYPE, zero_if_null
+from costlens.operators import batches
 from costlens.operators.merge import MERGE_KEY, METERING_COLUMNS
 
 LATE_AFTER_HOURS = 24
@@ -159,3 +160,27 @@ def resource_activity_sessions(merged: DataFrame) -> DataFrame:
         F.col("intervals").cast("bigint").alias("intervals"),
         F.col("credits_used").cast(CREDIT_TYPE).alias("credits_used"),
     )
+
+
+def digest_delivery_audit(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Per day and account: rendered and failed digest requests, the day's outcome and the last good day.
+
+    Accounts count on every day they existed, so a day without any request shows
+    as ``missing``.  Requests without an account form one group of their own.
+    """
+    received = batches.first_deliveries(requests)
+    statuses = batches.batch_status(received).select("request_id", "status")
+    per_day = received.select("request_id", "account_id", F.to_date("received_at").alias("day")).join(
+        statuses, "request_id").groupBy("day", "account_id").agg(
+        F.count_if(F.col("status") == batches.OK).alias("ok"), F.count_if(F.col("status") != batches.OK).alias("failed"))
+    first, last = requests.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
+    opened = F.greatest(F.to_date("created_on"), F.lit(first).cast("date"))
+    closed = F.least(F.to_date("deleted_on"), F.lit(last).cast("date"))      # a NULL deletion does not count
+    none = F.lit(0).cast("long")
+    existing = accounts.where(F.lit(first is not None) & (opened <= closed)).select(
+        F.explode(F.sequence(opened, closed)).alias("day"), "account_id", none.alias("ok"), none.alias("failed"))
+    days = existing.unionByName(per_day).groupBy("day", "account_id").agg(F.sum("ok").alias("ok"), F.sum("failed").alias("failed"))
+    so_far = Window.partitionBy("account_id").orderBy("day")
+    outcome = F.when(F.col("ok") > 0, "ok").when(F.col("failed") > 0, "failed").otherwise("missing")
+    return days.select("day", "account_id", "ok", "failed", outcome.alias("outcome"),
+                       F.max(F.when(F.col("ok") > 0, F.col("day"))).over(so_far).alias("last_ok"))

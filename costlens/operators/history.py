@@ -17,8 +17,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from costlens.functions.dates import days_in_month, end_of_day, parse_date, ts_lit
-from costlens.functions.numbers import month_key, percent_change, round_div, round_half_away, zero_if_null
+from costlens.functions.dates import DEFAULT_AS_OF, Period, days_in_month, end_of_day, parse_date, ts_lit
+from costlens.functions.numbers import month_key, percent_change, round_div, round_half_away, small_int, zero_if_null
 from costlens.operators.compute import priced
 from costlens.operators.merge import merge_metering, winning_credits
 from costlens.operators.pricing import DEFAULT_RATE, DEFAULT_RATES, rate_for_level
@@ -192,3 +192,40 @@ def forecast_accuracy_backtest(metering: DataFrame, first_month="2023-03", last_
     )
     return out.select("account_id", "month_key", F.col("days").cast("int").alias("days"),
                       "mean_abs_error_pct", "max_abs_error_pct", "within_25_pct", "last_day_error_pct")
+
+
+def forecast_error_range(metering: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Month-end credit forecast per account with the range that its own past forecasts support.
+
+    Every earlier month gives one ratio: its actual total over the run-rate
+    forecast made at the same point of that month.  ``low`` and ``high`` scale
+    today's forecast by the ratios at the tenth and ninetieth percentile rank.
+    """
+    p, t = Period.of(as_of), F.col("start_time")
+    month = F.trunc(t, "month")
+    day = F.least(F.lit(p.d), F.dayofmonth(F.last_day(t)))
+    seconds = F.lit(p.as_of.second + p.as_of.microsecond / 1e6).cast("decimal(18,6)")
+    same_point = month.cast("timestamp_ntz") + F.make_dt_interval(day - 1, F.lit(p.as_of.hour), F.lit(p.as_of.minute), seconds)
+    credits = zero_if_null(F.col("credits_used"))
+    months = winning_credits(metering.where(t <= ts_lit(p.as_of))).groupBy("account_id", month.alias("month")).agg(
+        F.sum(F.when(t <= same_point, credits).otherwise(F.lit(0).cast("decimal(18,6)"))).alias("so_far"),
+        F.sum(credits).alias("total"))
+    length = F.dayofmonth(F.last_day("month"))
+    ratio = (F.col("total").cast("double") * F.least(F.lit(p.d), length)) / (F.col("so_far").cast("double") * length)
+    is_current = F.col("month") == F.lit(p.month_start)
+    # One ratio per calendar month, so an account's list stays short.
+    accounts = months.groupBy("account_id").agg(
+        F.sum(F.when(is_current, F.col("so_far")).otherwise(F.lit(0).cast("decimal(28,6)"))).cast("decimal(28,6)").alias("mtd"),
+        F.array_sort(F.collect_list(F.when(~is_current & (F.col("so_far") > 0), ratio))).alias("ratios"),
+        F.max("month").alias("newest"),
+    ).where(F.col("newest") >= F.lit(p.prior_start))
+    exact = F.col("mtd").cast("double") * p.n / p.d
+    count = F.size("ratios")
+
+    def scaled(tenths: int) -> Column:
+        rank = F.floor((count * tenths + 9) / 10).cast("int")
+        return F.when(count > 0, exact * F.try_element_at(F.col("ratios"), F.greatest(rank, F.lit(1))))
+
+    return accounts.select(
+        "account_id", round_div(F.col("mtd") * small_int(p.n), small_int(p.d), 2).alias("forecast"),
+        count.alias("months"), scaled(1).alias("low"), scaled(9).alias("high"))

@@ -12,7 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.dates import DEFAULT_AS_OF
-from costlens.operators import approx, as_written, audit, batches, budgets, forecasting, history, compute, digest, merge, pricing, reports, spend, storage, usage
+from costlens.operators import (
+    allocation, approx, as_written, audit, batches, budgets, compute, digest, forecasting, history, merge, pricing, reports,
+    revisions, spend, storage, usage,
+)
 from costlens.sources.tables import UsageTables, read_table
 
 
@@ -438,3 +441,25 @@ def budget_threshold_alerts(spark, data_dir, as_of=DEFAULT_AS_OF):
     """Accounts and organizations whose forecast cost exceeds their budget."""
     t = _t(spark, data_dir)
     return budgets.budget_threshold_alerts(read_table(spark, data_dir, "budgets"), t.accounts, t.metering, t.billing, as_of)
+
+
+def billed_cost_by_resource(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Billed compute money per month, shared among the resources that used the credits."""
+    t = _t(spark, data_dir)
+    return allocation.billed_cost_by_resource(t.metering, t.billing, as_of)
+
+
+def report_revision_audit(spark, data_dir, start="2023-03-01", end="2024-03-31"):
+    """Each day's account trend as first published and as it computes today."""
+    return revisions.report_revision_audit(_t(spark, data_dir).metering, start, end)
+
+
+def forecast_error_range(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Month-end credit forecast with the range that past forecasts support."""
+    return history.forecast_error_range(_t(spark, data_dir).metering, as_of)
+
+
+def digest_delivery_audit(spark, data_dir):
+    """Days on which an account got its digest, a failed one or none."""
+    t = _t(spark, data_dir)
+    return audit.digest_delivery_audit(t.requests, t.accounts)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlens.functions.dates import DEFAULT_AS_OF, Period, date_spine
-from costlens.operators import digest, history, reports
+from costlens.operators import as_written, digest, history, reports
 from costlens.operators.report_history import report_history
 from costlens.sources import ingest
 from costlens.sources.storage_paths import default_warehouse, path_exists
@@ -201,3 +201,27 @@ def merge_metering_files(spark: SparkSession, data_dir: str, warehouse: str | No
 def metering_daily_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keep the daily rollup of merged metering current, recomputing only touched days."""
     return ingest.refresh_daily_rollup(spark, data_dir, warehouse or default_warehouse(spark, data_dir))
+
+
+def notify_account_report_as_written(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
+                                     warehouse: str | None = None) -> DataFrame:
+    """The legacy Format 1 notification: store the legacy report, render it and queue chat payloads.
+
+    Both tables are partitioned by date and a rerun replaces its date.  Nothing
+    is sent over the network.
+    """
+    folder = namespace_path(warehouse or default_warehouse(spark, data_dir))
+    tables, day = UsageTables.load(spark, data_dir), Period.of(as_of).as_of_date
+
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(folder, name)
+        (rows.withColumn("as_of_date", F.lit(day)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("as_of_date").parquet(path))
+        return spark.read.parquet(path).where(F.col("as_of_date") == F.lit(day)).drop("as_of_date")
+
+    report = stored(as_written.account_report_as_written(
+        tables.accounts, tables.metering, tables.storage, tables.billing, as_of), "legacy_account_report")
+    digests = as_written.account_digests_as_written(report)
+    per_channel = digests.select(
+        "account_id", F.explode(F.array(*map(F.lit, digest.CHANNELS))).alias("channel"), F.col("text").alias("digest"))
+    return stored(per_channel.withColumn("payload", digest.payload(F.col("digest"), F.col("channel"))), "legacy_chat_outbox")
