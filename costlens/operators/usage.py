@@ -8,6 +8,7 @@ partitioned by account or resource and hold that key's *aggregated* rows
 from __future__ import annotations
 
 from collections.abc import Mapping
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -319,11 +320,11 @@ def cost_spike_alerts(metering: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_
 
     The alerting view of the trend reports: one row per account (level
     ``account``, label = account_id) and per resource (level ``resource``,
-    label = name) with a prior-month cost and a change at or above the
-    threshold, with the cost increase it implies.  Both come from the same
-    aggregates as the reports.
+    label = name) whose forecast cost grows by the threshold, with the increase.
+    Those without cost last month alert as soon as they cost anything; their
+    ``change_pct`` is NULL.  Accounts without a rate have no costs to compare.
     """
-    threshold = F.lit(threshold_pct).cast("decimal(10,1)")
+    factor = F.lit(str(1 + Decimal(str(threshold_pct)) / 100)).cast("decimal(10,4)")
     accounts = account_trend(metering, billing, as_of, rates, default_rate).select(
         "account_id", F.lit("account").alias("level"), F.col("account_id").alias("label"),
         "forecast", "prior_month", "change_pct",
@@ -333,7 +334,8 @@ def cost_spike_alerts(metering: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_
         "forecast", "prior_month", "change_pct",
     )
     both = accounts.unionByName(resources)
-    return both.where(F.col("change_pct") >= threshold).select(
+    grown = F.col("forecast") >= F.col("prior_month").cast("decimal(24,2)") * factor
+    return both.where(grown & (F.col("forecast") > F.col("prior_month"))).select(
         "account_id", "level", "label", "forecast", "prior_month", "change_pct",
         (F.col("forecast") - F.col("prior_month")).cast("decimal(38,2)").alias("increase"),
     )

@@ -243,8 +243,8 @@ COST_SPIKE_ALERTS = f"""
 WITH a AS (SELECT account_id, 'account' AS level, account_id AS label, forecast, prior_month, change_pct
            FROM ({compute_sql.ACCOUNT_TREND}) t),
 r AS (SELECT account_id, 'resource' AS level, name AS label, forecast, prior_month, change_pct
-      FROM ({compute_sql.RESOURCE_TREND}) t)
+      FROM (SELECT * FROM ({compute_sql.RESOURCE_TREND}) o UNION ALL SELECT * FROM ({compute_sql.NEW_RESOURCE_TREND}) n) t)
 SELECT *, CAST(forecast - prior_month AS DECIMAL(38,2)) AS increase
 FROM (SELECT * FROM a UNION ALL SELECT * FROM r) u
-WHERE change_pct >= 25.0
+WHERE forecast > prior_month AND forecast >= CAST(prior_month AS DECIMAL(24,2)) * 1.25
 """

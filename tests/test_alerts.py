@@ -39,3 +39,10 @@ def test_alerts_agree_with_the_account_trend(spark):
     alerts = batch.budget_threshold_alerts(spark, folder).collect()
     assert alerts and all(r["overrun"] == r["forecast"] - r["monthly_amount"] > 0 for r in alerts)
     assert all(forecasts[r["target"]] == r["forecast"] for r in alerts if r["scope"] == "account")
+
+
+def test_new_resources_alert_by_cost(spark):
+    rows = batch.cost_spike_alerts(spark, sf_dir("sf0.01")).collect()
+    new = [r for r in rows if r["prior_month"] == 0]
+    assert new and all(r["change_pct"] is None and r["increase"] == r["forecast"] > 0 for r in new)
+    assert all(r["forecast"] >= r["prior_month"] * Decimal("1.25") for r in rows)
