@@ -36,11 +36,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document holds too; documents of which nothing is left go."""
-    left = repeats.remove_repeats(spark, docs, window=PASSAGE_WORDS)
-    return (
-        docs.drop("text", "n_chars").join(left, "doc_id").where("n_removed = 0 or n_removed < n_words")
-        .select("doc_id", F.col("kept_text").alias("text"), "lang", "source", F.length("kept_text").cast("long").alias("n_chars"))
-    )
+    left = repeats.remove_repeats(spark, docs, window=PASSAGE_WORDS, others=("lang", "source"))
+    return left.where("n_removed = 0 or n_removed < n_words").select(
+        "doc_id", F.col("kept_text").alias("text"), "lang", "source", F.length("kept_text").cast("long").alias("n_chars"))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

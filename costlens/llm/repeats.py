@@ -15,6 +15,10 @@ covered by a later occurrence goes.
 Within a task each repeated window is reduced to its first occurrence before
 the shuffle, so a passage shared by a third of all documents sends one row per
 task.
+
+A document is told by its id and a mark made of its text.  A row delivered twice
+is therefore one document, not a repeat of itself, and texts that share an id or
+have none are cut each in its own places.
 """
 
 from __future__ import annotations
@@ -37,6 +41,7 @@ BLOCK_BITS = 17
 CHUNK_BYTES = 12_000_000  # text handled at once in a task
 _WORD = re.compile(rb"[^\x20\x09-\x0D]+")
 _ROWS = (0xA24BAED4963EE407, 0x9FB21C651E98DF25)
+_NO_ID = (1 << 63) - 1    # documents without an id come last
 
 
 def _sliding(x: np.ndarray, width: int, best) -> np.ndarray:
@@ -117,13 +122,23 @@ def repeated_cells(docs: DataFrame, window: int) -> np.ndarray:
     return bits
 
 
-def _runs(docs: np.ndarray, starts: np.ndarray, window: int) -> pd.DataFrame:
+def _identified(docs: DataFrame, *others: str) -> DataFrame:
+    """``doc, mark, text`` and ``others``: ids without nulls, and what tells texts of one id apart."""
+    mark = F.xxhash64(F.col("text").cast("binary"))
+    return docs.select(
+        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("doc"),
+        # Few texts share an id, so half of the hash does for them and keeps the shuffle small.
+        F.when(F.col("doc_id").cast("long").isNull(), mark).otherwise(mark.bitwiseAND(F.lit(0xFFFFFFFF))).alias("mark"),
+        F.col("text").cast("binary").alias("text"), *others)
+
+
+def _runs(docs: np.ndarray, marks: np.ndarray, starts: np.ndarray, window: int) -> pd.DataFrame:
     """Covered word ranges of sorted window positions, adjoining ones joined."""
     new = np.ones(len(docs), bool)
-    new[1:] = (docs[1:] != docs[:-1]) | (starts[1:] > starts[:-1] + window)
+    new[1:] = (docs[1:] != docs[:-1]) | (marks[1:] != marks[:-1]) | (starts[1:] > starts[:-1] + window)
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(docs)) - 1
-    return pd.DataFrame({"doc_id": docs[first], "first": starts[first], "last": starts[last] + window})
+    return pd.DataFrame({"doc": docs[first], "mark": marks[first], "first": starts[first], "last": starts[last] + window})
 
 
 def _suspects(window: int, sketch):
@@ -138,8 +153,8 @@ def _suspects(window: int, sketch):
             return out
 
         for frame in T.slices(frames, "text", CHUNK_BYTES):
-            a, b, ids, at = [], [], [], []
-            for doc, text in zip(frame["doc_id"], frame["text"]):
+            a, b, ids, marks, at = [], [], [], [], []
+            for doc, mark, text in zip(frame["doc"], frame["mark"], frame["text"]):
                 words = T.spaced_words(text)
                 if len(words) < window:
                     continue
@@ -149,44 +164,49 @@ def _suspects(window: int, sketch):
                     a.append(T.ngram_hashes(hashes, window)[keep])
                     b.append(T.ngram_hashes(hashes, window, 0xC2B2AE3D27D4EB4F)[keep])
                     ids.append(np.full(len(keep), doc, np.int64))
+                    marks.append(np.full(len(keep), mark, np.int64))
                     at.append(keep)
             if not a:
                 continue
-            a, b, ids, at = map(np.concatenate, (a, b, ids, at))
-            order = np.lexsort((at, ids, b, a))
-            a, b, ids, at = a[order], b[order], ids[order], at[order]
+            a, b, ids, marks, at = map(np.concatenate, (a, b, ids, marks, at))
+            order = np.lexsort((at, marks, ids, b, a))
+            a, b, ids, marks, at = a[order], b[order], ids[order], marks[order], at[order]
             del order
-            later = np.zeros(len(a), bool)
-            later[1:] = (a[1:] == a[:-1]) & (b[1:] == b[:-1])
-            firsts = np.flatnonzero(~later)
+            new = np.ones(len(a), bool)
+            new[1:] = (a[1:] != a[:-1]) | (b[1:] != b[:-1])
+            firsts = np.flatnonzero(new)
             for part in np.array_split(firsts, len(firsts) // 200_000 + 1):
-                yield pd.DataFrame({"a": T.signed(a[part]), "b": T.signed(b[part]), "doc_id": ids[part], "first": at[part], "last": 0})
+                yield pd.DataFrame({"a": T.signed(a[part]), "b": T.signed(b[part]), "doc": ids[part], "mark": marks[part],
+                                    "first": at[part], "last": 0})
+            del a, b
+            first = firsts[np.cumsum(new) - 1]
+            later = (ids != ids[first]) | (marks != marks[first]) | (at != at[first])
             if not later.any():
                 continue
-            ids, at = ids[later], at[later]
-            order = np.lexsort((at, ids))
-            runs = _runs(ids[order], at[order], window)
-            yield runs.assign(a=runs["doc_id"], b=runs["first"])[["a", "b", "doc_id", "first", "last"]]
+            ids, marks, at = ids[later], marks[later], at[later]
+            order = np.lexsort((at, marks, ids))
+            runs = _runs(ids[order], marks[order], at[order], window)
+            yield runs.assign(a=runs["doc"], b=runs["first"])[["a", "b", "doc", "mark", "first", "last"]]
 
     return find
 
 
 def repeated_ranges(spark: SparkSession, docs: DataFrame, window: int = 20) -> DataFrame:
-    """Word ranges covered by later occurrences: ``doc_id, ranges`` (array of ``first, last``; last exclusive).
+    """Word ranges covered by later occurrences: ``doc, mark, ranges`` (array of ``first, last``; last exclusive).
 
-    ``docs`` needs ``doc_id`` (unique) and ``text``; other columns are ignored.
-    Documents with a null ``doc_id`` or fewer than ``window`` words have no ranges.
+    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored.  Texts of
+    fewer than ``window`` words have no ranges.
     """
-    docs = docs.where("doc_id is not null")
     sketch = spark.sparkContext.broadcast(repeated_cells(docs, window))
-    suspects = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text")).mapInPandas(
-        _suspects(window, sketch), "a long, b long, doc_id long, first int, last int")
+    suspects = _identified(docs).mapInPandas(
+        _suspects(window, sketch), "a long, b long, doc long, mark long, first int, last int")
     # One row per task and passage at most; a run already known to repeat carries its end in "last".
-    place = F.row_number().over(Window.partitionBy("a", "b", F.col("last") > 0).orderBy("doc_id", "first"))
+    # Equal places share a rank, so a row delivered twice does not come after itself.
+    place = F.rank().over(Window.partitionBy("a", "b", F.col("last") > 0).orderBy("doc", "mark", "first"))
     return (
         suspects.withColumn("place", place)
         .where("last > 0 or place > 1")
-        .groupBy("doc_id")
+        .groupBy("doc", "mark")
         .agg(F.collect_list(F.struct("first", F.when(F.col("last") > 0, F.col("last"))
                                      .otherwise(F.col("first") + window).alias("last"))).alias("ranges"))
     )
@@ -208,7 +228,7 @@ def _cut(text: bytes, kept: np.ndarray) -> bytes:
     return b"\n".join(text[places[first][0]:places[last - 1][1]] for first, last in zip(edges[::2], edges[1::2]))
 
 
-def _strip(with_text: bool):
+def _strip(with_text: bool, others: list[str]):
     def strip(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in T.slices(frames, "text", CHUNK_BYTES):
             rows = []
@@ -221,25 +241,35 @@ def _strip(with_text: bool):
                     rest = _cut(text, kept) if with_text else None
                 rows.append((len(words), len(words) - len(left), hashlib.sha256(b" ".join(left)).hexdigest(), rest if with_text else None))
             out = pd.DataFrame(rows, columns=["n_words", "n_removed", "kept_sha256", "kept_text"])
-            out.insert(0, "doc_id", frame["doc_id"].to_numpy())
+            out = pd.concat([frame[["doc", "named"]], out, frame[others]], axis=1)
             yield out if with_text else out.drop(columns="kept_text")
 
     return strip
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 20, with_text: bool = True) -> DataFrame:
+def remove_repeats(spark: SparkSession, docs: DataFrame, window: int = 20, with_text: bool = True,
+                   others: tuple[str, ...] = ()) -> DataFrame:
     """Each document with its repeated passages cut out.
 
     Returns ``doc_id, n_words, n_removed, kept_sha256`` (hash of the kept words
     joined by one space) and, unless ``with_text`` is false, ``kept_text``: what
     is left, with its white space, and a line break wherever a passage was cut
-    out.  A null text counts as no words and stays null; an empty table gives an
-    empty result.
+    out.  ``others`` names string columns of ``docs`` to return as they are.
+
+    Of several rows with the same ``doc_id`` and text one is returned.  Documents
+    with a null ``doc_id`` come after all others.  A null text counts as no words
+    and stays null; an empty table gives an empty result.
     """
     ranges = repeated_ranges(spark, docs, window)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-    schema = "doc_id long, n_words long, n_removed long, kept_sha256 string"
-    joined = texts.join(ranges, "doc_id", "left")
-    if not with_text:
-        return joined.mapInPandas(_strip(False), schema)
-    return joined.mapInPandas(_strip(True), schema + ", kept_text binary").withColumn("kept_text", F.col("kept_text").cast("string"))
+    texts = _identified(docs, F.col("doc_id").cast("long").isNotNull().alias("named"), *others)
+    # Row numbers pick one of equal rows without sorting the texts again after the join.
+    row = F.min("row").over(Window.partitionBy("doc", "mark"))
+    joined = (
+        texts.withColumn("row", F.monotonically_increasing_id()).join(ranges, ["doc", "mark"], "left")
+        .withColumn("least", row).where("row = least").drop("row", "least", "mark")
+    )
+    schema = "doc long, named boolean, n_words long, n_removed long, kept_sha256 string" + ", kept_text binary" * with_text
+    left = joined.mapInPandas(_strip(with_text, list(others)), schema + "".join(f", `{name}` string" for name in others))
+    return left.select(
+        F.when(F.col("named"), F.col("doc")).alias("doc_id"), "n_words", "n_removed", "kept_sha256",
+        *[F.col("kept_text").cast("string").alias("kept_text")] * with_text, *others)

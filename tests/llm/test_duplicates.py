@@ -2,6 +2,7 @@
 
 import itertools
 
+import corpus_pipeline
 from text_fixtures import documents, prose
 from costlens.llm.near_duplicates import near_duplicates
 from costlens.llm.repeats import remove_repeats
@@ -34,6 +35,30 @@ def test_repeats_of_an_empty_table(spark, documents):
     assert remove_repeats(spark, empty).count() == 0
 
 
+def test_rows_delivered_twice_and_rows_without_id(spark, prose):
+    shared, whole, nameless, short = prose(60), prose(80), prose(70), prose(10)
+    changed = [f"{prose(20)} {shared}", f"{shared} {prose(90)}"]
+    rows = [(1, whole), (1, whole), (2, shared), (3, changed[0]), (3, changed[1]), (None, nameless), (None, nameless),
+            (None, f"{short} {whole}"), (4, short), (4, short), (5, None), (5, None), ((1 << 60) + 1, "far")]
+    docs = spark.createDataFrame([(i, t, "en", "src", len(t or "")) for i, t in rows],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    expected = [(1, whole), (2, shared), (3, changed[0][:-len(shared) - 1]), (3, changed[1][len(shared) + 1:]),
+                (None, nameless), (None, short), (4, short), (5, None), ((1 << 60) + 1, "far")]
+    for parts in (1, 13):       # copies meet within a task, and in different ones
+        kept = corpus_pipeline.cut_repeated_passages(spark, docs.repartition(parts), "")
+        assert sorted(map(str, map(tuple, kept.collect()))) == sorted(
+            str((i, t, "en", "src", None if t is None else len(t))) for i, t in expected)
+
+
+def test_repeated_rows_pass_the_duplicate_stages(spark, prose):
+    whole, nameless = prose(80), prose(70)
+    docs = spark.createDataFrame([(i, t, "en", "src", len(t)) for i, t in [(1, whole), (1, whole), (2, prose(60)), (None, nameless)]],
+                                 "doc_id long, text string, lang string, source string, n_chars long")
+    kept = corpus_pipeline.cut_repeated_passages(spark, corpus_pipeline.drop_near_duplicates(spark, docs, ""), "")
+    found = [(r["doc_id"], r["text"]) for r in kept.collect()]
+    assert len(found) == 3 and (1, whole) in found and (None, nameless) in found
+
+
 def shingles(text, size):
     words = (text or "").lower().split()
     return frozenset(tuple(words[i:i + min(size, len(words))]) for i in range(max(1, len(words) - size + 1))) if words else frozenset()
