@@ -25,14 +25,40 @@ _SKIPPED = frozenset("script style noscript template title textarea select butto
 _ASIDE = frozenset("nav aside footer form menu dialog".split())
 _HOLDERS = _ASIDE | frozenset("article main header div section ul ol table details figure".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
-# Words of class and id names that mark what surrounds an article.
+# Whole class and id names that mark what surrounds an article.
 _ASIDE_NAMES = frozenset(
     "ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer header login "
     "masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related replies reply "
-    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets".split())
+    "respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget widgets "
+    "site-header site-footer page-header page-footer main-nav site-nav nav-menu main-menu side-bar cookie-banner cookie-notice "
+    "cookie-consent comment-list comments-area related-posts related-articles share-buttons social-links ad-container ad-slot".split())
+# Those whose elements hold articles of their own: replies, teasers and adverts.
+_OTHER_ARTICLES = frozenset(
+    "ad ads advert advertisement comment comments disqus popup promo promoted related replies reply respond sidebar sponsor sponsored "
+    "widget widgets side-bar comment-list comments-area related-posts related-articles ad-container ad-slot".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*$")     # a tag cut off by the end of the page
 MAIN, PLAIN, ASIDE = 2, 1, 0
+# Kinds of ASIDE while a page is read: a main element still counts inside the first, nothing does inside the second.
+_NO_ARTICLE, _SHUT = -1, -2
+
+
+def _place(tag: str, attrs: dict[str, str], around: int) -> int:
+    """The place of what stands in an element, given the place of the element itself."""
+    role = attrs.get("role")
+    if (tag in _ASIDE and tag != "form" or tag == "header" and around != MAIN or "hidden" in attrs
+            or role in _ASIDE_ROLES or "display:none" in attrs.get("style", "").replace(" ", "")):
+        return _SHUT
+    if (tag == "main" or role == "main") and around >= _NO_ARTICLE:
+        return MAIN
+    names = _ASIDE_NAMES.intersection(f"{attrs.get('class', '')} {attrs.get('id', '')}".split())
+    if names & _OTHER_ARTICLES:
+        return min(around, _NO_ARTICLE)
+    if (tag == "article" or role == "article") and around >= ASIDE:
+        return MAIN
+    if tag == "form" or names - ({"header", "page-header"} if around == MAIN else set()):
+        return min(around, ASIDE)
+    return around
 
 
 class _Blocks(HTMLParser):
@@ -41,7 +67,8 @@ class _Blocks(HTMLParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.found: list[tuple[str, int, int, int]] = []
-        self.open: list[tuple[str, int]] = []
+        self.open: list[tuple[str, int, int]] = []      # tag, place, and the place if forms were plain elements
+        self.formless: list[int] = []
         self.text: list[str] = []
         self.linked = self.links = 0
         self.skipping = ""
@@ -49,7 +76,9 @@ class _Blocks(HTMLParser):
     def _end_block(self) -> None:
         words = "".join(self.text).split()
         if words:
-            self.found.append((" ".join(words), len(words), min(self.linked, len(words)), self.open[-1][1] if self.open else PLAIN))
+            _, place, formless = self.open[-1] if self.open else ("", PLAIN, PLAIN)
+            self.found.append((" ".join(words), len(words), min(self.linked, len(words)), max(place, ASIDE)))
+            self.formless.append(max(formless, ASIDE))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag, attrs):
@@ -66,15 +95,13 @@ class _Blocks(HTMLParser):
             self._end_block()
             self.links = 0
         if tag in _HOLDERS:
-            place = self.open[-1][1] if self.open else PLAIN
+            _, place, formless = self.open[-1] if self.open else ("", PLAIN, PLAIN)
             names = {k: (v or "").lower() for k, v in attrs}
-            words = set(re.split(r"[^a-z]+", f"{names.get('class', '')} {names.get('id', '')}"))
-            if (tag in _ASIDE or tag == "header" and place != MAIN or words & _ASIDE_NAMES or "hidden" in names
-                    or names.get("role") in _ASIDE_ROLES or "display:none" in names.get("style", "").replace(" ", "")):
-                place = ASIDE
-            elif place != ASIDE and (tag in ("article", "main") or names.get("role") in ("main", "article")):
-                place = MAIN
-            self.open.append((tag, place))
+            inner = _place(tag, names, place)
+            if tag == "form" or place != formless:
+                self.open.append((tag, inner, _place("div" if tag == "form" else tag, names, formless)))
+            else:
+                self.open.append((tag, inner, inner))
 
     def handle_endtag(self, tag):
         if self.skipping:
@@ -100,6 +127,10 @@ class _Blocks(HTMLParser):
     def close(self):
         super().close()
         self._end_block()
+        # A form around most of the text is the frame of the page, not something to fill in.
+        moved = sum(block[1] for block, place in zip(self.found, self.formless) if block[3] != place)
+        if 2 * moved > sum(block[1] for block in self.found):
+            self.found = [(*block[:3], place) for block, place in zip(self.found, self.formless)]
 
 
 def blocks(html: str | None) -> list[tuple[str, int, int, int]]:

@@ -81,6 +81,22 @@ def test_page_text(spark):
     assert [r["n_chars"] for r in pages.extract_pages(rows).orderBy("page_id").collect()] == [49, 0]
 
 
+@pytest.mark.parametrize("frame", [
+    "<form id=aspnet>{}</form>", "<div class='content has-sidebar'>{}</div>", "<div class=no-sidebar>{}</div>",
+    "<div class=modal>{}</div>", "<div class=sidebar><main>{}</main></div>"])
+def test_article_inside_what_looks_like_clutter(frame):
+    article = ("<article><header class='entry-header'><h1>A title of the page</h1></header><p>The first paragraph is here.</p>"
+               "<form><p>Leave your address for our letters</p></form></article>")
+    others = "<div id=comments><article><p>I liked reading this text very much indeed</p></article></div><aside><article>More</article></aside>"
+    got = pages.main_text(frame.format(article + others))
+    assert got.startswith("A title of the page\n\nThe first paragraph is here.") and "liked" not in got and "More" not in got
+
+
+def test_page_in_a_form_without_article():
+    text = "This paragraph has a good number of words so that it can only be the text of the page itself. " * 2
+    assert pages.main_text(f"<form><ul><li><a>Home</a><li><a>News</a></ul><p>{text}<p>{text}</form>").count("good number") == 4
+
+
 def test_page_tree_on_held_out_blocks():
     rows, main = pages.labelled_blocks()
     right = 0
