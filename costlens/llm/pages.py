@@ -4,6 +4,9 @@ A page becomes a list of text blocks in page order.  Each is described by its
 word count and link density, those of the blocks before and after it, and the
 kind of container it stands in.  A decision tree, trained on the labelled blocks
 below, keeps the article's blocks and drops the rest.
+
+The container decides where it is known.  On pages without an article or main
+element the word counts and link densities of a block and its neighbours do.
 """
 
 from __future__ import annotations
@@ -39,6 +42,7 @@ _OTHER_ARTICLES = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*$")     # a tag cut off by the end of the page
 MAIN, PLAIN, ASIDE = 2, 1, 0
+LEAST_BLOCKS = 4     # training blocks behind a leaf of the tree
 # Kinds of ASIDE while a page is read: a main element still counts inside the first, nothing does inside the second.
 _NO_ARTICLE, _SHUT = -1, -2
 
@@ -168,11 +172,50 @@ _LABELLED = """
 1/0m+
 3/0m+ 1/0m+
 12/0a 3/3a 1/0m+ 45/40m+ 8/8m+ 30/0m+ 2/2a
+1/1a 2/2a 6/6m+ 12/3m+ 3/1m+ 50/8m+ 9/9m+ 4/0m+ 22/5m+ 3/0a 40/0a
+2/2 1/1 2/2 3/0 9/0+ 48/4+ 10/1+ 62/9+ 35/5+ 5/0 3/3 4/4 2/0
+1/1 1/1 3/3 8/0+ 70/6+ 41/5+ 10/1+ 55/0+ 28/4+ 3/0 2/2 2/2 6/0
+4/4 3/3 2/0 11/0+ 33/4+ 58/7+ 12/2+ 90/10+ 4/0 5/5 6/6 9/0
+2/2 2/2 1/1 7/0+ 26/3+ 44/0+ 9/1+ 39/6+ 72/8+ 2/0 1/1 1/1 1/1 5/0
+3/0 1/1 2/2 1/1 10/0+ 64/5+ 30/3+ 8/0+ 51/7+ 47/4+ 6/0 4/4 3/3 8/2
+12/0 2/2 1/1 1/1 8/0+ 37/2+ 81/11+ 24/4+ 60/3+ 3/0 7/7 6/6 8/8 4/0
+9/1 1/1 3/3 2/2 6/0+ 120/14+ 45/0+ 11/1+ 66/5+ 4/0 2/2 3/3 7/0
+1/1 2/2 2/2 5/0 3/3 12/0+ 52/6+ 29/0+ 77/9+ 10/2+ 43/3+ 2/0 3/0 5/5
+2/2 4/4 1/1 9/0+ 31/0+ 10/1+ 40/5+ 10/0+ 56/6+ 3/3 2/0 4/4 10/0
+1/1 1/1 1/1 4/0 2/0 7/0+ 88/8+ 34/4+ 49/2+ 5/0 2/0 1/1 3/0
+6/0 3/3 2/2 10/0+ 42/5+ 67/0+ 9/1+ 53/7+ 25/3+ 8/0 1/1 2/2 11/1
+2/2 3/3 8/0 1/1 9/0+ 75/9+ 38/4+ 11/0+ 46/6+ 4/0 6/6 5/5 3/0 2/2
+1/1 2/2 14/0 2/2 8/0+ 57/3+ 23/2+ 95/12+ 36/0+ 6/0 3/3 4/4 12/0
+3/3 1/1 2/2 2/0 11/0+ 28/4+ 61/5+ 10/1+ 10/1+ 74/6+ 1/0 2/2 1/1 7/1
+5/0 2/2 1/1 2/2 7/0+ 45/6+ 50/0+ 32/3+ 12/2+ 69/8+ 3/0 8/8 7/7 5/0
+2/2 1/1 3/3 4/4 9/0+ 110/9+ 27/4+ 41/0+ 2/0 9/0 2/2 2/2 4/0
+1/1 1/1 2/2 7/0 3/0 10/0+ 39/3+ 84/7+ 9/1+ 58/5+ 5/0 4/0 3/3 6/0
+2/2 2/2 10/0 1/1 12/0+ 63/8+ 22/3+ 48/0+ 71/4+ 3/0 5/5 4/4 2/0 8/0
+3/3 2/2 1/1 6/0+ 54/7+ 11/1+ 37/0+ 8/0+ 65/6+ 30/4+ 4/0 1/1 3/3 9/0
+1/1 4/4 3/0 2/2 3/0 2/2 5/0 3/3 6/0 1/1 4/0
+2/2 1/1 6/0 9/9 12/3 8/8 11/2 10/10 14/3 7/7 5/0 2/2
+3/3 5/0 2/2 4/0 1/1 8/0 2/2 2/0
+1/1 2/2 3/0 8/0+ 36/6+ 8/3+ 29/0+ 13/4+ 44/9+ 6/2+ 52/3+ 2/0 3/3
+2/2 1/1 9/0+ 27/2+ 7/2+ 60/8+ 9/4+ 33/0+ 11/3+ 40/12+ 4/0 2/2 3/0
+3/3 2/2 5/0 10/0+ 49/5+ 5/0+ 31/10+ 10/4+ 26/0+ 7/3+ 38/4+ 1/1 6/0
+1/1 1/1 34/0+ 58/9+ 12/5+ 47/6+
+2/2 7/0+ 41/3+ 9/3+ 25/8+ 66/0+
+30/3+ 8/2+ 45/11+ 6/0+ 37/0+
+2/2 3/3 24/4+ 70/0+
+1/1 2/2 7/0 2/2 8/0+ 43/3+ 6/0+ 9/2+ 35/4+ 18/3+ 2/0 4/4 5/5 3/0
+2/2 1/1 24/0 1/1 6/0+ 31/0+ 5/2+ 8/0+ 47/6+ 21/0+ 3/0 3/3 6/6 5/0
+1/1 3/3 18/1 2/2 9/0+ 52/5+ 7/0+ 5/0+ 29/2+ 16/4+ 2/0 7/7 4/4 8/0
+3/3 2/2 1/1 7/0+ 38/4+ 6/1+ 10/0+ 61/0+ 24/6+ 1/0 5/5 5/5 2/0
+1/1 1/1 28/0 1/1 10/0+ 34/0+ 8/2+ 6/0+ 42/3+ 14/2+ 2/2 3/3 4/0
+2/2 2/2 21/2 3/3 7/0+ 56/7+ 5/1+ 7/0+ 33/0+ 19/0+ 3/3 2/2 20/0
 """
 
 
-def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 6):
-    """A decision tree by Gini impurity: nested ``(feature, limit, at most, above)``, with chances as leaves."""
+def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 6, least: int = 1):
+    """A decision tree by Gini impurity: nested ``(feature, limit, at most, above)``, with chances as leaves.
+
+    A leaf stands for ``least`` blocks or more.
+    """
     share = main.mean()
     if depth == 0 or share in (0, 1):
         return float(share)
@@ -181,6 +224,8 @@ def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 6):
         values = np.unique(rows[:, feature])
         for limit in (values[1:] + values[:-1]) / 2:
             low = rows[:, feature] <= limit
+            if min(low.sum(), (~low).sum()) < least:
+                continue
             impure = sum(part.mean() * (1 - part.mean()) * len(part) for part in (main[low], main[~low]))
             if impure < best[0]:
                 best = (impure, feature, float(limit))
@@ -188,7 +233,7 @@ def grow_tree(rows: np.ndarray, main: np.ndarray, depth: int = 6):
     low = rows[:, feature] <= limit
     if low.all() or not low.any():
         return float(share)
-    return feature, limit, grow_tree(rows[low], main[low], depth - 1), grow_tree(rows[~low], main[~low], depth - 1)
+    return feature, limit, grow_tree(rows[low], main[low], depth - 1, least), grow_tree(rows[~low], main[~low], depth - 1, least)
 
 
 def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:
@@ -204,7 +249,10 @@ def labelled_blocks() -> tuple[np.ndarray, np.ndarray]:
 
 @lru_cache(maxsize=1)
 def _tree():
-    return grow_tree(*labelled_blocks())
+    """One tree for each place, so that an article's own marks outweigh what pages without them teach."""
+    rows, main = labelled_blocks()
+    aside, plain, inside = (grow_tree(rows[at], main[at], least=LEAST_BLOCKS) for at in (rows[:, 2] == place for place in (ASIDE, PLAIN, MAIN)))
+    return 2, 1.5, (2, 0.5, aside, plain), inside
 
 
 def is_main(features: np.ndarray) -> bool:

@@ -97,6 +97,62 @@ def test_page_in_a_form_without_article():
     assert pages.main_text(f"<form><ul><li><a>Home</a><li><a>News</a></ul><p>{text}<p>{text}</form>").count("good number") == 4
 
 
+# Whole pages without article tags, made up for the test: ``-`` starts clutter, ``+`` main text, and [] are links.
+PLAIN_PAGES = ["""
+- [Home]
+- [Our valley]
+- [Contact us]
+- Free delivery this week
++ How the old mill by the river was saved
++ The mill had stood empty for [thirty years] when a group of neighbours met in the kitchen of the baker and decided that somebody had to mend the roof before winter.
++ They first wrote to the [county archive] for drawings.
++ Nobody there had heard of the building, but a clerk found a map of 1820 on which the wheel, the pond and both [sluice gates] were marked, and sent a copy by post.
++ With that map in hand the work took two summers, and the first flour was ground in front of the whole village on a wet morning in October.
+- Share this
+- [Print]
+- [Send by mail]
+- All rights reserved
+""", """
+- [Start]
+- [Recipes]
+- Buy two, pay one
+- [Log in]
++ Bread that keeps for a week
++ Most loaves dry out because the crumb holds too little water, so this dough starts with a [cooked paste] of flour and milk that binds more of it than raw flour can.
++ Stir the paste until it is [smooth and thick].
++ Let it cool, add the rest of the flour, the salt and the yeast, and knead for ten minutes until the dough comes away from the bowl without leaving traces behind.
++ Bake it in a closed pot, as described in [our guide to ovens], and wait for at least two hours before you cut the first slice, however good it smells.
+- Advertisement
+- [More bread]
+- [More cakes]
+- Made with care
+""", """
+- [News]
+- [Sport]
+- [Weather]
+- We use cookies to make this site work
+- [Accept]
++ Night trains return to the coast
++ From the first of May two sleepers a week will run between the capital and the harbour, the railway said on [Tuesday], nine years after the last one left.
++ Tickets go on sale [next month].
++ It was asked for, said a spokesman.
++ The carriages were bought second hand from a northern line and have been fitted with new beds, quieter brakes and a small kitchen that serves soup until midnight.
++ A single cabin costs about as much as a simple hotel room, and [students travel at half price] outside the summer holidays.
+- Related stories
+- [Bridge closed for repairs]
+- [Ferry timetable changes again]
+- Subscribe to our weekly letter
+- Copyright of the publisher
+"""]
+
+
+@pytest.mark.parametrize("page", PLAIN_PAGES)
+def test_whole_pages_without_article_tags(page):
+    lines = [line.replace("[", "<a href=x>").replace("]", "</a>") for line in page.strip().splitlines()]
+    expected = [line[2:].replace("[", "").replace("]", "") for line in page.strip().splitlines() if line[0] == "+"]
+    assert pages.main_text("".join(f"<div>{line[2:]}</div>" for line in lines)).split("\n\n") == expected
+
+
 def test_page_tree_on_held_out_blocks():
     rows, main = pages.labelled_blocks()
     right = 0
