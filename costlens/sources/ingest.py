@@ -4,8 +4,9 @@ Each loader reads the landing files with the declared schema, splits rows
 into good rows and a quarantine (with the first failing rule as reason), and
 writes partitioned Parquet.  Reruns are idempotent:
 
-* metering is append-only; every written row carries its source file, and a
-  file already present in a destination is skipped for that destination;
+* every written metering row carries its source file and that file's version
+  (size and modification time).  A version already present in a destination is
+  skipped there; where a file was rewritten, its rows replace the older ones;
 * storage upserts one row per (database, day) and billing replaces the loaded
   days of the loaded accounts.  The merged partitions are checkpointed to the
   shared folder before they overwrite themselves, which also cuts lineage.
@@ -23,12 +24,23 @@ from costlens.sources.storage_paths import path_exists, shared_root
 from costlens.sources.tables import SCHEMAS, table_path
 
 SOURCE_FILE = "_source_file"
+SOURCE_VERSION = "_source_version"
+
+
+def _with_source(df: DataFrame) -> DataFrame:
+    version = F.concat_ws(" ", "_metadata.file_size", F.unix_micros("_metadata.file_modification_time"))
+    return df.withColumns({SOURCE_FILE: F.col("_metadata.file_path"), SOURCE_VERSION: version})
 
 
 def read_landing(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
-    """Landing files of one export with the declared schema and their file path."""
-    df = spark.read.schema(SCHEMAS[name]).parquet(table_path(landing_dir, name))
-    return df.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+    """Landing files of one export with the declared schema, their file path and version."""
+    return _with_source(spark.read.schema(SCHEMAS[name]).parquet(table_path(landing_dir, name)))
+
+
+def landing_files(spark: SparkSession, landing_dir: str, name: str) -> DataFrame:
+    """Path and version of every landing file, those without rows included; contents are not read."""
+    files = spark.read.format("binaryFile").load(table_path(landing_dir, name))
+    return _with_source(files).select(SOURCE_FILE, SOURCE_VERSION)
 
 
 def first_failure(checks: list[tuple[Column, str]]) -> Column:
@@ -76,28 +88,44 @@ def billing_reason() -> Column:
     ])
 
 
-def _not_loaded(spark: SparkSession, rows: DataFrame, table: str) -> DataFrame:
-    """Rows whose source file has not been written to ``table`` yet."""
+def _changes(spark: SparkSession, rows: DataFrame, files: DataFrame, table: str) -> tuple[DataFrame, bool]:
+    """What to write to ``table``: the rows of new files to append or, if a loaded file has changed, the whole new table."""
     if not path_exists(spark, table):
-        return rows
-    loaded = spark.read.schema(f"{SOURCE_FILE} string").parquet(table).distinct()
-    return rows.join(loaded, SOURCE_FILE, "left_anti")
+        return rows, False
+    stored = spark.read.schema(rows.schema).parquet(table)
+    loaded = stored.select(SOURCE_FILE, SOURCE_VERSION).distinct()
+    same_file = loaded.withColumnRenamed(SOURCE_VERSION, "loaded").join(files, SOURCE_FILE)
+    changed = same_file.where(~F.col("loaded").eqNullSafe(F.col(SOURCE_VERSION))).select(SOURCE_FILE).distinct()
+    if changed.isEmpty():
+        return rows.join(loaded, [SOURCE_FILE, SOURCE_VERSION], "left_anti"), False
+    shared_root(spark)
+    kept = stored.join(changed, SOURCE_FILE, "left_anti")
+    new = rows.join(kept.select(SOURCE_FILE).distinct(), SOURCE_FILE, "left_anti")
+    # The table is read and replaced: materialize first.
+    return kept.unionByName(new).checkpoint(eager=True), True
+
+
+def _write(rows: DataFrame, whole: bool, table: str, *partitions: str) -> None:
+    writer = rows.write.mode("overwrite" if whole else "append").option("partitionOverwriteMode", "static")
+    writer.partitionBy(*partitions).parquet(table)
 
 
 def ingest_metering_history(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
-    """Append good metering rows by ``usage_date``; quarantine bad ones; skip files already loaded."""
+    """Store good metering rows by ``usage_date`` and quarantine bad ones; files already loaded are skipped unless they changed."""
     good_path = os.path.join(warehouse, "metering_history")
     bad_path = os.path.join(warehouse, "quarantine", "metering_history")
+    files = landing_files(spark, landing_dir, "metering_history")
     rows = read_landing(spark, landing_dir, "metering_history").withColumn("reason", metering_reason())
     good = rows.where(F.col("reason").isNull()).drop("reason").withColumn("usage_date", F.to_date("start_time"))
     bad = rows.where(F.col("reason").isNotNull())
     # First-seen dates go first: folding the same rows in twice changes nothing,
     # and after the append the new rows can no longer be told apart.
-    update_first_seen(spark, warehouse, metering=_not_loaded(spark, good, good_path))
-    _not_loaded(spark, good, good_path).write.mode("append").partitionBy("usage_date").parquet(good_path)
-    _not_loaded(spark, bad, bad_path).write.mode("append").parquet(bad_path)
+    new, whole = _changes(spark, good, files, good_path)
+    update_first_seen(spark, warehouse, metering=new, all_metering=whole)
+    _write(new, whole, good_path, "usage_date")
+    _write(*_changes(spark, bad, files, bad_path), bad_path)
     columns = [f.name for f in SCHEMAS["metering_history"].fields] + ["usage_date"]
-    return spark.read.parquet(good_path).select(*columns)
+    return spark.read.schema(good.schema).parquet(good_path).select(*columns)
 
 
 def _upsert_partitions(spark: SparkSession, incoming: DataFrame, table: str, replace_keys: list[str]) -> None:
@@ -118,10 +146,11 @@ def ingest_storage_usage(spark: SparkSession, landing_dir: str, warehouse: str)
     """Upsert one row per (database, day); bad rows go to the quarantine."""
     table = os.path.join(warehouse, "storage_usage_daily")
     bad_path = os.path.join(warehouse, "quarantine", "storage_usage_daily")
+    files = landing_files(spark, landing_dir, "storage_usage_daily")
     rows = read_landing(spark, landing_dir, "storage_usage_daily").withColumn("reason", storage_reason())
     columns = [f.name for f in SCHEMAS["storage_usage_daily"].fields]
     good = rows.where(F.col("reason").isNull()).select(*columns).dropDuplicates(["database_id", "usage_date"])
-    _not_loaded(spark, rows.where(F.col("reason").isNotNull()), bad_path).write.mode("append").parquet(bad_path)
+    _write(*_changes(spark, rows.where(F.col("reason").isNotNull()), files, bad_path), bad_path)
     _upsert_partitions(spark, good, table, ["database_id", "usage_date"])
     update_first_seen(spark, warehouse, storage=good)
     return spark.read.parquet(table).select(*columns)
@@ -131,10 +160,11 @@ def ingest_currency_usage(spark: SparkSession, landing_dir: str, warehouse: str)
     """Replace the loaded days of the loaded accounts with the distinct good rows."""
     table = os.path.join(warehouse, "currency_usage_daily")
     bad_path = os.path.join(warehouse, "quarantine", "currency_usage_daily")
+    files = landing_files(spark, landing_dir, "currency_usage_daily")
     rows = read_landing(spark, landing_dir, "currency_usage_daily").withColumn("reason", billing_reason())
     columns = [f.name for f in SCHEMAS["currency_usage_daily"].fields]
     good = rows.where(F.col("reason").isNull()).select(*columns).distinct()
-    _not_loaded(spark, rows.where(F.col("reason").isNotNull()), bad_path).write.mode("append").parquet(bad_path)
+    _write(*_changes(spark, rows.where(F.col("reason").isNotNull()), files, bad_path), bad_path)
     _upsert_partitions(spark, good, table, ["account_id", "usage_date"])
     update_first_seen(spark, warehouse, billing=good)
     return spark.read.parquet(table).select(*columns)
@@ -182,11 +212,13 @@ def merge_metering_files(spark: SparkSession, landing_dir: str, warehouse: str)
 
 
 def update_first_seen(spark: SparkSession, warehouse: str, metering: DataFrame | None = None,
-                      storage: DataFrame | None = None, billing: DataFrame | None = None) -> None:
+                      storage: DataFrame | None = None, billing: DataFrame | None = None,
+                      all_metering: bool = False) -> None:
     """Fold newly loaded rows into the account first-seen table (one row per account).
 
     Only the new rows are aggregated; the stored table is small, so it is
-    re-merged whole, checkpointed and rewritten.
+    re-merged whole, checkpointed and rewritten.  With ``all_metering`` the
+    metering rows are all there are, and stored metering dates are forgotten.
     """
     from costlens.operators.reports import FIRST_SEEN_COLUMNS
 
@@ -209,7 +241,11 @@ def update_first_seen(spark: SparkSession, warehouse: str, metering: DataFrame |
     if rows is None:
         return
     if path_exists(spark, table):
-        rows = rows.unionByName(spark.read.parquet(table).select(*FIRST_SEEN_COLUMNS))
+        stored = spark.read.parquet(table).select(*FIRST_SEEN_COLUMNS)
+        if all_metering:
+            stored = stored.withColumn("first_metering", F.lit(None).cast("timestamp_ntz")).where(
+                "first_storage is not null or first_billing is not null")
+        rows = rows.unionByName(stored)
     merged = rows.where(F.col("account_id").isNotNull()).groupBy("account_id").agg(
         *[F.min(c).alias(c) for c in blank]
     ).checkpoint(eager=True)

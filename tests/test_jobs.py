@@ -11,6 +11,7 @@ from conftest import assert_same_rows, sf_dir, spark_rows
 from costlens.operators import batches
 from costlens.operators.merge import merge_metering
 from costlens.plans import refresh
+from costlens.sources import ingest
 from costlens.sources.tables import UsageTables, table_path
 from costlens.streaming import metering_stream, requests_stream
 
@@ -72,6 +73,29 @@ def test_ingest_twice_adds_nothing(spark, tmp_path):
     assert first == second and first + bad == raw
 
 
+def test_ingest_replaces_the_rows_of_a_rewritten_file(spark, tmp_path):
+    landing, wh = tmp_path / "landing", str(tmp_path / "wh")
+    folder = landing / "metering_history.parquet"
+    table = pq.read_table(table_path(sf_dir("odd"), "metering_history")).sort_by("start_time")
+    folder.mkdir(parents=True)
+
+    def load(first, second):
+        for name, part in (("a", first), ("b", second)):
+            if part is not None:
+                pq.write_table(part, folder / f"{name}.parquet")
+        good = refresh.ingest_metering_history(spark, str(landing), wh)
+        bad = ingest.quarantine(spark, wh, "metering_history").select(*table.column_names)
+        assert_same_rows(spark_rows(good.select(*table.column_names).unionByName(bad)),
+                         spark_rows(spark.read.parquet(str(folder)).select(*table.column_names)))
+        seen = {r[0]: r[1] for r in good.groupBy("account_id").agg(F.min("start_time")).collect()}
+        assert {r["account_id"]: r["first_metering"] for r in ingest.first_seen_table(spark, wh).collect()} == seen
+
+    load(table.slice(0, 300), table.slice(300, 200))
+    load(table.slice(0, 400), None)      # rows added
+    load(table.slice(200, 50), None)     # whole days gone
+    load(None, table.slice(0, 0))        # nothing left in the file
+
+
 def test_refresh_replaces_only_its_date(spark, tmp_path):
     wh = str(tmp_path / "wh")
     a = refresh.refresh_trend_reports(spark, sf_dir("sf0.001"), "2024-03-10 12:00:00", wh).count()
@@ -141,7 +165,6 @@ def test_reports_from_maintained_tables_equal_reports_from_exports(spark, tmp_pa
 
 def test_daily_rollup_incremental_loads_equal_batch(spark, tmp_path):
     from costlens.operators.usage import metering_daily_rollup
-    from costlens.sources import ingest
 
     src = table_path(sf_dir("sf0.001"), "metering_history")
     parts = _split(src, str(tmp_path / "staging"), "inserted_at", 2)
