@@ -2,8 +2,9 @@
 
 Patterns match whole words of a normalized text: ASCII letters in lower case,
 single spaces between words, no ASCII punctuation.  A rule is tried only where
-its keyword occurs.  Priority (0 to 100) says how surely the words state a
-license: full grants and identifiers rank above names, names above hints.
+its keyword occurs, so every spelling that a pattern accepts must contain it.
+Priority (0 to 100) says how surely the words state a license: full grants and
+identifiers rank above names, names above hints.
 """
 
 RULES = r"""
@@ -48,7 +49,7 @@ agpl-3.0 | 90 | agpl 3 | spdx license identifier agpl 3 0 (?:only|or later)
 gfdl | 65 | free documentation | gnu free documentation license
 gfdl-1.2 | 80 | free documentation | free documentation license version 1 2
 gfdl-1.3 | 80 | free documentation | free documentation license version 1 3
-gpl | 70 | without any warranty | free software you can redistribute it and or modify it under the terms of the gnu general public license
+gpl | 70 | free software you can | free software you can redistribute it and or modify it under the terms of the gnu general public license
 apache | 60 | apache license | apache license
 apache-1.1 | 80 | apache | apache (?:software )?license version 1 1
 apache-2.0 | 85 | apache license | (?:licensed under the )?apache license version 2 0
@@ -141,7 +142,7 @@ public-domain | 60 | public domain | (?:released|placed|dedicated) (?:in|into|to
 wtfpl | 70 | wtfpl | wtfpl
 beerware | 70 | beer | beer ?ware license
 fair | 75 | fair license | fair license
-postgresql | 70 | postgresql license | (?:the )?postgresql licen[cs]e
+postgresql | 70 | postgresql licen | (?:the )?postgresql licen[cs]e
 sqlite-blessing | 80 | in place of a legal | in place of a legal notice here is a blessing
 ofl-1.1 | 70 | open font | (?:sil )?open font license(?: version 1 1)?
 ofl-1.1 | 90 | ofl 1 1 | (?:spdx license identifier )?ofl 1 1
@@ -175,19 +176,19 @@ cc-by-3.0 | 80 | cc by 3 | cc by 3 0
 cc-by-4.0 | 80 | cc by 4 | cc by 4 0
 cc-by-4.0 | 85 | attribution 4 0 | creative commons attribution 4 0 international(?: license)?
 cc-by-sa | 75 | cc by sa | cc by sa
-cc-by-sa | 78 | sharealike | creative commons attribution share ?alike
+cc-by-sa | 78 | attribution share | creative commons attribution share ?alike
 cc-by-sa-3.0 | 85 | cc by sa 3 | cc by sa 3 0
 cc-by-sa-4.0 | 85 | cc by sa 4 | cc by sa 4 0
-cc-by-sa-4.0 | 88 | sharealike 4 | attribution sharealike 4 0 international
+cc-by-sa-4.0 | 88 | attribution share | attribution share ?alike 4 0 international
 cc-by-nc | 75 | cc by nc | cc by nc
-cc-by-nc | 78 | noncommercial | creative commons attribution non ?commercial
+cc-by-nc | 78 | attribution non | creative commons attribution non ?commercial
 cc-by-nc-4.0 | 85 | cc by nc 4 | cc by nc 4 0
 cc-by-nc-sa | 80 | cc by nc sa | cc by nc sa(?: [34] 0)?
-cc-by-nc-sa | 85 | noncommercial sharealike | attribution noncommercial sharealike(?: [34] 0)?
+cc-by-nc-sa | 85 | attribution non | attribution non ?commercial share ?alike(?: [34] 0)?
 cc-by-nc-nd | 80 | cc by nc nd | cc by nc nd(?: [34] 0)?
-cc-by-nc-nd | 85 | noncommercial noderiv | attribution noncommercial noderiv(?:s|atives)(?: [34] 0)?
+cc-by-nc-nd | 85 | attribution non | attribution non ?commercial no ?deriv(?:s|atives)(?: [34] 0)?
 cc-by-nd | 75 | cc by nd | cc by nd(?: [34] 0)?
-cc-by-nd | 80 | noderiv | creative commons attribution no ?deriv(?:s|atives)
+cc-by-nd | 80 | attribution no | creative commons attribution no ?deriv(?:s|atives)
 cc0-1.0 | 75 | cc0 | cc0(?: 1 0)?(?: universal)?
 cc0-1.0 | 80 | public domain dedication | creative commons (?:zero )?public domain dedication
 cc | 40 | creative commons | creative commons(?: license)?

@@ -1,8 +1,11 @@
 """Passage search, licenses, toxicity, pages and shards on small rows made for the tests."""
 
+import re
+
 import pytest
 
 from costlens.llm import licenses, pages, phrase_index, shards, toxicity
+from costlens.llm.license_rules import RULES
 from text_fixtures import documents, prose
 
 ODD = [None, "", " \n", "one", "é ü 日本"]
@@ -38,6 +41,36 @@ def test_enclosed_detection_of_lower_rank_is_suppressed():
     assert [d[3] for d in found] == ["apache-2.0"]
 
 
+def forms(pattern):
+    """Every spelling that a rule's pattern accepts, with gaps left empty and the ends of character ranges."""
+    part = re.search(r"\(\?:([^()]*)\)(\??)|\[([^]]*)\](\??)|\.\{0,\d+\}|([^]()])(\?)", pattern)
+    if not part:
+        return [pattern]
+    group, may_lack_group, letters, may_lack_letter, single, _ = part.groups()
+    if group is not None:
+        choices = group.split("|") + [""] * bool(may_lack_group)
+    elif letters is not None:
+        choices = list(letters.replace("-", "")) + [""] * bool(may_lack_letter)
+    else:
+        choices = [single, ""] if single else [""]
+    return [form for choice in choices for form in forms(pattern[:part.start()] + choice + pattern[part.end():])]
+
+
+def test_license_keywords_occur_in_every_form():
+    for line in RULES.strip().splitlines():
+        _, _, keyword, pattern = (part.strip() for part in line.split("|", 3))
+        found = forms(pattern)
+        assert all(re.fullmatch(pattern, form) for form in found), pattern
+        assert [form for form in found if keyword not in form] == [], pattern
+
+
+@pytest.mark.parametrize("text, label", [
+    ("Creative Commons Attribution Non-Commercial", "cc-by-nc"), ("Creative Commons Attribution Share Alike", "cc-by-sa"),
+    ("Creative Commons Attribution No Derivatives", "cc-by-nd"), ("the PostgreSQL Licence", "postgresql")])
+def test_license_spellings(text, label):
+    assert licenses.scan(text.encode())[5] == label
+
+
 def test_license_rows(documents):
     assert licenses.license_mentions(documents(ODD)).count() == len(ODD)
 
