@@ -46,9 +46,9 @@ def license_mentions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """The training shard, of 64, that each document belongs to."""
+    """All documents, each with the training shard, of 64, that it belongs to."""
     shards = shard_table.lookup_table(spark, [f"shard-{n:02d}" for n in range(64)])
-    return shard_table.assign_shards(table(spark, folder, "documents").select("doc_id", "source", "lang"), shards, "doc_id")
+    return shard_table.assign_shards(table(spark, folder, "documents"), shards, "doc_id")
 
 
 def toxic_severity(spark: SparkSession, folder: str) -> DataFrame:

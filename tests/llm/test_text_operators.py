@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from costlens.llm import licenses, pages, phrase_index, shards, toxicity
+from costlens.llm import licenses, pages, phrase_index, queries, shards, toxicity
 from costlens.llm.license_rules import RULES
 from text_fixtures import documents, prose
 
@@ -214,3 +214,11 @@ def test_shards_are_even_and_stable(spark, documents):
     assert placed.count() == len(ODD) and placed.columns.count("shard") == 1 and placed.where("shard is null").count() == 0
     with pytest.raises(ValueError):
         shards.fill_table(["a", "a"])
+
+
+def test_sharded_documents_keep_all_columns(spark, documents, tmp_path):
+    docs = documents(ODD)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    placed = queries.document_shards(spark, str(tmp_path))
+    assert placed.columns == [*docs.columns, "shard"]
+    assert sorted(map(str, placed.drop("shard").collect())) == sorted(map(str, docs.collect()))
