@@ -12,12 +12,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm import (
-    licenses, near_duplicates, neighbours, packing, pages, phrase_index, repeats, token_files, tokens, toxicity,
+    centroids, licenses, near_duplicates, neighbours, packing, pages, phrase_index, repeats, token_files, tokens, toxicity,
 )
 from costlens.llm import shards as shard_table
+from costlens.llm import url_filter
 from costlens.sources.storage_paths import shared_root
 
 
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
@@ -80,3 +84,14 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each web page."""
     return pages.extract_pages(table(spark, folder, "pages"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each web page may be used, by the rules for its host and path."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    return url_filter.judge_urls(spark, table(spark, folder, "pages").select("page_id", "url"), rules).drop("url")
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """All vectors in 40 clusters, after five rounds of moving the centroids."""
+    return centroids.cluster_vectors(spark, table(spark, folder, "embeddings"), clusters=40, rounds=5, seed=2)
