@@ -159,25 +159,27 @@ def _write_log(nodes: DataFrame, folder: str) -> None:
 
 
 def _with_paths(nodes: DataFrame, segments: DataFrame) -> DataFrame:
-    """``nodes`` with the ``path`` from each to the root, read from its block's segment and continued by ``above``."""
+    """``nodes`` with the ``path`` from each to the root, read from its block's segment and continued by ``above``, and their ``subroot``."""
 
     def read(members: pa.Table, found: pa.Table) -> pa.Table:
-        paths = []
+        paths, subroot = [], None
         if members.num_rows:
             segment = found.to_pylist()[0]
             own = segment_paths(segment["log"], segment["size"], segment["height"])
             first = segment["block"] * BLOCK
             paths = ["/".join(filter(None, (own[at - first], segment["above"]))) for at in members["at"].to_pylist()]
-        return members.append_column("path", pa.array(paths, pa.string()))
+            subroot = segment["subroot"]
+        return members.append_column("path", pa.array(paths, pa.string())).append_column(
+            "subroot", pa.array([subroot] * len(paths), pa.string()))
 
     members = nodes.withColumn("_block", _block())
-    schema = S.StructType([*members.schema.fields, S.StructField("path", S.StringType())])
-    log = segments.select("tree", "block", "size", "height", "log", "above").withColumn("_block", F.col("block"))
+    schema = S.StructType([*members.schema.fields, S.StructField("path", S.StringType()), S.StructField("subroot", S.StringType())])
+    log = segments.select("tree", "block", "size", "height", "log", "above", "subroot").withColumn("_block", F.col("block"))
     return members.groupBy("tree", "_block").cogroup(log.groupBy("tree", "_block")).applyInArrow(read, schema).drop("_block")
 
 
 def _paths(spark: SparkSession, folder: str, nodes: DataFrame, tops: DataFrame) -> DataFrame:
-    """``nodes`` with their ``path``; ``tops`` says what lies ``above`` the root of each ``tree``."""
+    """``nodes`` with their ``path``; ``tops`` gives, for each ``tree``, its ``subroot`` and what lies ``above`` that."""
     last = spark.read.schema("leaves long, pass int").parquet(folder).agg(F.max("pass")).first()[0]
     segments = None
     for number in range(last, -1, -1):
@@ -217,8 +219,7 @@ def read_proofs(spark: SparkSession, folder: str) -> DataFrame:
     last = spark.read.schema(SEGMENT).parquet(f"{folder}/all").where(F.col("leaves") <= BLOCK).select("top").first()
     if last is None:
         return rows.drop("tree", "at", "leaves").withColumns({c: F.lit(None).cast("string") for c in ("path", "subroot", "root")})
-    whole = spark.createDataFrame([("", "")], "tree string, above string")
+    whole = spark.createDataFrame([("", "", "")], "tree string, above string, subroot string")
     subroots = _paths(spark, f"{folder}/all", spark.read.parquet(f"{folder}/subroots"), whole).select(
         F.col("name").alias("tree"), F.col("path").alias("above"), F.col("digest").alias("subroot")).checkpoint()
-    found = _paths(spark, f"{folder}/groups", rows, subroots.select("tree", "above"))
-    return found.join(subroots.select("tree", "subroot"), "tree").drop("tree", "at", "leaves").withColumn("root", F.lit(last[0]))
+    return _paths(spark, f"{folder}/groups", rows, subroots).drop("tree", "at", "leaves").withColumn("root", F.lit(last[0]))
