@@ -1,3 +1,3 @@
 """costlens: cloud-warehouse usage and cost reporting on Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

@@ -15,12 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from costlens.functions.dates import DEFAULT_AS_OF, Period, date_spine
+from costlens.functions.dates import DEFAULT_AS_OF, Period, date_spine, ts_lit
 from costlens.operators import as_written, digest, history, reports
+from costlens.operators.daily import DAILY_COLUMNS, DAILY_SCHEMA, as_metering, daily_usage
 from costlens.operators.report_history import report_history
 from costlens.sources import ingest
+from costlens.sources.day_tables import read_days, refresh_derived
 from costlens.sources.storage_paths import default_warehouse, path_exists
-from costlens.sources.tables import UsageTables
+from costlens.sources.tables import METERING_HISTORY, UsageTables
 
 NAMESPACE = "usage_reports"
 REPORTS_TABLE = "trend_reports"
@@ -74,11 +76,32 @@ def stored_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.table(REPORT_VIEW)
 
 
+def current_usage(spark: SparkSession, data_dir: str, warehouse: str, as_of) -> UsageTables:
+    """The exports, with metering taken from the maintained daily sums.
+
+    New metering files are merged first and the sums of the days that they change
+    computed anew, so restated and late rows count.  Only the day of ``as_of``
+    itself, which may be reported in part, is read hour by hour.
+    """
+    ingest.merge_metering_files(spark, data_dir, warehouse)
+    merged, daily = ingest.merged_table(warehouse), os.path.join(warehouse, "daily_usage")
+    refresh_derived(spark, merged, daily, METERING_HISTORY, daily_usage)
+    p = Period.of(as_of)
+    today = read_days(spark, merged, METERING_HISTORY, [p.as_of_date]).where(F.col("start_time") <= ts_lit(p.as_of))
+    earlier = read_days(spark, daily, DAILY_SCHEMA).where(F.col("usage_date") < F.lit(p.as_of_date)).select(*DAILY_COLUMNS)
+    tables = UsageTables.load(spark, data_dir)
+    tables.metering = as_metering(earlier.unionByName(daily_usage(today)))
+    return tables
+
+
 def refresh_trend_reports(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                           warehouse: str | None = None) -> DataFrame:
-    """Rebuild both reports for ``as_of`` and replace that date's stored rows; returns them."""
+    """Bring both reports up to date for ``as_of`` and replace that date's stored rows; returns them.
+
+    Metering comes from the maintained daily sums (:func:`current_usage`).
+    """
     warehouse = warehouse or default_warehouse(spark, data_dir)
-    tables = UsageTables.load(spark, data_dir)
+    tables = current_usage(spark, data_dir, warehouse, as_of)
     write_report_partition(both_reports(tables, as_of), warehouse)
     day = Period.of(as_of).as_of_date
     return stored_reports(spark, warehouse).where(F.col("as_of_date") == F.lit(day))
@@ -198,6 +221,13 @@ def merge_metering_files(spark: SparkSession, data_dir: str, warehouse: str | No
     return ingest.merge_metering_files(spark, data_dir, warehouse or default_warehouse(spark, data_dir))
 
 
+def metering_change_log(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
+    """Merge new metering files and return which account-days each load changed, and by how much."""
+    warehouse = warehouse or default_warehouse(spark, data_dir)
+    ingest.merge_metering_files(spark, data_dir, warehouse)
+    return ingest.metering_changes(spark, warehouse)
+
+
 def metering_daily_rollup(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:
     """Keep the daily rollup of merged metering current, recomputing only touched days."""
     return ingest.refresh_daily_rollup(spark, data_dir, warehouse or default_warehouse(spark, data_dir))

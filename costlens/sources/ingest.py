@@ -1,15 +1,14 @@
-"""Load raw export files into validated, date-partitioned tables.
-
-Each loader reads the landing files with the declared schema, splits rows
-into good rows and a quarantine (with the first failing rule as reason), and
-writes partitioned Parquet.  Reruns are idempotent:
-
-* every written metering row carries its source file and that file's version
-  (size and modification time).  A version already present in a destination is
-  skipped there; where a file was rewritten, its rows replace the older ones;
-* storage upserts one row per (database, day) and billing replaces the loaded
-  days of the loaded accounts.  The merged partitions are checkpointed to the
-  shared folder before they overwrite themselves, which also cuts lineage.
+"""Load raw export files into validated tables kept by day.
+
+Each loader opens only the landing files that its table has not loaded yet, reads
+them with the declared schema, and splits their rows into good ones and a
+quarantine (with the first failing rule as reason).  The list of loaded files is
+part of the table (:mod:`costlens.sources.day_tables`), so reruns add nothing:
+
+* metering rows are appended; where a loaded file was rewritten, its rows replace
+  the older ones, and only the days that it held are rewritten;
+* storage upserts one row per (database, day) and billing replaces the loaded days
+  of the loaded accounts.
 """
 
 from __future__ import annotations
@@ -19,12 +18,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from costlens.operators.changes import CHANGE_SCHEMA, change_log
 from costlens.operators.merge import METERING_COLUMNS, is_merged, merge_metering
+from costlens.sources.day_tables import read_beside, read_days, refresh_derived, write_days
 from costlens.sources.storage_paths import path_exists, shared_root
 from costlens.sources.tables import SCHEMAS, table_path
 
 SOURCE_FILE = "_source_file"
 SOURCE_VERSION = "_source_version"
+LOADED_FILES = f"{SOURCE_FILE} string, {SOURCE_VERSION} string, usage_date date"
 
 
 def _with_source(df: DataFrame) -> DataFrame:
@@ -43,6 +45,33 @@ def landing_files(spark: SparkSession, landing_dir: str, name: str) -> DataFrame
     return _with_source(files).select(SOURCE_FILE, SOURCE_VERSION)
 
 
+def new_deliveries(spark: SparkSession, landing_dir: str, name: str, table: str) -> tuple[DataFrame, DataFrame]:
+    """Rows of the landing files that ``table`` has not loaded in their present version, and those files.
+
+    The files carry a flag ``changed``, true where an older version was loaded.  Files loaded before are not opened.
+    """
+    loaded = read_beside(spark, table, "files", LOADED_FILES).groupBy(SOURCE_FILE).agg(
+        F.max_by(SOURCE_VERSION, "load_number").alias("loaded"))
+    files = landing_files(spark, landing_dir, name).join(loaded, SOURCE_FILE, "left").where(
+        ~F.col("loaded").eqNullSafe(F.col(SOURCE_VERSION)))
+    found = [tuple(r) for r in files.select(SOURCE_FILE, SOURCE_VERSION, F.col("loaded").isNotNull()).collect()]
+    rows = read_landing(spark, landing_dir, name)
+    if not found or not loaded.isEmpty():
+        rows = rows.where(F.col(SOURCE_FILE).isin([f[0] for f in found]))
+    return rows, spark.createDataFrame(found, f"{SOURCE_FILE} string, {SOURCE_VERSION} string, changed boolean")
+
+
+def _file_log(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """The files to note as loaded, with the days of their rows."""
+    source = [SOURCE_FILE, SOURCE_VERSION]
+    return files.drop("changed").join(rows.select(*source, "usage_date").distinct(), source, "left")
+
+
+def _days(rows: DataFrame) -> list:
+    """The distinct days of some rows: few, however many rows there are."""
+    return [r[0] for r in rows.select("usage_date").distinct().collect()]
+
+
 def first_failure(checks: list[tuple[Column, str]]) -> Column:
     """The reason of the first failing check, NULL when the row is good."""
     expr = None
@@ -112,62 +141,61 @@ def _write(rows: DataFrame, whole: bool, table: str, *partitions: str) -> None:
 
 def ingest_metering_history(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
     """Store good metering rows by ``usage_date`` and quarantine bad ones; files already loaded are skipped unless they changed."""
-    good_path = os.path.join(warehouse, "metering_history")
+    table = os.path.join(warehouse, "metering_history")
     bad_path = os.path.join(warehouse, "quarantine", "metering_history")
-    files = landing_files(spark, landing_dir, "metering_history")
-    rows = read_landing(spark, landing_dir, "metering_history").withColumn("reason", metering_reason())
+    rows, files = new_deliveries(spark, landing_dir, "metering_history", table)
+    rows = rows.withColumn("reason", metering_reason())
     good = rows.where(F.col("reason").isNull()).drop("reason").withColumn("usage_date", F.to_date("start_time"))
-    bad = rows.where(F.col("reason").isNotNull())
-    # First-seen dates go first: folding the same rows in twice changes nothing,
-    # and after the append the new rows can no longer be told apart.
-    new, whole = _changes(spark, good, files, good_path)
-    update_first_seen(spark, warehouse, metering=new, all_metering=whole)
-    _write(new, whole, good_path, "usage_date")
-    _write(*_changes(spark, bad, files, bad_path), bad_path)
+    if not files.isEmpty():
+        # The table notes the files last: after a failure all steps run again, and the first ones change nothing then.
+        _write(*_changes(spark, rows.where(F.col("reason").isNotNull()), files, bad_path), bad_path)
+        changed = files.where("changed").select(SOURCE_FILE)
+        log, stale = _file_log(good, files), []
+        if changed.isEmpty():
+            update_first_seen(spark, warehouse, metering=good)
+        else:
+            loaded = read_beside(spark, table, "files", LOADED_FILES).join(changed, SOURCE_FILE, "left_semi")
+            stale = _days(loaded.where("usage_date is not null"))
+            kept = lambda days=None: read_days(spark, table, good.schema, days).join(changed, SOURCE_FILE, "left_anti")
+            update_first_seen(spark, warehouse, metering=kept().unionByName(good), all_metering=True)
+            good = kept(stale).unionByName(good)
+        write_days(good, table, stale, files=log)
     columns = [f.name for f in SCHEMAS["metering_history"].fields] + ["usage_date"]
-    return spark.read.schema(good.schema).parquet(good_path).select(*columns)
+    return read_days(spark, table, good.schema).select(*columns)
 
 
-def _upsert_partitions(spark: SparkSession, incoming: DataFrame, table: str, replace_keys: list[str]) -> None:
-    """Replace, within the touched ``usage_date`` partitions, stored rows matching ``replace_keys``."""
-    shared_root(spark)
-    if path_exists(spark, table):
-        touched = incoming.select("usage_date").distinct()
-        stored = spark.read.parquet(table).join(touched, "usage_date", "left_semi")
-        kept = stored.join(incoming.select(*replace_keys).distinct(), replace_keys, "left_anti")
-        merged = kept.unionByName(incoming).checkpoint(eager=True)
-    else:
-        merged = incoming
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("usage_date").parquet(table))
+def _upsert_days(spark: SparkSession, incoming: DataFrame, table: str, replace_keys: list[str], log: DataFrame) -> None:
+    """Replace, within the days of ``incoming``, stored rows matching ``replace_keys``."""
+    days = _days(incoming)
+    kept = read_days(spark, table, incoming.schema, days).join(incoming.select(*replace_keys).distinct(), replace_keys, "left_anti")
+    write_days(kept.unionByName(incoming), table, days, files=log)
+
+
+def _ingest_daily(spark: SparkSession, landing_dir: str, warehouse: str, name: str, reason: Column, keys: list[str],
+                  unique: list[str] | None, first_seen: str) -> DataFrame:
+    table, bad_path = os.path.join(warehouse, name), os.path.join(warehouse, "quarantine", name)
+    rows, files = new_deliveries(spark, landing_dir, name, table)
+    columns = [f.name for f in SCHEMAS[name].fields]
+    if not files.isEmpty():
+        rows = rows.withColumn("reason", reason)
+        passed = rows.where(F.col("reason").isNull())
+        good = passed.select(*columns).dropDuplicates(unique)
+        _write(*_changes(spark, rows.where(F.col("reason").isNotNull()), files, bad_path), bad_path)
+        update_first_seen(spark, warehouse, **{first_seen: good})
+        _upsert_days(spark, good, table, keys, _file_log(passed, files))
+    return read_days(spark, table, SCHEMAS[name]).select(*columns)
 
 
 def ingest_storage_usage(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
     """Upsert one row per (database, day); bad rows go to the quarantine."""
-    table = os.path.join(warehouse, "storage_usage_daily")
-    bad_path = os.path.join(warehouse, "quarantine", "storage_usage_daily")
-    files = landing_files(spark, landing_dir, "storage_usage_daily")
-    rows = read_landing(spark, landing_dir, "storage_usage_daily").withColumn("reason", storage_reason())
-    columns = [f.name for f in SCHEMAS["storage_usage_daily"].fields]
-    good = rows.where(F.col("reason").isNull()).select(*columns).dropDuplicates(["database_id", "usage_date"])
-    _write(*_changes(spark, rows.where(F.col("reason").isNotNull()), files, bad_path), bad_path)
-    _upsert_partitions(spark, good, table, ["database_id", "usage_date"])
-    update_first_seen(spark, warehouse, storage=good)
-    return spark.read.parquet(table).select(*columns)
+    key = ["database_id", "usage_date"]
+    return _ingest_daily(spark, landing_dir, warehouse, "storage_usage_daily", storage_reason(), key, key, "storage")
 
 
 def ingest_currency_usage(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
     """Replace the loaded days of the loaded accounts with the distinct good rows."""
-    table = os.path.join(warehouse, "currency_usage_daily")
-    bad_path = os.path.join(warehouse, "quarantine", "currency_usage_daily")
-    files = landing_files(spark, landing_dir, "currency_usage_daily")
-    rows = read_landing(spark, landing_dir, "currency_usage_daily").withColumn("reason", billing_reason())
-    columns = [f.name for f in SCHEMAS["currency_usage_daily"].fields]
-    good = rows.where(F.col("reason").isNull()).select(*columns).distinct()
-    _write(*_changes(spark, rows.where(F.col("reason").isNotNull()), files, bad_path), bad_path)
-    _upsert_partitions(spark, good, table, ["account_id", "usage_date"])
-    update_first_seen(spark, warehouse, billing=good)
-    return spark.read.parquet(table).select(*columns)
+    return _ingest_daily(spark, landing_dir, warehouse, "currency_usage_daily", billing_reason(),
+                         ["account_id", "usage_date"], None, "billing")
 
 
 def quarantine(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
@@ -175,40 +203,44 @@ def quarantine(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(warehouse, "quarantine", name))
 
 
-def merge_into_metering_table(spark: SparkSession, new_rows: DataFrame, table: str) -> DataFrame:
-    """Merge raw metering rows into the persistent merged table, partitioned by ``usage_date``.
+def merge_into_metering_table(spark: SparkSession, new_rows: DataFrame, table: str, log_changes: bool = False,
+                              **beside: DataFrame) -> None:
+    """Merge raw metering rows into the persistent merged table, kept by ``usage_date``.
 
-    Only the days the new rows touch are read back, re-merged with the new
-    rows and overwritten; a later ``inserted_at`` replaces the stored version
-    and re-delivered rows collapse, so merging the same rows twice changes
-    nothing.  Returns the touched days.
+    Only the days of the new rows are read, merged with them and written anew; a
+    later ``inserted_at`` replaces the stored version and re-delivered rows
+    collapse, so merging the same rows twice changes nothing.  With
+    ``log_changes`` the table also notes which account-days changed and by how
+    much; tables in ``beside`` are stored with the merge.
     """
-    shared_root(spark)
     incoming = new_rows.select(*METERING_COLUMNS)
     if is_merged(incoming):
         incoming = incoming.withMetadata("inserted_at", {})
-    touched = incoming.select(F.to_date("start_time").alias("usage_date")).distinct().checkpoint(eager=True)
-    exists = path_exists(spark, table)
-    if exists:
-        stored = spark.read.parquet(table).join(touched, "usage_date", "left_semi").select(*METERING_COLUMNS)
-        candidates = stored.unionByName(incoming)
-    else:
-        candidates = incoming
-    merged = merge_metering(candidates, force=True).withColumn("usage_date", F.to_date("start_time"))
-    if exists:
-        # The partitions being replaced are also being read: materialize first.
-        merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("usage_date").parquet(table))
-    return touched
+    days = _days(incoming.select(F.to_date("start_time").alias("usage_date")))
+    stored = read_days(spark, table, SCHEMAS["metering_history"], days).select(*METERING_COLUMNS)
+    if log_changes:
+        beside["changes"] = change_log(stored, incoming)
+    merged = merge_metering(stored.unionByName(incoming), force=True).withColumn("usage_date", F.to_date("start_time"))
+    write_days(merged, table, days, **beside)
+
+
+def merged_table(warehouse: str) -> str:
+    return os.path.join(warehouse, "metering_merged")
 
 
 def merge_metering_files(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
-    """Merge the metering export files of ``landing_dir`` into the persistent merged table."""
-    table = os.path.join(warehouse, "metering_merged")
-    raw = spark.read.schema(SCHEMAS["metering_history"]).parquet(table_path(landing_dir, "metering_history"))
-    merge_into_metering_table(spark, raw, table)
-    return spark.read.parquet(table).select(*METERING_COLUMNS)
+    """Merge metering export files that were not merged yet into the persistent merged table."""
+    table = merged_table(warehouse)
+    rows, files = new_deliveries(spark, landing_dir, "metering_history", table)
+    if not files.isEmpty():
+        noted = files.select(SOURCE_FILE, SOURCE_VERSION, F.lit(None).cast("date").alias("usage_date"))
+        merge_into_metering_table(spark, rows, table, log_changes=True, files=noted)
+    return read_days(spark, table, SCHEMAS["metering_history"]).select(*METERING_COLUMNS)
+
+
+def metering_changes(spark: SparkSession, warehouse: str) -> DataFrame:
+    """Which account-days each load of metering changed, and by how much, over all merges."""
+    return read_beside(spark, merged_table(warehouse), "changes", CHANGE_SCHEMA).drop("load_number")
 
 
 def update_first_seen(spark: SparkSession, warehouse: str, metering: DataFrame | None = None,
@@ -259,20 +291,12 @@ def first_seen_table(spark: SparkSession, warehouse: str) -> DataFrame | None:
 
 
 def refresh_daily_rollup(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
-    """Merge new metering files, then recompute the daily rollup only for the days they touch.
-
-    The merged table and the rollup are both partitioned by ``usage_date``;
-    untouched days are neither read nor rewritten.  Returns the rollup.
-    """
+    """Merge new metering files, then recompute the daily rollup only for the days they touch."""
     from costlens.operators.usage import metering_daily_rollup
 
-    merged_table = os.path.join(warehouse, "metering_merged")
-    rollup_table = os.path.join(warehouse, "metering_daily_rollup")
-    raw = spark.read.schema(SCHEMAS["metering_history"]).parquet(table_path(landing_dir, "metering_history"))
-    touched = merge_into_metering_table(spark, raw, merged_table)
-    days = spark.read.parquet(merged_table).join(touched, "usage_date", "left_semi").select(*METERING_COLUMNS)
-    (metering_daily_rollup(days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("usage_date").parquet(rollup_table))
-    columns = ["account_id", "service_type", "entity_id", "usage_date", "name", "credits_used_compute",
-               "credits_used_cloud_services", "credits_used", "hours"]
-    return spark.read.parquet(rollup_table).select(*columns)
+    merge_metering_files(spark, landing_dir, warehouse)
+    rollup = os.path.join(warehouse, "metering_daily_rollup")
+    refresh_derived(spark, merged_table(warehouse), rollup, SCHEMAS["metering_history"], metering_daily_rollup)
+    schema = ("account_id string, service_type string, entity_id long, usage_date date, name string, "
+              "credits_used_compute decimal(38,6), credits_used_cloud_services decimal(38,6), credits_used decimal(38,6), hours long")
+    return read_days(spark, rollup, schema).select(*[c.split()[0] for c in schema.split(", ")])

@@ -64,6 +64,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def sub_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in ``path``; none if it does not exist."""
+    root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return [s.getPath().getName() for s in fs.listStatus(root) if s.isDirectory()] if fs.exists(root) else []
+
+
 def latest_version(spark: SparkSession, table: str, prefix: str = "batch_id=", before: int | None = None) -> str | None:
     """The highest-numbered complete version folder (with ``_SUCCESS``) under ``table``, below ``before`` if given."""
     jvm = spark.sparkContext._jvm

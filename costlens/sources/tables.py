@@ -13,6 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from costlens.sources import day_tables
 from costlens.sources.storage_paths import path_exists
 
 ACCOUNTS = T.StructType([
@@ -130,11 +131,11 @@ class UsageTables:
         the maintained first-seen table lists the accounts.
         """
         merged = os.path.join(warehouse, "metering_merged")
-        metering_path = merged if path_exists(spark, merged) else os.path.join(warehouse, "metering_history")
+        metering_path = merged if day_tables.exists(spark, merged) else os.path.join(warehouse, "metering_history")
         first_seen = os.path.join(warehouse, "account_first_seen")
 
         def stored(path: str, name: str) -> DataFrame:
-            return spark.read.parquet(path).select(*[f.name for f in SCHEMAS[name].fields])
+            return day_tables.read_days(spark, path, SCHEMAS[name]).select(*[f.name for f in SCHEMAS[name].fields])
 
         return cls(
             accounts=read_table(spark, exports_dir, "accounts"),

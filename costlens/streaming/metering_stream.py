@@ -22,14 +22,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.functions.dates import DEFAULT_AS_OF, Period
-from costlens.functions.numbers import zero_if_null
 from costlens.operators.compute import period_credits, trend_columns
+from costlens.operators.daily import DAILY_COLUMNS, DAILY_SCHEMA, daily_usage
+from costlens.sources.day_tables import read_days, refresh_derived
 from costlens.sources.ingest import merge_into_metering_table
 from costlens.sources.storage_paths import default_warehouse, latest_version
+from costlens.sources.tables import METERING_HISTORY
 from costlens.streaming.sources import read_export_stream
 
 WATERMARK = "62 days"
-DAILY_COLUMNS = ["account_id", "name", "usage_date", "credits_used", "row_count", "last_start_time"]
 MTD_SCHEMA = ("account_id string, mtd decimal(38,2), forecast decimal(38,2), prior_month decimal(38,2), "
               "change_pct decimal(38,1)")
 
@@ -41,16 +42,6 @@ def metering_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     return stream.withColumn("event_time", F.col("start_time").cast("timestamp")).withWatermark("event_time", WATERMARK)
 
 
-def daily_usage(merged_days: DataFrame) -> DataFrame:
-    """Credit sum, row count and last start per account, resource name and day of merged rows."""
-    out = merged_days.groupBy("account_id", "name", "usage_date").agg(
-        F.sum(zero_if_null(F.col("credits_used"))).cast("decimal(38,6)").alias("credits_used"),
-        F.count(F.lit(1)).alias("row_count"),
-        F.max("start_time").alias("last_start_time"),
-    )
-    return out.select(*DAILY_COLUMNS)
-
-
 def run_to_completion(stream: DataFrame, handler, checkpoint: str, trigger_once: bool = True):
     writer = stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if trigger_once else writer.trigger(processingTime="1 minute")
@@ -74,13 +65,11 @@ def incremental_daily_usage(spark: SparkSession, data_dir: str, warehouse: str |
     daily_table = os.path.join(base, "daily_usage")
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        touched = merge_into_metering_table(batch.sparkSession, batch, merged_table)
-        days = batch.sparkSession.read.parquet(merged_table).join(touched, "usage_date", "left_semi")
-        (daily_usage(days).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("usage_date").parquet(daily_table))
+        merge_into_metering_table(batch.sparkSession, batch, merged_table)
+        refresh_derived(batch.sparkSession, merged_table, daily_table, METERING_HISTORY, daily_usage)
 
     run_to_completion(metering_stream(spark, data_dir, max_files_per_trigger, location), apply, os.path.join(base, "_checkpoint"))
-    return spark.read.parquet(daily_table).select(*DAILY_COLUMNS)
+    return read_days(spark, daily_table, DAILY_SCHEMA).select(*DAILY_COLUMNS)
 
 
 def streaming_account_mtd(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF, warehouse: str | None = None,
@@ -106,7 +95,7 @@ def streaming_account_mtd(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_O
             F.col("start_time") <= F.lit(p.as_of.isoformat(sep=" ")).cast("timestamp_ntz")
         )
         changed = batch.where(in_window).select("account_id").distinct()
-        window_rows = session.read.parquet(merged_table).where(
+        window_rows = read_days(session, merged_table, METERING_HISTORY).where(
             F.col("usage_date").between(F.lit(p.prior_start), F.lit(p.as_of_date))
         ).where(in_window).join(changed, "account_id", "left_semi")
         sums = period_credits(window_rows, p, ["account_id"])
