@@ -92,6 +92,6 @@ def python_float_text(value) -> Column:
     tail = digits.substr(F.lit(2), F.lit(1000))
     sci_mantissa = F.when(tail == "", lead).otherwise(F.concat(lead, F.lit("."), tail))
     sci_exp = F.concat(F.lit("e"), F.when(exp >= 0, F.lit("+")).otherwise(F.lit("-")),
-                       F.lpad(F.abs(exp).cast("string"), 2, "0"))
+                       F.when(F.abs(exp) < 10, F.lit("0")).otherwise(F.lit("")), F.abs(exp).cast("string"))
     body = F.when((exp >= -4) & (exp < 16), fixed).otherwise(F.concat(sci_mantissa, sci_exp))
     return F.when(text.contains("E"), F.concat(sign, body)).otherwise(text)

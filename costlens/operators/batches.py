@@ -159,40 +159,90 @@ def decode_batches(requests: DataFrame) -> DataFrame:
     )
 
 
-def printed_value(item: Column) -> Column:
-    """The text a Python f-string gives for a decoded JSON value.
+# Patterns of JSON text: a string, and a number as Python reads it, which includes three that are not finite.
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
+_NUMBER = r"(-?(?:(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][-+]?[0-9]++)?|Infinity)|NaN)"
+_BEFORE_NUMBER = r"\G((?:[^\"0-9NI\-]++|" + _STRING.replace("(", "(?:", 1) + ")*+)"
+_TOKEN = _STRING.replace("(", "(?:", 1) + r"|[\[\]{}:,]|true|false|null"
 
-    Strings as they are; integers without decimals; other numbers in their
-    shortest form; ``None``, ``True`` and ``False`` for null and booleans.
-    Arrays and objects print as JSON text.
-    """
-    kind = _kind(item)
-    integral = kind.isin("TINYINT", "SMALLINT", "INT", "BIGINT") | (
-        kind.startswith("DECIMAL") & kind.endswith(",0)") & ~_whole_decimal(item)
+
+def marked_body(body: Column) -> Column:
+    """The body with every number turned into a string, ``"n74.40"``, that keeps its source text; strings begin with ``s``."""
+    return F.regexp_replace(F.regexp_replace(body, _STRING, '"s$1"'), _BEFORE_NUMBER + _NUMBER, '$1"n$2"')
+
+
+def _printed_number(source: Column) -> Column:
+    """A number as Python prints it: integers with all digits, others in their shortest form."""
+    value = source.try_cast("double")
+    sign = F.when(source.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    return (
+        F.when(source == "NaN", F.lit("nan"))
+        .when(source.rlike("^-?[0-9]+$"), F.when(source == "-0", F.lit("0")).otherwise(source))
+        .when(F.abs(value) == float("inf"), F.concat(sign, F.lit("inf")))
+        .when(value == 0, F.concat(sign, F.lit("0.0")))
+        .otherwise(python_float_text(value))
     )
+
+
+def _quoted(text: Column) -> Column:
+    """A string as it prints inside a list: in quotes, with control characters and backslashes escaped."""
+    for code in [0x5C, *range(0x20), 0x7F]:
+        plain = {0x5C: "\\\\", 0x0A: "\\n", 0x0D: "\\r", 0x09: "\\t"}.get(code, f"\\x{code:02x}")
+        text = F.replace(text, F.lit(chr(code)), F.lit(plain))
+    return F.when(text.contains("'") & ~text.contains('"'), F.concat(F.lit('"'), text, F.lit('"'))).otherwise(
+        F.concat(F.lit("'"), F.replace(text, F.lit("'"), F.lit("\\'")), F.lit("'")))
+
+
+def _printed_token(token: Column) -> Column:
+    inner = F.try_variant_get(F.try_parse_json(token), "$", "string")
+    return (
+        F.when(token.startswith('"n'), _printed_number(F.substring(inner, 2, 2**31 - 1)))
+        .when(token.startswith('"'), _quoted(F.substring(inner, 2, 2**31 - 1)))
+        .when(token.isin(":", ","), F.concat(token, F.lit(" ")))
+        .when(token == "null", F.lit("None"))
+        .otherwise(F.when(token.isin("true", "false"), F.initcap(token)).otherwise(token))
+    )
+
+
+def printed_value(item: Column, source: Column) -> Column:
+    """The text a Python f-string gives for a decoded value of a marked body.
+
+    ``source`` is the value's marked JSON text, which lists and objects are printed from, in their own order.
+    """
+    kind, text = _kind(item), F.try_variant_get(item, "$", "string")
+    rest = F.substring(text, 2, 2**31 - 1)
     return (
         F.when(item.isNull() | (kind == "VOID"), F.lit("None"))
-        .when(kind == "STRING", F.variant_get(item, "$", "string"))
-        .when(kind == "BOOLEAN", F.when(F.variant_get(item, "$", "boolean"), F.lit("True")).otherwise(F.lit("False")))
-        .when(integral, F.variant_get(item, "$", "decimal(38,0)").cast("string"))
-        .when(kind.startswith("DECIMAL") | kind.isin("FLOAT", "DOUBLE"),
-              python_float_text(F.variant_get(item, "$", "double")))
-        .otherwise(F.to_json(item))
+        .when(kind == "STRING", F.when(text.startswith("n"), _printed_number(rest)).otherwise(rest))
+        .when(kind == "BOOLEAN", F.initcap(text))
+        .otherwise(F.array_join(F.transform(F.regexp_extract_all(source, F.lit(_TOKEN), F.lit(0)), _printed_token), ""))
     )
 
 
-def handler_line(element: Column) -> Column:
+def _string_item(element: Column, index: int) -> Column:
+    """A string of a marked row; NULL for any other value."""
+    text = F.when(_is_string(_item(element, index)), F.try_variant_get(_item(element, index), "$", "string"))
+    return F.when(text.startswith("s"), F.substring(text, 2, 2**31 - 1))
+
+
+def _renders(element: Column) -> Column:
+    wide = F.size(F.try_variant_get(element, "$", "array<variant>")) == 4
+    return F.coalesce(_kind(element).startswith("ARRAY") & wide, F.lit(False)) & _string_item(element, 1).isNotNull() & (
+        _string_item(element, 3).isNotNull())
+
+
+def handler_line(element: Column, position: Column, marked: Column) -> Column:
     """One row as the legacy chat renderer prints it (forecast unstripped, change stripped)."""
-    label = F.variant_get(_item(element, 1), "$", "string")
-    forecast = printed_value(_item(element, 2))
+    label = _string_item(element, 1)
+    source = F.call_function("get_json_object", marked, F.concat(F.lit("$.sdata["), position.cast("string"), F.lit("][2]")))
+    forecast = printed_value(_item(element, 2), source)
     shown = F.when(label.endswith("(GB)"), forecast).otherwise(F.concat(F.lit("$"), forecast))
-    change = strip_space(F.variant_get(_item(element, 3), "$", "string"))
-    return F.concat_ws(" | ", ljust(label, LABEL_WIDTH), ljust(shown, FORECAST_WIDTH), change)
+    return F.concat_ws(" | ", ljust(label, LABEL_WIDTH), ljust(shown, FORECAST_WIDTH), strip_space(_string_item(element, 3)))
 
 
-def handler_digest(rows: Column) -> Column:
+def handler_digest(rows: Column, marked: Column) -> Column:
     """Header and divider only when the batch has rows; the footer always."""
-    lines = F.transform(rows, handler_line)
+    lines = F.transform(rows, lambda element, position: handler_line(element, position, marked))
     with_header = F.concat(F.array(F.lit(HEADER), F.lit(DIVIDER)), lines)
     body = F.when(F.size(rows) > 0, with_header).otherwise(F.array().cast("array<string>"))
     return F.array_join(F.concat(body, F.array(F.lit(FOOTER))), "\n")
@@ -202,16 +252,18 @@ def handle_report_batches(requests: DataFrame) -> DataFrame:
     """Status, digest and both chat payloads per request, rendered within its own row.
 
     A batch is one row, however many report lines it carries, so rendering
-    needs no shuffle and no gathering of rows.
+    needs no shuffle and no gathering of rows.  Bodies are read and values printed
+    as Python does: ``NaN``, ``Infinity`` and ``-Infinity`` are numbers, and numbers
+    keep the digits that they came with.
     """
-    parsed = with_parsed_body(requests).select(
-        "request_id", data_rows(F.col("v")).alias("rows"), failure_reason(F.col("body"), F.col("v")).alias("reason")
-    )
-    ok = F.col("reason").isNull()
+    marked = requests.select("request_id", marked_body(F.col("body")).alias("body"))
+    parsed = with_parsed_body(marked).select(
+        "request_id", "body", F.try_variant_get("v", "$.sdata", "array<variant>").alias("rows"))
+    ok = F.col("rows").isNotNull() & F.forall("rows", _renders)
     staged = parsed.select(
         "request_id",
         F.when(ok, F.lit(OK)).otherwise(F.lit(FAILED)).cast("int").alias("status"),
-        F.when(ok, handler_digest(F.col("rows"))).alias("digest"),
+        F.when(ok, handler_digest(F.col("rows"), F.col("body"))).alias("digest"),
     )
     return staged.select(
         "request_id",

@@ -9,6 +9,7 @@ statements live beside the operators they check.
 from costlens.operators import (
     as_written_sql,
     batches_sql,
+    changes_sql,
     compute_sql,
     history_sql,
     reports_sql,
@@ -22,6 +23,7 @@ from costlens.streaming import streaming_sql
 
 ORACLE_SQL: dict[str, str] = {
     "merge_metering_history": compute_sql.MERGE_METERING_HISTORY,
+    "metering_change_log": changes_sql.METERING_CHANGE_LOG,
     "monthly_credits": compute_sql.MONTHLY_CREDITS,
     "monthly_credits_by_resource": compute_sql.MONTHLY_CREDITS_BY_RESOURCE,
     "resource_run_rate_forecast": compute_sql.RESOURCE_RUN_RATE_FORECAST,

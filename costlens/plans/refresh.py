@@ -9,6 +9,7 @@ can be read back by name.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,7 @@ from costlens.operators import as_written, digest, history, reports
 from costlens.operators.daily import DAILY_COLUMNS, DAILY_SCHEMA, as_metering, daily_usage
 from costlens.operators.report_history import report_history
 from costlens.sources import ingest
-from costlens.sources.day_tables import read_days, refresh_derived
+from costlens.sources.day_tables import day_sources, read_days, refresh_derived, stale_days, write_days
 from costlens.sources.storage_paths import default_warehouse, path_exists
 from costlens.sources.tables import METERING_HISTORY, UsageTables
 
@@ -76,19 +77,23 @@ def stored_reports(spark: SparkSession, warehouse: str) -> DataFrame:
     return spark.table(REPORT_VIEW)
 
 
+def update_daily_usage(spark: SparkSession, data_dir: str, warehouse: str) -> DataFrame:
+    """Merge new metering files, sum the days that they change anew, and return the daily sums."""
+    ingest.merge_metering_files(spark, data_dir, warehouse)
+    table = os.path.join(warehouse, "daily_usage")
+    refresh_derived(spark, ingest.merged_table(warehouse), table, METERING_HISTORY, daily_usage)
+    return read_days(spark, table, DAILY_SCHEMA).select(*DAILY_COLUMNS)
+
+
 def current_usage(spark: SparkSession, data_dir: str, warehouse: str, as_of) -> UsageTables:
     """The exports, with metering taken from the maintained daily sums.
 
-    New metering files are merged first and the sums of the days that they change
-    computed anew, so restated and late rows count.  Only the day of ``as_of``
-    itself, which may be reported in part, is read hour by hour.
+    Restated and late rows count, since their days are summed anew.  Only the day
+    of ``as_of`` itself, which may be reported in part, is read hour by hour.
     """
-    ingest.merge_metering_files(spark, data_dir, warehouse)
-    merged, daily = ingest.merged_table(warehouse), os.path.join(warehouse, "daily_usage")
-    refresh_derived(spark, merged, daily, METERING_HISTORY, daily_usage)
-    p = Period.of(as_of)
-    today = read_days(spark, merged, METERING_HISTORY, [p.as_of_date]).where(F.col("start_time") <= ts_lit(p.as_of))
-    earlier = read_days(spark, daily, DAILY_SCHEMA).where(F.col("usage_date") < F.lit(p.as_of_date)).select(*DAILY_COLUMNS)
+    daily, p = update_daily_usage(spark, data_dir, warehouse), Period.of(as_of)
+    today = read_days(spark, ingest.merged_table(warehouse), METERING_HISTORY, [p.as_of_date]).where(F.col("start_time") <= ts_lit(p.as_of))
+    earlier = daily.where(F.col("usage_date") < F.lit(p.as_of_date))
     tables = UsageTables.load(spark, data_dir)
     tables.metering = as_metering(earlier.unionByName(daily_usage(today)))
     return tables
@@ -188,32 +193,47 @@ def ingest_currency_usage(spark: SparkSession, data_dir: str, warehouse: str | N
     return ingest.ingest_currency_usage(spark, data_dir, warehouse or default_warehouse(spark, data_dir))
 
 
-def _write_snapshots(spark: SparkSession, rows: DataFrame, warehouse: str, table: str, start, end) -> DataFrame:
-    """Replace the snapshot_date partitions of the range and read them back."""
-    path = os.path.join(namespace_path(warehouse), table)
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("snapshot_date").parquet(path))
-    first, last = date_spine(start, end)[0], date_spine(start, end)[-1]
-    stored = spark.read.parquet(path).where(F.col("snapshot_date").between(F.lit(first), F.lit(last)))
-    return stored.select(*rows.columns)
+def _billing_version(spark: SparkSession, data_dir: str) -> str:
+    """A value that changes whenever a billing file is added or rewritten."""
+    files = ingest.landing_files(spark, data_dir, "currency_usage_daily")
+    return str(files.agg(F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()[0])
+
+
+def _snapshots(spark: SparkSession, data_dir: str, start, end, warehouse: str | None, name: str, compute) -> DataFrame:
+    """The stored snapshots of a range, after computing anew those whose inputs changed.
+
+    A snapshot depends on the metering of its month so far and of the month before,
+    and on billing.  Those dates whose inputs are as they were stay untouched.
+    """
+    warehouse = warehouse or default_warehouse(spark, data_dir)
+    daily = update_daily_usage(spark, data_dir, warehouse)
+    table = os.path.join(namespace_path(warehouse), name)
+    usage, billing = day_sources(spark, ingest.merged_table(warehouse)), _billing_version(spark, data_dir)
+    days = date_spine(start, end)
+    sources = {}
+    for day in days:
+        first = str(Period.of(day).prior_start)
+        used = sorted((d, loads) for d, loads in usage.items() if first <= d <= str(day))
+        sources[str(day)] = hashlib.sha256(repr((used, billing)).encode()).hexdigest()
+    stale = sorted(set(stale_days(spark, table, sources)) & set(days))
+    billed = UsageTables.load(spark, data_dir).billing
+    rows = compute(as_metering(daily), billed, *((stale[0], stale[-1]) if stale else (start, start)))
+    stored = rows.withColumnRenamed("snapshot_date", "usage_date")
+    if stale:
+        write_days(stored.where(F.col("usage_date").isin(stale)), table, stale, sources)
+    return read_days(spark, table, stored.schema, days).withColumnRenamed("usage_date", "snapshot_date").select(*rows.columns)
 
 
 def daily_snapshots(spark: SparkSession, data_dir: str, start="2024-01-01", end="2024-03-31",
                     warehouse: str | None = None) -> DataFrame:
-    """Backfill the account trend as of the end of every date in the range; store by snapshot_date."""
-    warehouse = warehouse or default_warehouse(spark, data_dir)
-    t = UsageTables.load(spark, data_dir)
-    rows = history.daily_snapshots(t.metering, t.billing, start, end)
-    return _write_snapshots(spark, rows, warehouse, "account_trend_snapshots", start, end)
+    """Backfill the account trend as of the end of every date in the range; only dates whose inputs changed are computed."""
+    return _snapshots(spark, data_dir, start, end, warehouse, "account_trend_snapshots", history.daily_snapshots)
 
 
 def resource_daily_snapshots(spark: SparkSession, data_dir: str, start="2024-03-01", end="2024-03-31",
                              warehouse: str | None = None) -> DataFrame:
-    """Backfill the resource trend as of the end of every date in the range; store by snapshot_date."""
-    warehouse = warehouse or default_warehouse(spark, data_dir)
-    t = UsageTables.load(spark, data_dir)
-    rows = history.resource_daily_snapshots(t.metering, t.billing, start, end)
-    return _write_snapshots(spark, rows, warehouse, "resource_trend_snapshots", start, end)
+    """Backfill the resource trend as of the end of every date in the range; only dates whose inputs changed are computed."""
+    return _snapshots(spark, data_dir, start, end, warehouse, "resource_trend_snapshots", history.resource_daily_snapshots)
 
 
 def merge_metering_files(spark: SparkSession, data_dir: str, warehouse: str | None = None) -> DataFrame:

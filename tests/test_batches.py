@@ -100,3 +100,27 @@ def test_numbers_and_repeated_keys_read_as_in_python(spark):
         assert row["digest"].split("\n")[2].split(" | ")[1].rstrip() == f"${json.loads(row['request_id'])}"
     texts = {r["request_id"]: r["forecast"] for r in batches.decode_batches(df).collect()}
     assert (texts["74"], texts["74.0"]) == ("74", "74.0")
+
+
+def test_forecasts_print_as_in_python(spark):
+    # Forecasts made up for the test, among them values that only Python accepts as JSON.
+    values = ["NaN", "Infinity", "-Infinity", "-0.0", "-0", "1e400", "-1e400", "123456789012345678901234567890123456789012", "1.50", "true", "null",
+              "[]", "{}", '[1, "a"]', '[1.50, [null, false], NaN]', '{"b": 1, "a": "it\'s", "c": "x\\n\\"\\\\"}', '"n5"', '"s"', '"\\u00e9 [1]"',
+              '["\'\\"", "\\u0001\\t"]', "1E5", "1e-100", "2.5e250"]
+    bad = ["01", "1.", ".5", "+1", "-", "-NaN", "nan", "Inf", "1 2", "1\"a\"", "0x1", "tru"]
+    rows = [(v, f'{{"x": 1, "data": [["-1", "L", {v}, " 1% "], [0, "DB(GB)", {v}, "2%"]]}}') for v in values + bad]
+    df = spark.createDataFrame(rows, "request_id string, body string")
+    import json
+    for row in batches.handle_report_batches(df).collect():
+        if row["request_id"] in bad:
+            assert (row["status"], row["digest"]) == (400, None), row
+            continue
+        printed = f"{json.loads(row['request_id'])}"
+        assert row["digest"].split("\n", 2)[2].startswith(f"{'L':19} | {'$' + printed:12} | 1%\n{'DB(GB)':19} | {printed:12} | 2%\n"), row
+
+
+def test_large_batches_render(spark):
+    # A batch made up for the test, with long stretches that hold no number.
+    body = '{"data": [' + ", ".join(['["x", "L", "1", "1%"]'] * 20_000) + "]}"
+    row = batches.handle_report_batches(spark.createDataFrame([("r", body)], "request_id string, body string")).first()
+    assert row["status"] == 200 and row["digest"].count("\n") == 20_002

@@ -19,7 +19,7 @@ JOB["streaming_account_mtd"] = metering_stream.streaming_account_mtd
 
 STATEFUL = {"ingest_metering_history", "ingest_storage_usage", "ingest_currency_usage", "incremental_daily_usage",
             "streaming_account_mtd", "refresh_trend_reports", "daily_snapshots", "resource_daily_snapshots",
-            "merge_metering_history", "metering_daily_rollup", "ingest_report_requests", "notify_resource_report",
+            "merge_metering_history", "metering_change_log", "metering_daily_rollup", "ingest_report_requests", "notify_resource_report",
             "notify_account_report", "streaming_request_status"}
 
 
