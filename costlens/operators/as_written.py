@@ -138,8 +138,8 @@ def credit_trend_as_written(metering: DataFrame, as_of=DEFAULT_AS_OF) -> DataFra
     return account_trend_as_written(ids, metering, None, as_of)
 
 
-def resource_rows_as_written(accounts: DataFrame, metering: DataFrame, billing: DataFrame, as_of) -> DataFrame:
-    """Per (account, name): newest-key and oldest-key groups of the account, priced at the org rate."""
+def resource_rows_as_written(accounts: DataFrame, metering: DataFrame, billing: DataFrame | None, as_of) -> DataFrame:
+    """Per (account, name): newest-key and oldest-key groups of the account, priced at the org rate, or at 1 without ``billing``."""
     groups = month_groups(metering, as_of, by=("name",))
     bounds = groups.groupBy("account_id").agg(F.max("key").alias("newest"), F.min("key").alias("oldest"))
     g = groups.join(bounds, "account_id", "inner").where(
@@ -157,7 +157,10 @@ def resource_rows_as_written(accounts: DataFrame, metering: DataFrame, billing:
     # all NULL keeps its NULL divisor, as the account row does.
     fnum = F.when(F.col("fc").isNull(), zero).otherwise(F.col("fc.fnum"))
     fden = F.when(F.col("fc").isNull(), F.lit(1).cast("decimal(20,0)")).otherwise(F.col("fc.fden"))
-    rated = per_name.join(account_rates(accounts, billing, as_of), "account_id", "left")
+    if billing is None:
+        rated = per_name.withColumn("rate", F.lit(1).cast("decimal(10,2)"))
+    else:
+        rated = per_name.join(account_rates(accounts, billing, as_of), "account_id", "left")
     return rated.select(
         "account_id", "name", "prior",
         *priced_as_written(F.col("cur"), fnum, fden, F.col("prior"), F.col("rate")),
@@ -331,30 +334,8 @@ def handler_digest_lines(feed: DataFrame) -> DataFrame:
     return feed.select("account_id", "position", line.alias("line"))
 
 
-def handler_digests(lines: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Header and divider only above at least one line; the footer always."""
-    gathered = lines.groupBy("account_id").agg(F.array_sort(F.collect_list(F.struct("position", "line"))).alias("rows"))
-    joined = accounts.select("account_id").join(gathered, "account_id", "left")
-    body = F.transform(F.col("rows"), lambda r: r["line"])
-    with_header = F.concat(F.array(F.lit(HEADER), F.lit(DIVIDER)), body)
-    text = F.array_join(
-        F.concat(F.when(F.size(F.col("rows")) > 0, with_header).otherwise(F.array().cast("array<string>")),
-                 F.array(F.lit(FOOTER))),
-        "\n",
-    )
-    return joined.select("account_id", text.alias("text"))
-
-
-def notify_resource_report_as_written(accounts, metering, storage, billing, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """The legacy daily notification: as-written report, text-sorted feed, handler digest, payloads."""
-    report = resource_report_as_written(accounts, metering, storage, billing, as_of)
-    feed = report_feed_as_written(format_trend_as_written(report))
-    digests = handler_digests(handler_digest_lines(feed), accounts)
-    return webhook_payloads(digests)
-
-
-def account_digests_as_written(report: DataFrame) -> DataFrame:
-    """The legacy Format 1 digest per account; one NULL change fails the account's whole message."""
+def digests_as_written(report: DataFrame) -> DataFrame:
+    """The legacy digest per account; one NULL change fails the account's whole message."""
     feed = report_feed_as_written(format_trend_as_written(report))
     failed = F.max(F.col("change").isNull()).over(Window.partitionBy("account_id"))
     sendable = feed.withColumn("failed", failed).where(~F.col("failed"))
@@ -362,3 +343,35 @@ def account_digests_as_written(report: DataFrame) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("position", "line")))["line"].alias("lines"))
     text = F.concat(F.array(F.lit(HEADER), F.lit(DIVIDER)), F.col("lines"), F.array(F.lit(FOOTER)))
     return lines.select("account_id", F.array_join(text, "\n").alias("text"))
+
+
+def notify_resource_report_as_written(accounts, metering, storage, billing, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The legacy daily notification: as-written report, text-sorted feed, handler digest, payloads."""
+    return webhook_payloads(digests_as_written(resource_report_as_written(accounts, metering, storage, billing, as_of)))
+
+
+def draft_usage_reports_as_written(accounts, metering, storage, billing, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Both unpriced reports as the draft script prints them: its own arithmetic and number masks.
+
+    Credits count 1 each.  The resource report's total row is the organization's
+    billed spend over the month ending at ``as_of``, as month-to-date and forecast
+    alike.  Changes of compute rows have the narrower mask.
+    """
+    p = Period.of(as_of)
+    month = (F.col("usage_date") >= F.lit(p.trailing_month_first_date())) & (F.col("usage_date") <= F.lit(p.as_of_date))
+    spend = billing.where(month).dropDuplicates().groupBy("organization_name").agg(
+        round_half_away(F.sum("usage_in_currency"), 2).alias("mtd"))
+    none = F.lit(None).cast("decimal(38,2)")
+    owners = accounts.select("account_id", "organization_name")
+    total = owners.join(spend, "organization_name", "left").withColumns(
+        {"forecast": F.col("mtd"), "prior_month": none, "change_pct": none})
+    account = account_report_as_written(accounts, metering, storage, None, as_of)
+    resources = all_resource_trend_as_written(accounts, metering, None, as_of).join(accounts.select("account_id"), "account_id")
+    rows = account.withColumn("report", F.lit("account")).unionByName(
+        _as_report(total, "total", F.lit(TOTAL_LABEL)).unionByName(_as_report(resources, "compute", F.col("name")))
+        .unionByName(account.where("section = 'storage'")).withColumn("report", F.lit("resource")))
+    storage_row = F.col("section") == "storage"
+    amount = lambda c: F.when(storage_row, mask_number(F.col(c), 9, 3)).otherwise(mask_number(F.col(c), 6, 2))
+    change = F.when(storage_row, mask_number(F.col("change_pct"), 6, 1, "%")).otherwise(mask_number(F.col("change_pct"), 5, 1, "%"))
+    return rows.select("report", "account_id", "section", "label", amount("mtd").alias("mtd"), amount("forecast").alias("forecast"),
+                       amount("prior_month").alias("prior_month"), change.alias("change"))

@@ -169,11 +169,11 @@ def digest_delivery_audit(requests: DataFrame, accounts: DataFrame) -> DataFrame
     as ``missing``.  Requests without an account form one group of their own.
     """
     received = batches.first_deliveries(requests)
-    statuses = batches.batch_status(received).select("request_id", "status")
+    statuses = batches.handler_status(received)
     per_day = received.select("request_id", "account_id", F.to_date("received_at").alias("day")).join(
         statuses, "request_id").groupBy("day", "account_id").agg(
         F.count_if(F.col("status") == batches.OK).alias("ok"), F.count_if(F.col("status") != batches.OK).alias("failed"))
-    first, last = requests.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
+    first, last = received.agg(F.min(F.to_date("received_at")), F.max(F.to_date("received_at"))).first()
     opened = F.greatest(F.to_date("created_on"), F.lit(first).cast("date"))
     closed = F.least(F.to_date("deleted_on"), F.lit(last).cast("date"))      # a NULL deletion does not count
     none = F.lit(0).cast("long")

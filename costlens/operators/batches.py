@@ -248,6 +248,19 @@ def handler_digest(rows: Column, marked: Column) -> Column:
     return F.array_join(F.concat(body, F.array(F.lit(FOOTER))), "\n")
 
 
+def _read_as_python(requests: DataFrame) -> DataFrame:
+    """``request_id``, the marked ``body``, its ``rows`` and whether the batch renders, as ``ok``."""
+    marked = requests.select("request_id", marked_body(F.col("body")).alias("body"))
+    parsed = with_parsed_body(marked).select(
+        "request_id", "body", F.try_variant_get("v", "$.sdata", "array<variant>").alias("rows"))
+    return parsed.withColumn("ok", F.col("rows").isNotNull() & F.forall("rows", _renders))
+
+
+def handler_status(requests: DataFrame) -> DataFrame:
+    """The status that :func:`handle_report_batches` gives each request, without rendering it."""
+    return _read_as_python(requests).select("request_id", F.when(F.col("ok"), OK).otherwise(FAILED).cast("int").alias("status"))
+
+
 def handle_report_batches(requests: DataFrame) -> DataFrame:
     """Status, digest and both chat payloads per request, rendered within its own row.
 
@@ -256,11 +269,8 @@ def handle_report_batches(requests: DataFrame) -> DataFrame:
     as Python does: ``NaN``, ``Infinity`` and ``-Infinity`` are numbers, and numbers
     keep the digits that they came with.
     """
-    marked = requests.select("request_id", marked_body(F.col("body")).alias("body"))
-    parsed = with_parsed_body(marked).select(
-        "request_id", "body", F.try_variant_get("v", "$.sdata", "array<variant>").alias("rows"))
-    ok = F.col("rows").isNotNull() & F.forall("rows", _renders)
-    staged = parsed.select(
+    ok = F.col("ok")
+    staged = _read_as_python(requests).select(
         "request_id",
         F.when(ok, F.lit(OK)).otherwise(F.lit(FAILED)).cast("int").alias("status"),
         F.when(ok, handler_digest(F.col("rows"), F.col("body"))).alias("digest"),

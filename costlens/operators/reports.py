@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from costlens.functions.dates import DEFAULT_AS_OF, Period, ts_lit
 from costlens.functions.text import grouped_number
 from costlens.operators.compute import account_trend, all_resource_trend, credit_trend, credit_trend_by_resource
 from costlens.operators.pricing import DEFAULT_RATE, DEFAULT_RATES
+from costlens.operators.ranking import with_positions
 from costlens.operators.spend import TOTAL_LABEL, spend_trailing_month, spend_trend
 from costlens.operators.storage import STORAGE_LABEL, storage_trend
 
@@ -203,13 +204,11 @@ def feed_order() -> list[Column]:
 def report_feed(report: DataFrame) -> DataFrame:
     """Ordered ``(position, label, forecast text, change text)`` rows per account.
 
-    The window is partitioned by account; a partition holds one account's report
-    rows (a total, its resources and a storage row), not its usage rows.
+    An account with millions of resources is ranked by many tasks (:func:`with_positions`).
     """
-    w = Window.partitionBy("account_id").orderBy(*feed_order())
-    return report.select(
+    return with_positions(report, "account_id", feed_order(), "position").select(
         "account_id",
-        (F.row_number().over(w) - 1).cast("int").alias("position"),
+        F.col("position").cast("int").alias("position"),
         "label",
         value_text("forecast").alias("forecast"),
         change_text().alias("change"),

@@ -335,7 +335,7 @@ def cost_spike_alerts(metering: DataFrame, billing: DataFrame, as_of=DEFAULT_AS_
     )
     both = accounts.unionByName(resources)
     grown = F.col("forecast") >= F.col("prior_month").cast("decimal(24,2)") * factor
-    return both.where(grown & (F.col("forecast") > F.col("prior_month"))).select(
+    return both.where(grown & ((F.col("prior_month") != 0) | (F.col("forecast") > 0))).select(
         "account_id", "level", "label", "forecast", "prior_month", "change_pct",
         (F.col("forecast") - F.col("prior_month")).cast("decimal(38,2)").alias("increase"),
     )

@@ -246,5 +246,5 @@ r AS (SELECT account_id, 'resource' AS level, name AS label, forecast, prior_mon
       FROM (SELECT * FROM ({compute_sql.RESOURCE_TREND}) o UNION ALL SELECT * FROM ({compute_sql.NEW_RESOURCE_TREND}) n) t)
 SELECT *, CAST(forecast - prior_month AS DECIMAL(38,2)) AS increase
 FROM (SELECT * FROM a UNION ALL SELECT * FROM r) u
-WHERE forecast > prior_month AND forecast >= CAST(prior_month AS DECIMAL(24,2)) * 1.25
+WHERE (prior_month <> 0 OR forecast > 0) AND forecast >= CAST(prior_month AS DECIMAL(24,2)) * 1.25
 """

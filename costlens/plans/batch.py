@@ -388,6 +388,12 @@ def report_feed_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
     return as_written.report_feed_as_written(format_trend_as_written(spark, data_dir, as_of))
 
 
+def draft_usage_reports_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """The draft script's two unpriced reports as display text."""
+    t = _t(spark, data_dir)
+    return as_written.draft_usage_reports_as_written(t.accounts, t.metering, t.storage, t.billing, as_of)
+
+
 def notify_resource_report_as_written(spark, data_dir, as_of=DEFAULT_AS_OF):
     """The legacy daily notification end to end, as chat payloads."""
     t = _t(spark, data_dir)

@@ -271,7 +271,7 @@ def notify_account_report_as_written(spark: SparkSession, data_dir: str, as_of=D
 
     report = stored(as_written.account_report_as_written(
         tables.accounts, tables.metering, tables.storage, tables.billing, as_of), "legacy_account_report")
-    digests = as_written.account_digests_as_written(report)
+    digests = as_written.digests_as_written(report)
     per_channel = digests.select(
         "account_id", F.explode(F.array(*map(F.lit, digest.CHANNELS))).alias("channel"), F.col("text").alias("digest"))
     return stored(per_channel.withColumn("payload", digest.payload(F.col("digest"), F.col("channel"))), "legacy_chat_outbox")

@@ -79,7 +79,7 @@ def test_missing_and_failed_digests_show(spark):
 
     requests = spark.createDataFrame(     # bodies made up for the test
         [("1", "A", at(1), '{"data":[]}'), ("1", "A", at(2), '{"data":[]}'), ("2", "A", at(3), "{"), ("3", None, at(3), None),
-         ("4", "gone", at(4), '{"data":[]}')], tables.REPORT_REQUESTS)
+         ("4", "gone", at(4), '{"data":[]}'), ("4", "gone", at(6), '{"data":[]}')], tables.REPORT_REQUESTS)
     accounts = spark.createDataFrame(
         [("A", "a", "O", "R", "E", at(1), None, None), ("B", "b", "O", "R", "E", at(2), at(3), None),
          ("late", "c", "O", "R", "E", at(5), None, None)], tables.ACCOUNTS)

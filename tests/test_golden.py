@@ -150,6 +150,35 @@ def test_cost_spike_alerts_threshold(fx):
 
     _, metering, _, billing = fx
     rows = {(r["level"], r["label"]): r for r in cost_spike_alerts(metering, billing, AS_OF, -8.0).collect()}
-    assert set(rows) == {("account", "A1"), ("resource", "WH_A")}
+    assert set(rows) == {("account", "A1"), ("resource", "WH_A"), ("resource", "WH_NEW")}
     assert rows[("account", "A1")]["increase"] == D("-7.00")
-    assert cost_spike_alerts(metering, billing, AS_OF).count() == 0
+    assert [r["label"] for r in cost_spike_alerts(metering, billing, AS_OF).collect()] == ["WH_NEW"]   # no cost last month
+
+
+def test_draft_reports_in_legacy_text(fx):
+    from costlens.operators.as_written import draft_usage_reports_as_written
+
+    got = {(r["report"], r["label"]): tuple(r)[4:] for r in draft_usage_reports_as_written(*fx, AS_OF).collect()}
+    storage = ("          26.000", "         332.000", "          20.000", "   1,560.0%")
+    assert got == {
+        ("account", "A1"): ("      50.00", "      50.00", "      15.00", "    233.3%"),
+        ("account", "DATABASE_BYTES(GB)"): storage,
+        ("resource", "Total Usage"): ("      80.00", "      80.00", None, None),
+        ("resource", "WH_A"): ("      12.00", "     100.00", "      10.00", "    900.0%"),
+        ("resource", "WH_OLD"): ("       0.00", "       0.00", "       5.00", "   -100.0%"),
+        ("resource", "WH_NEW"): ("       3.00", "      66.00", "       0.00", "     66.0%"),
+        ("resource", "DATABASE_BYTES(GB)"): storage,
+    }
+
+
+def test_legacy_message_fails_with_a_missing_change(spark, fx):
+    import json
+
+    from costlens.operators.as_written import notify_resource_report_as_written
+
+    accounts, metering, storage, billing = fx
+    sent = {r["channel"]: json.loads(r["payload"])["text"] for r in notify_resource_report_as_written(*fx, AS_OF).collect()}
+    assert set(sent) == {"slack", "teams"} and "WH_NEW" in sent["slack"] and "None" not in sent["slack"]
+    # Without billing before February the total row has no baseline, so its change is missing.
+    later = billing.where("usage_date >= '2024-02-25'")
+    assert notify_resource_report_as_written(accounts, metering, storage, later, AS_OF).count() == 0
