@@ -16,7 +16,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from costlens.functions.dates import parse_date
+from costlens.functions.dates import end_of_day, parse_date, ts_lit
 from costlens.functions.numbers import GIB_BYTES, month_key, percent_change, round_div, round_half_away
 from costlens.operators.history import (
     _prior_month_start,
@@ -127,19 +127,18 @@ def _rows(df: DataFrame, report: str, section: str, label: Column, unit: str) ->
     )
 
 
-def report_history(metering: DataFrame, storage: DataFrame, billing: DataFrame, dates: Iterable[dt.date],
-                   rates: Mapping[str, float] = DEFAULT_RATES, default_rate: float = DEFAULT_RATE) -> DataFrame:
-    """Format 1 and Format 2 rows as of the end of each of ``dates``."""
-    dates = sorted({parse_date(d) for d in dates})
-    first, last = dates[0], dates[-1]
-    wanted = F.col("snapshot_date").isin(dates)
-    metering = metering.where(F.col("start_time") <= F.lit(f"{last.isoformat()} 23:59:59.999999").cast("timestamp_ntz"))
-    storage = storage.where(F.col("usage_date") <= F.lit(last))
-    billing = billing.where(F.col("usage_date") <= F.lit(last))
-    spine = active_account_dates(metering, storage, billing, dates)
-    keys = ["account_id", "snapshot_date"]
+def _until(metering: DataFrame, storage: DataFrame, billing: DataFrame, last: dt.date) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The rows of each input up to the end of a day."""
+    return (metering.where(F.col("start_time") <= ts_lit(end_of_day(last))), storage.where(F.col("usage_date") <= F.lit(last)),
+            billing.where(F.col("usage_date") <= F.lit(last)))
+
 
-    trend = daily_snapshots(metering, billing, first, last, rates, default_rate).where(wanted).withColumn("has", F.lit(True))
+def _compute_and_storage(spine: DataFrame, metering: DataFrame, storage: DataFrame, billing: DataFrame, dates: list[dt.date],
+                         rates: Mapping[str, float], default_rate: float) -> tuple[DataFrame, DataFrame]:
+    """The compute row and the storage row of every account and date in ``spine``."""
+    first, last, keys = dates[0], dates[-1], ["account_id", "snapshot_date"]
+    trend = daily_snapshots(metering, billing, first, last, rates, default_rate).where(
+        F.col("snapshot_date").isin(dates)).withColumn("has", F.lit(True))
     compute_rows = spine.join(trend, keys, "left").select(
         *keys,
         *[F.when(F.col("has"), F.col(c)).when(F.col("in_billing"), F.lit(0)).alias(c)
@@ -151,6 +150,30 @@ def report_history(metering: DataFrame, storage: DataFrame, billing: DataFrame,
         *keys, *[F.when(F.col("has"), F.col(c)).otherwise(F.lit(0)).alias(c) for c in ("mtd", "forecast", "prior_month")],
         "change_pct",
     )
+    return compute_rows, storage_rows
+
+
+def account_report_history(metering: DataFrame, storage: DataFrame, billing: DataFrame, dates: Iterable[dt.date],
+                           rates: Mapping[str, float] = DEFAULT_RATES, default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """Format 1 rows as of the end of each of ``dates``."""
+    dates = sorted({parse_date(d) for d in dates})
+    metering, storage, billing = _until(metering, storage, billing, dates[-1])
+    spine = active_account_dates(metering, storage, billing, dates)
+    compute_rows, storage_rows = _compute_and_storage(spine, metering, storage, billing, dates, rates, default_rate)
+    return _rows(compute_rows, "account", "compute", F.col("account_id"), "currency").unionByName(
+        _rows(storage_rows, "account", "storage", F.lit(STORAGE_LABEL), "gib")).select(*HISTORY_COLUMNS)
+
+
+def report_history(metering: DataFrame, storage: DataFrame, billing: DataFrame, dates: Iterable[dt.date],
+                   rates: Mapping[str, float] = DEFAULT_RATES, default_rate: float = DEFAULT_RATE) -> DataFrame:
+    """Format 1 and Format 2 rows as of the end of each of ``dates``."""
+    dates = sorted({parse_date(d) for d in dates})
+    first, last = dates[0], dates[-1]
+    wanted = F.col("snapshot_date").isin(dates)
+    metering, storage, billing = _until(metering, storage, billing, last)
+    spine = active_account_dates(metering, storage, billing, dates)
+    keys = ["account_id", "snapshot_date"]
+    compute_rows, storage_rows = _compute_and_storage(spine, metering, storage, billing, dates, rates, default_rate)
     trailing_floor = _prior_month_start(first) - dt.timedelta(days=TRAILING_DAYS)
     sp = spend_history(billing.where(F.col("usage_date") >= F.lit(trailing_floor)), spine)
     total_rows = spine.join(sp.withColumn("has", F.lit(True)), keys, "left").select(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from costlens.functions.dates import DEFAULT_AS_OF, Period, date_spine, ts_lit
-from costlens.operators import as_written, digest, history, reports
+from costlens.operators import as_written, corrections, digest, history, reports
 from costlens.operators.daily import DAILY_COLUMNS, DAILY_SCHEMA, as_metering, daily_usage
 from costlens.operators.report_history import report_history
 from costlens.sources import ingest
@@ -136,6 +136,28 @@ def notify(spark: SparkSession, data_dir: str, report: str, as_of=DEFAULT_AS_OF,
     return queued.select("account_id", "channel", "payload")
 
 
+def corrected_digest_outbox(spark: SparkSession, data_dir: str, start="2024-03-01", end="2024-03-10", days: int = 3,
+                            warehouse: str | None = None) -> DataFrame:
+    """Queue each account's Format 1 digest, and again when late or restated metering changes what it was told.
+
+    Every run date covers its own report date and the ``days`` before it.  The outbox
+    remembers what was queued, so repeating a run queues nothing.  Nothing is sent
+    over the network.
+    """
+    warehouse = warehouse or default_warehouse(spark, data_dir)
+    ingest.merge_metering_files(spark, data_dir, warehouse)
+    tables, outbox = UsageTables.load(spark, data_dir), os.path.join(namespace_path(warehouse), "corrected_digests")
+    # The outbox is kept by report date.
+    by_report = lambda rows: rows.withColumnRenamed("report_date", "usage_date")
+    stored = lambda: read_days(spark, outbox, by_report(spark.createDataFrame([], corrections.OUTBOX_SCHEMA)).schema).withColumnRenamed(
+        "usage_date", "report_date").select(*corrections.OUTBOX_COLUMNS)
+    candidates = corrections.digests_by_run(
+        ingest.metering_changes(spark, warehouse), tables.storage, tables.billing, start, end, days)
+    write_days(by_report(corrections.changed_payloads(candidates, stored())), outbox)
+    runs = date_spine(start, end)
+    return stored().where(F.col("run_date").between(F.lit(runs[0]), F.lit(runs[-1])))
+
+
 def notify_resource_report(spark: SparkSession, data_dir: str, as_of=DEFAULT_AS_OF,
                            warehouse: str | None = None) -> DataFrame:
     """Daily notification with the Format 2 (resource) digest."""
