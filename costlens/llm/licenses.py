@@ -101,6 +101,7 @@ def license_mentions(docs: DataFrame) -> DataFrame:
     ``score`` is the highest priority among them, from 0 to 1.  Null and empty
     texts have no words and no labels.
     """
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        _scan, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_words long, n_base long, first_word long, "
-               "last_word long, base_labels string, labels string, score double")
+    # Ids travel as text: beside a null, numbers would become inexact.
+    found = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.make_valid_utf8("text").cast("binary").alias("text")).mapInPandas(
+        _scan, "doc_id string, n_words long, n_base long, first_word long, last_word long, base_labels string, labels string, score double")
+    return found.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

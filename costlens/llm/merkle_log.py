@@ -19,10 +19,11 @@ from functools import lru_cache
 
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as S
 
+from costlens.operators.ranking import with_positions
 from costlens.sources.storage_paths import shared_root
 
 ARITY = 8
@@ -110,25 +111,6 @@ def fold(digest: Column, path: Column) -> Column:
     return F.aggregate(levels, digest, lambda node, level: F.sha2(F.replace(level, F.lit("*"), node), 256))
 
 
-def _numbered(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``rows`` with ``at``, the place within ``tree`` from 0, and ``leaves``, the size of the tree.
-
-    Rows are dealt by ranges, numbered where they lie and shifted by what lies
-    before, so a tree that holds most rows spreads over tasks like any other.
-    """
-    by = ["tree", *order, "_tie"]
-    placed = (
-        rows.withColumn("_tie", F.monotonically_increasing_id()).repartitionByRange(*by).sortWithinPartitions(*by)
-        .withColumn("_row", F.monotonically_increasing_id()).withColumn("_part", F.shiftright("_row", 33)).checkpoint()
-    )
-    tree = Window.partitionBy("tree")
-    starts = placed.groupBy("tree", "_part").agg(F.min("_row").alias("first"), F.count("*").alias("n")).select(
-        "tree", "_part", (F.sum("n").over(tree.orderBy("_part")) - F.col("n") - F.col("first")).alias("_shift"),
-        F.sum("n").over(tree).alias("leaves"))
-    return placed.join(starts, ["tree", "_part"]).withColumn("at", F.col("_row") + F.col("_shift")).drop(
-        "_row", "_part", "_shift", "_tie")
-
-
 def _build(block: pd.DataFrame) -> pd.DataFrame:
     block = block.sort_values("at")
     first = block.iloc[0]
@@ -205,11 +187,11 @@ def write_manifest(spark: SparkSession, rows: DataFrame, folder: str, group: str
     shared_root(spark)
     named = rows.drop("tree", "at", "leaves", "path", "subroot", "root").withColumn(
         "tree", F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")))
-    _numbered(named.checkpoint(), order).write.parquet(f"{folder}/rows")
+    with_positions(named.checkpoint(), "tree", [F.col(c) for c in order], "at", "leaves").write.parquet(f"{folder}/rows")
     _write_log(spark.read.parquet(f"{folder}/rows"), f"{folder}/groups")
     ended = spark.read.schema(SEGMENT).parquet(f"{folder}/groups").where(F.col("leaves") <= BLOCK)
     subroots = ended.select(F.lit("").alias("tree"), F.col("tree").alias("name"), F.col("top").alias("digest"))
-    _numbered(subroots, ["name"]).write.parquet(f"{folder}/subroots")
+    with_positions(subroots, "tree", [F.col("name")], "at", "leaves").write.parquet(f"{folder}/subroots")
     _write_log(spark.read.parquet(f"{folder}/subroots"), f"{folder}/all")
 
 

@@ -27,11 +27,11 @@ from costlens.sources.storage_paths import shared_root
 CURVES = 4
 PROJECTED, BITS = 3, 10
 WINDOW = 0.5           # share of all vectors that a window spans
-LEAST_WINDOW = 2_000   # vectors; smaller tables are searched whole
+LEAST_WINDOW = 20      # times k: vectors that a window spans at least
 SAMPLE = 10_000        # vectors that tell how keys are spread
 QUERIES = 20_000       # queries sent to the partitions at once
 STEP = 400             # queries scored at once in a task
-SPARE = 6              # candidates kept beyond k, against rounding
+ROUNDING = 1e-9        # by which rough scores may be off; all candidates so near to the k-th are ranked exactly
 
 
 class Curves:
@@ -88,10 +88,10 @@ def _search(shared, k: int):
                     some = asked[start:start + STEP]
                     scores = units[some] @ unit.T
                     scores[(keys < low[curve][some, None]) | (keys > high[curve][some, None])] = -np.inf
-                    most = min(k + SPARE, len(ids))
-                    near = np.argpartition(-scores, most - 1, axis=1)[:, :most]
+                    last = len(ids) - min(k + 1, len(ids))      # one more than k, as the query may find itself
+                    bound = np.partition(scores, last, axis=1)[:, last] - ROUNDING
                     for row, query in enumerate(some):
-                        inside = near[row][scores[row, near[row]] > -np.inf]
+                        inside = np.flatnonzero((scores[row] >= bound[row]) & (scores[row] > -np.inf))
                         found, exact = best(ids, points, inside, queries[query], vectors[query])
                         out.append(pd.DataFrame({"query_id": queries[query], "vec_id": found, "score": exact}))
                 if out:
@@ -128,7 +128,7 @@ def nearest(spark: SparkSession, vectors: DataFrame, asked: DataFrame, k: int =
     orders = Curves(dims, curves)
     sample = _unit(np.array([r["vector"] for r in points.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).collect()]))
     spread = [np.sort(orders.keys(sample, curve)) for curve in range(curves)]
-    half = max(window, LEAST_WINDOW / total) / 2
+    half = max(window, LEAST_WINDOW * k / total) / 2
     placed = points.mapInPandas(_place(orders), "vec_id long, vector array<double>, curve int, key long").repartitionByRange("curve", "key")
 
     queries = valid(asked).where(F.size("vector") == dims)

@@ -144,9 +144,11 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, end_id:
     document before it), ``length, ids_crc32, doc_tokens, sequence_id, offset``
     (its place in the sequence) and, if asked for, ``ids`` (little-endian
     unsigned 32-bit).  Null and empty texts are the end id alone.
+    Rows with a repeated or null ``doc_id`` are packed like all others.
     """
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    schema = f"doc_id {kind}, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
+    schema = "doc_id string, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
     shared = spark.sparkContext.broadcast(tokenizer)
-    return docs.select("doc_id", "text").mapInPandas(
+    # Ids travel as text: beside a null, numbers would become inexact.
+    pieces = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.make_valid_utf8("text").alias("text")).mapInPandas(
         _pack(shared, end_id.to_bytes(4, "little"), capacity, with_ids), schema + (", ids binary" if with_ids else ""))
+    return pieces.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))

@@ -26,7 +26,7 @@ from costlens.sources.storage_paths import shared_root
 
 SHARD_BYTES = 8_000_000      # text per index row, or one longer document
 BLOCK_BYTES = 4_000_000      # benchmark text searched for at once
-GAP = 64                     # unused positions between documents; slop stays below it
+GAP = 64                     # unused positions between documents, which no match may bridge
 CANDIDATES = 2_000_000       # places checked at once
 _MATCHES = "doc_id long, item int, first int, last int"
 
@@ -175,8 +175,8 @@ def find_passages(spark: SparkSession, index: DataFrame, items: DataFrame, windo
     occurrences of one item's windows.  An item of fewer words than ``window``
     is one window; null texts and texts without words match nothing.
     """
-    if not 0 <= slop < GAP:
-        raise ValueError(f"slop must be between 0 and {GAP - 1}")
+    if slop < 0 or slop and window + 2 * slop > GAP:
+        raise ValueError(f"slop must not be negative, and window + 2 * slop not above {GAP}")
     items = items.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks, found = -(-size // BLOCK_BYTES), []
@@ -202,8 +202,14 @@ def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, window
     """Per document, the words inside any benchmark window and the items they come from.
 
     Returns ``doc_id, n_words, n_hit, item_ids`` (distinct, sorted as strings).
-    A document without matches has 0 hits and no items.
+    A document without matches has 0 hits and no items.  Rows without ``doc_id``
+    are searched too; of rows that share an id each counts the hits of all.
     """
+    nameless = docs.where("doc_id is null")
+    if not nameless.isEmpty():
+        keyed = nameless.select(T.document_key().alias("doc_id"), "text")
+        found = contamination(spark, keyed, items, window, slop).withColumn("doc_id", F.lit(None).cast("long"))
+        return contamination(spark, docs.where("doc_id is not null"), items, window, slop).unionByName(found)
     index = build_index(spark, docs)
     passages = find_passages(spark, index, items, window, slop)
     covered = F.aggregate(

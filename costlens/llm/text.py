@@ -11,6 +11,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 _KEEP = b"0123456789abcdefghijklmnopqrstuvwxyz"
 # Lower-case A-Z; every other ASCII character that is no digit or letter becomes a space.
@@ -19,6 +21,11 @@ _PLAIN = bytes(
 )
 
 
+def document_key() -> Column:
+    """``doc_id``, or for a row without one a large number that follows from its text, so that equal texts share it."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62))
+
+
 def plain_words(text: bytes | None) -> list[bytes]:
     """Lower-cased runs of ASCII digits and letters and of all non-ASCII characters."""
     return text.translate(_PLAIN).split() if text else []

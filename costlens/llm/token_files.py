@@ -20,6 +20,7 @@ from functools import cached_property
 import numpy as np
 import pandas as pd
 import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -29,6 +30,7 @@ from costlens.llm.tokens import Encoder
 MAGIC = b"WVM1"
 SHARD_TOKENS = 4_000_000     # tokens per shard, or one longer document
 CHUNK_BYTES = 4_000_000
+NO_ID = -(1 << 63)           # stands for a missing document id in a file
 
 
 class WaveletMatrix:
@@ -142,11 +144,14 @@ def read_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
 def _shards(tokenizer, end: bytes):
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encoder, docs, held, size = Encoder.of(tokenizer.value), [], [], 0
+        number = TaskContext.get().partitionId() << 32       # shards ascend with the documents
 
         def shard() -> pd.DataFrame:
+            nonlocal number
+            number += 1
             lengths = np.array([len(h) // 4 for h in held], np.int64)
             content = write_shard(np.array(docs, np.int64), lengths, np.frombuffer(b"".join(held), "<u4"))
-            return pd.DataFrame({"first_doc": [docs[0]], "n_tokens": [int(lengths.sum())], "content": [content]})
+            return pd.DataFrame({"shard": [number], "n_tokens": [int(lengths.sum())], "content": [content]})
 
         for frame in T.slices(frames, "text", CHUNK_BYTES):
             for doc_id, ids in zip(frame["doc_id"], encoder.encode_batch(frame["text"].tolist())):
@@ -166,23 +171,23 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, path
     """Tokenize all documents (``doc_id``, ``text``) in ascending id order and write their shards to ``path``.
 
     Each document ends in ``end_id``; null and empty texts are that id alone.
-    Rows without ``doc_id`` are left out.
+    Rows without ``doc_id`` come first.  Repeated ids are separate documents.
     """
     shared = spark.sparkContext.broadcast(tokenizer)
-    ordered = docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange(
+    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.make_valid_utf8("text").alias("text")).repartitionByRange(
         "doc_id").sortWithinPartitions("doc_id")
     # The shards are compressed already.
-    ordered.mapInPandas(_shards(shared, end_id.to_bytes(4, "little")), "first_doc long, n_tokens long, content binary").write.option(
+    ordered.mapInPandas(_shards(shared, end_id.to_bytes(4, "little")), "shard long, n_tokens long, content binary").write.option(
         "compression", "uncompressed").parquet(path)
 
 
 def _documents(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for frame in frames:
-        for first, content in zip(frame["first_doc"], frame["content"]):
+        for shard, content in zip(frame["shard"], frame["content"]):
             docs, lengths, matrix = read_shard(content)
             raw, ends = memoryview(matrix.decode().tobytes()), np.cumsum(lengths)
             yield pd.DataFrame({
-                "first_doc": first, "doc_id": docs, "before": ends - lengths, "n_tokens": lengths,
+                "shard": shard, "doc_id": docs, "before": ends - lengths, "n_tokens": lengths,
                 "ids_crc32": [zlib.crc32(raw[4 * (e - n):4 * e]) for e, n in zip(ends.tolist(), lengths.tolist())],
             })
 
@@ -191,7 +196,7 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """The documents found in token files: ``doc_id, start`` (ids before it in all files), ``n_tokens, ids_crc32``."""
     files = spark.read.parquet(path)
     # One small row per shard, so a single window orders them all.
-    starts = files.select("first_doc", (F.sum("n_tokens").over(Window.orderBy("first_doc")) - F.col("n_tokens")).alias("at"))
-    docs = files.select("first_doc", "content").mapInPandas(
-        _documents, "first_doc long, doc_id long, before long, n_tokens long, ids_crc32 long")
-    return docs.join(starts, "first_doc").select("doc_id", (F.col("at") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")
+    starts = files.select("shard", (F.sum("n_tokens").over(Window.orderBy("shard")) - F.col("n_tokens")).alias("at"))
+    docs = files.select("shard", "content").mapInPandas(
+        _documents, "shard long, doc_id long, before long, n_tokens long, ids_crc32 long")
+    return docs.join(starts, "shard").select(F.nullif("doc_id", F.lit(NO_ID)).alias("doc_id"), (F.col("at") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

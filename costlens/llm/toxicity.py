@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,7 +68,7 @@ class SeverityModel:
         for word in words:
             found = self.known.get(word)
             if found is None:
-                found = self.known[word] = [p for p in parts(word.decode()) if p in self.parts]
+                found = self.known[word] = [p for p in parts(word.decode(errors="replace")) if p in self.parts]
             for part in found:
                 counts[part] = counts.get(part, 0) + 1
         total = sum(self.weights.get(name, 0.0) for name in features(counts))
@@ -109,7 +110,7 @@ def _sampled_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for text, toxic in zip(frame["text"], frame["toxic"]):
             words = T.plain_words(text)
             if words:
-                counts = Counter(part for word in words for part in parts(word.decode()))
+                counts = Counter(part for word in words for part in parts(word.decode(errors="replace")))
                 # Copies of one text share their smallest shingle and count once.
                 mark = T.ngram_hashes(T.word_hashes(words), min(5, len(words))).min()
                 rows.append((int(mark.view(np.int64)), toxic, len(words), features(counts)))
@@ -173,18 +174,19 @@ def score(spark: SparkSession, docs: DataFrame, model: SeverityModel, rejected_a
             yield pd.DataFrame({"doc_id": frame["doc_id"], "severity": reach.sum(1), "toxic_chance": reach[:, 0],
                                 "toxic": reach[:, 0] >= rejected_at})
 
-    kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInPandas(
-        grade, f"doc_id {kind}, severity double, toxic_chance double, toxic boolean")
+    # Ids travel as text: beside a null, numbers would become inexact.
+    graded = docs.select(F.col("doc_id").cast("string").alias("doc_id"), F.col("text").cast("binary").alias("text")).mapInPandas(
+        grade, "doc_id string, severity double, toxic_chance double, toxic boolean")
+    return graded.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
 
 
 def without_toxic(spark: SparkSession, docs: DataFrame, model: SeverityModel, rejected_at: float = 0.5) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``text`` stays below ``rejected_at``; nothing is shuffled."""
     shared = spark.sparkContext.broadcast(model)
 
-    def keep(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            chance = [shared.value.reach(T.plain_words(t.encode() if t else None))[0] for t in frame["text"]]
-            yield frame[np.array(chance, float) < rejected_at]
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").cast(pa.binary()).to_pylist()
+            yield batch.filter(pa.array([bool(shared.value.reach(T.plain_words(t))[0] < rejected_at) for t in texts], pa.bool_()))
 
-    return docs.mapInPandas(keep, docs.schema)
+    return docs.mapInArrow(keep, docs.schema)
