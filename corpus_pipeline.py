@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from costlens.llm import near_duplicates, packing, phrase_index, repeats, tokens, toxicity
+from costlens.llm import text as T
 from costlens.llm.queries import table
 from costlens.sources.storage_paths import shared_root
 
@@ -30,8 +31,11 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of every group that shares 80 % of its five-word shingles."""
-    groups = near_duplicates.near_duplicates(spark, docs, shingle_words=5, percent=80)
-    return docs.join(groups.where("not kept").select("doc_id"), "doc_id", "left_anti").select(*COLUMNS)
+    # Documents without id go by their text, so equal ones are one document.
+    keyed = docs.where("doc_id is not null").unionByName(docs.where("doc_id is null").dropDuplicates(["text"])).withColumn(
+        "key", T.document_key())
+    groups = near_duplicates.near_duplicates(spark, keyed.select(F.col("key").alias("doc_id"), "text"), shingle_words=5, percent=80)
+    return keyed.join(groups.where("not kept").select(F.col("doc_id").alias("key")), "key", "left_anti").select(*COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -43,9 +47,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Leave out documents that hold ten consecutive words of a benchmark item."""
-    index = phrase_index.build_index(spark, docs)
+    # Rows go by their id and text together, so a missing or repeated id neither hides a row nor condemns another.
+    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
+    index = phrase_index.build_index(spark, keyed.select(F.col("key").alias("doc_id"), "text"))
     found = phrase_index.find_passages(spark, index, table(spark, folder, "benchmark"), window=10)
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*COLUMNS)
+    return keyed.join(found.select(F.col("doc_id").alias("key")).distinct(), "key", "left_anti").select(*COLUMNS)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
