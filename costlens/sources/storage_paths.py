@@ -64,6 +64,13 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file, on any file system that Spark reads."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isFile())
+
+
 def sub_folders(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in ``path``; none if it does not exist."""
     root = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -6,6 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from costlens.sources.storage_paths import is_file
 from costlens.sources.tables import SCHEMAS, table_path
 
 
@@ -21,7 +22,7 @@ def read_export_stream(spark: SparkSession, data_dir: str, name: str, max_files_
     reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path) or "://" in path:
+    if not is_file(spark, path):
         return reader.parquet(path)
     folder, file_name = os.path.split(path)
     return reader.option("pathGlobFilter", file_name).parquet(folder)
