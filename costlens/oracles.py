@@ -11,9 +11,11 @@ from costlens.operators import (
     batches_sql,
     changes_sql,
     compute_sql,
+    day_series_sql,
     history_sql,
     reports_sql,
     spend_sql,
+    statements_sql,
     storage_sql,
     usage_sql,
 )
@@ -98,4 +100,8 @@ ORACLE_SQL: dict[str, str] = {
     "notify_account_report": reports_sql.NOTIFY_ACCOUNT_REPORT,
     "handle_report_batches": batches_sql.HANDLE_REPORT_BATCHES,
     "streaming_request_status": streaming_sql.STREAMING_REQUEST_STATUS,
+    "cost_explorer_cube": statements_sql.COST_EXPLORER_CUBE,
+    "chargeback_statement": statements_sql.CHARGEBACK_STATEMENT,
+    "missing_usage_days": day_series_sql.MISSING_USAGE_DAYS,
+    "usage_level_shifts": day_series_sql.USAGE_LEVEL_SHIFTS,
 }

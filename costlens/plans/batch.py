@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from costlens.functions.dates import DEFAULT_AS_OF
 from costlens.operators import (
-    allocation, approx, as_written, audit, batches, budgets, compute, digest, forecasting, history, merge, pricing, reports,
-    revisions, spend, storage, usage,
+    allocation, approx, as_written, audit, batches, budgets, compute, day_series, digest, forecasting, history, merge, pricing,
+    reports, revisions, spend, statements, storage, usage,
 )
 from costlens.sources.tables import UsageTables, read_table
 
@@ -469,3 +469,25 @@ def digest_delivery_audit(spark, data_dir):
     """Days on which an account got its digest, a failed one or none."""
     t = _t(spark, data_dir)
     return audit.digest_delivery_audit(t.requests, t.accounts)
+
+
+def cost_explorer_cube(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Billed cost per month with every subtotal by organization, account, region and usage type."""
+    return statements.cost_explorer_cube(_t(spark, data_dir).billing, as_of)
+
+
+def chargeback_statement(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Every billed amount of a month, charged to the resource or database behind it."""
+    t = _t(spark, data_dir)
+    return statements.chargeback_statement(t.metering, t.storage, t.billing, as_of)
+
+
+def missing_usage_days(spark, data_dir, as_of=DEFAULT_AS_OF):
+    """Runs of days without storage or billing rows."""
+    t = _t(spark, data_dir)
+    return day_series.missing_usage_days(t.storage, t.billing, as_of)
+
+
+def usage_level_shifts(spark, data_dir, as_of=DEFAULT_AS_OF, min_days=7):
+    """The day since when each resource has used more or less credits a day."""
+    return day_series.usage_level_shifts(_t(spark, data_dir).metering, as_of, min_days)
