@@ -104,4 +104,5 @@ ORACLE_SQL: dict[str, str] = {
     "chargeback_statement": statements_sql.CHARGEBACK_STATEMENT,
     "missing_usage_days": day_series_sql.MISSING_USAGE_DAYS,
     "usage_level_shifts": day_series_sql.USAGE_LEVEL_SHIFTS,
+    "streaming_budget_alerts": streaming_sql.STREAMING_BUDGET_ALERTS,
 }

@@ -67,7 +67,7 @@ def duck_views(folder: str):
     import duckdb
 
     con = duckdb.connect()
-    for name in ("accounts", "metering_history", "storage_usage_daily", "currency_usage_daily", "report_requests"):
+    for name in ("accounts", "metering_history", "storage_usage_daily", "currency_usage_daily", "report_requests", "budgets"):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con

@@ -5,7 +5,7 @@ import pytest
 from conftest import assert_same_rows, duck_views, sf_dir, spark_rows
 from costlens.oracles import ORACLE_SQL
 from costlens.plans import batch, refresh
-from costlens.streaming import metering_stream, requests_stream
+from costlens.streaming import budget_stream, metering_stream, requests_stream
 
 JOB = {name: getattr(batch, name, None) or getattr(refresh, name, None) for name in ORACLE_SQL}
 JOB["digest"] = batch.digest_text
@@ -15,12 +15,13 @@ JOB["ingest_report_requests"] = requests_stream.ingest_report_requests_stream
 JOB["streaming_request_status"] = requests_stream.streaming_request_status
 JOB["incremental_daily_usage"] = metering_stream.incremental_daily_usage
 JOB["streaming_account_mtd"] = metering_stream.streaming_account_mtd
+JOB["streaming_budget_alerts"] = budget_stream.streaming_budget_alerts
 
 
 STATEFUL = {"ingest_metering_history", "ingest_storage_usage", "ingest_currency_usage", "incremental_daily_usage",
             "streaming_account_mtd", "refresh_trend_reports", "daily_snapshots", "resource_daily_snapshots",
             "merge_metering_history", "metering_change_log", "metering_daily_rollup", "ingest_report_requests", "notify_resource_report",
-            "notify_account_report", "streaming_request_status"}
+            "notify_account_report", "streaming_request_status", "streaming_budget_alerts"}
 
 
 FOLDERS = ["sf0.01", "odd"]
