@@ -12,6 +12,7 @@ element the word counts and link densities of a block and its neighbours do.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
@@ -24,7 +25,8 @@ from pyspark.sql import functions as F
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
     "h1 h2 h3 h4 h5 h6 head header hr html li main menu nav ol p pre section summary table tbody tfoot thead tr ul".split())
-_SKIPPED = frozenset("script style noscript template title textarea select button svg math iframe object canvas".split())
+_SKIPPED = frozenset(
+    "script style noscript template title textarea select button svg annotation annotation-xml iframe object canvas".split())
 _ASIDE = frozenset("nav aside footer form menu dialog".split())
 _HOLDERS = _ASIDE | frozenset("article main header div section ul ol table details figure".split())
 _ASIDE_ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert menu".split())
@@ -39,7 +41,6 @@ _ASIDE_NAMES = frozenset(
 _OTHER_ARTICLES = frozenset(
     "ad ads advert advertisement comment comments disqus popup promo promoted related replies reply respond sidebar sponsor sponsored "
     "widget widgets side-bar comment-list comments-area related-posts related-articles ad-container ad-slot".split())
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _UNFINISHED = re.compile(r"<[a-zA-Z/!][^<>]*$")     # a tag cut off by the end of the page
 MAIN, PLAIN, ASIDE = 2, 1, 0
 LEAST_BLOCKS = 4     # training blocks behind a leaf of the tree
@@ -65,17 +66,63 @@ def _place(tag: str, attrs: dict[str, str], around: int) -> int:
     return around
 
 
+_START, _END, _TEXT = range(3)
+
+
+def _ends_of_skipped(events: list[tuple]) -> dict[int, int]:
+    """Where each skipped element stops, by the index of its start: after its end tag or, without one, at the next block."""
+    ends, unclosed = {}, []
+    stack: list[tuple[str, int]] = []
+    depth = Counter()
+    for at, (kind, tag, _) in enumerate(events):
+        if kind == _TEXT or tag not in _SKIPPED and tag not in _HOLDERS:
+            continue
+        if kind == _START:
+            stack.append((tag, at))
+            depth[tag] += 1
+        elif depth[tag]:
+            inner = None
+            while inner != tag:
+                inner, start = stack.pop()
+                depth[inner] -= 1
+                if inner in _SKIPPED:
+                    if inner == tag:
+                        ends[start] = at + 1
+                    else:
+                        unclosed.append(start)
+    unclosed += [start for tag, start in stack if tag in _SKIPPED]
+    following = len(events)
+    waiting = sorted(unclosed)
+    for at in range(len(events) - 1, -1, -1):
+        if not waiting:
+            break
+        if waiting[-1] == at:
+            ends[waiting.pop()] = following
+        elif events[at][0] != _TEXT and events[at][1] in _BLOCKS:
+            following = at
+    return ends
+
+
 class _Blocks(HTMLParser):
     """Collects ``(text, words, linked words, place)`` per block; place is MAIN, PLAIN or ASIDE."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
+        self.events: list[tuple] = []
         self.found: list[tuple[str, int, int, int]] = []
         self.open: list[tuple[str, int, int]] = []      # tag, place, and the place if forms were plain elements
         self.formless: list[int] = []
         self.text: list[str] = []
         self.linked = self.links = 0
-        self.skipping = ""
+
+    def handle_starttag(self, tag, attrs):
+        self.events.append((_START, tag, attrs))
+
+    def handle_endtag(self, tag):
+        self.events.append((_END, tag, None))
+
+    def handle_data(self, data):
+        self.events.append((_TEXT, None, data))
 
     def _end_block(self) -> None:
         words = "".join(self.text).split()
@@ -85,12 +132,7 @@ class _Blocks(HTMLParser):
             self.formless.append(max(formless, ASIDE))
         self.text, self.linked = [], 0
 
-    def handle_starttag(self, tag, attrs):
-        if self.skipping:
-            return
-        if tag in _SKIPPED:
-            self.skipping = tag
-            return
+    def _start(self, tag: str, attrs: list[tuple]) -> None:
         if tag == "a":
             self.links = 1      # links do not nest
         elif tag in ("br", "td", "th"):
@@ -107,11 +149,7 @@ class _Blocks(HTMLParser):
             else:
                 self.open.append((tag, inner, inner))
 
-    def handle_endtag(self, tag):
-        if self.skipping:
-            if tag == self.skipping:
-                self.skipping = ""
-            return
+    def _end(self, tag: str) -> None:
         if tag == "a":
             self.links = 0
         if tag in _BLOCKS:
@@ -122,14 +160,24 @@ class _Blocks(HTMLParser):
                     del self.open[at:]
                     break
 
-    def handle_data(self, data):
-        if not self.skipping:
-            self.text.append(data)
-            if self.links:
-                self.linked += len(data.split())
-
     def close(self):
         super().close()
+        skipped = _ends_of_skipped(self.events)
+        at = 0
+        while at < len(self.events):
+            kind, tag, value = self.events[at]
+            if at in skipped:
+                at = skipped[at]
+                continue
+            if kind == _START:
+                self._start(tag, value)
+            elif kind == _END:
+                self._end(tag)
+            else:
+                self.text.append(value)
+                if self.links:
+                    self.linked += len(value.split())
+            at += 1
         self._end_block()
         # A form around most of the text is the frame of the page, not something to fill in.
         moved = sum(block[1] for block, place in zip(self.found, self.formless) if block[3] != place)
@@ -280,7 +328,8 @@ def _extract(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def extract_pages(pages: DataFrame) -> DataFrame:
     """``page_id, url, text, n_chars`` of every page (``page_id``, ``url``, ``html``).
 
-    White space inside a block becomes one space.  Pages without main text, and
+    White space inside a block becomes one space.  Scripts, controls and embedded
+    objects are left out; one whose end tag is missing ends at the next block.  Pages without main text, and
     null or empty ones, give an empty text.
     """
     kinds = {f.name: f.dataType.simpleString() for f in pages.schema}

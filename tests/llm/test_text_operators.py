@@ -130,6 +130,24 @@ def test_page_in_a_form_without_article():
     assert pages.main_text(f"<form><ul><li><a>Home</a><li><a>News</a></ul><p>{text}<p>{text}</form>").count("good number") == 4
 
 
+@pytest.mark.parametrize("tag", ["object", "button", "select", "svg", "canvas", "noscript", "template"])
+def test_text_after_an_element_without_end_tag_stays(tag):
+    page = f"<nav>Home</nav><article><p>One is here.<p>Two <{tag}>label<p>Three is here.</p><p>Four.</p></article><footer>Legal</footer>"
+    assert pages.main_text(page) == "One is here.\n\nTwo\n\nThree is here.\n\nFour."
+    nested = f"<article><p>One <{tag}>a<{tag}>b</{tag}>c<div>d</div></{tag}> two.</article>"
+    assert pages.main_text(nested) == "One two."
+
+
+def test_formulas_are_text():
+    formula = "<math><mi>x</mi><mo>=</mo><mn>1</mn><annotation>x=1</annotation></math>"
+    assert pages.main_text(f"<article><p>Let {formula} hold.</article>") == "Let x=1 hold."
+
+
+def test_many_elements_without_end_tag_take_linear_time():
+    page = "<article><p>One." + "<svg><button><div>" * 30_000 + "</nav></svg>" * 30_000 + "<p>Two.</article>"
+    assert pages.main_text(page).startswith("One.")
+
+
 # Whole pages without article tags, made up for the test: ``-`` starts clutter, ``+`` main text, and [] are links.
 PLAIN_PAGES = ["""
 - [Home]
