@@ -177,11 +177,14 @@ def find_passages(spark: SparkSession, index: DataFrame, items: DataFrame, windo
     """
     if slop < 0 or slop and window + 2 * slop > GAP:
         raise ValueError(f"slop must not be negative, and window + 2 * slop not above {GAP}")
-    items = items.where("text is not null").select("item_id", F.col("text").cast("binary").alias("text"))
-    size = items.agg(F.sum(F.length("text"))).first()[0] or 0
+    items = items.where("text is not null").select(
+        "item_id", F.col("text").cast("binary").alias("text"), F.sha2(F.col("text").cast("binary"), 256).alias("key"))
+    # Each text is searched for once, however many items repeat it.
+    texts = items.select("key", "text").dropDuplicates(["key"])
+    size = texts.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks, found = -(-size // BLOCK_BYTES), []
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
+        rows = texts.where(F.pmod(F.xxhash64("key"), F.lit(blocks)) == block).collect()
         phrases = Phrases([bytes(r["text"]) for r in rows], window)
         counts = np.zeros(len(phrases.terms), np.int64)
         terms = spark.sparkContext.broadcast(phrases.terms)
@@ -189,13 +192,12 @@ def find_passages(spark: SparkSession, index: DataFrame, items: DataFrame, windo
                         .groupBy("term").agg(F.sum("n")).toLocalIterator()):
             counts[term] = n
         phrases.rarest_first(counts)
-        names = spark.createDataFrame([(i, r["item_id"]) for i, r in enumerate(rows)],
-                                      f"item int, item_id {items.schema['item_id'].dataType.simpleString()}")
+        keys = spark.createDataFrame([(i, r["key"]) for i, r in enumerate(rows)], "item int, key string")
         matches = index.mapInPandas(_search(spark.sparkContext.broadcast(phrases), slop), _MATCHES)
-        found.append(matches.join(F.broadcast(names), "item").select("doc_id", "item_id", "first", "last"))
+        found.append(matches.join(F.broadcast(keys), "item").select("doc_id", "key", "first", "last"))
     if not found:
         return spark.createDataFrame([], "doc_id long, item_id string, first int, last int")
-    return reduce(DataFrame.unionByName, found)
+    return reduce(DataFrame.unionByName, found).join(items.select("item_id", "key"), "key").select("doc_id", "item_id", "first", "last")
 
 
 def contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, window: int = 10, slop: int = 0) -> DataFrame:

@@ -27,6 +27,17 @@ def test_passages_exact_and_near(spark, documents, prose):
         phrase_index.find_passages(spark, phrase_index.build_index(spark, documents(texts)), items, slop=1000)
 
 
+def test_items_that_repeat_a_text_are_searched_for_once(spark, documents, prose, monkeypatch):
+    item, other = prose(12), prose(15)
+    items = spark.createDataFrame([(n, item) for n in range(300)] + [(300, other)], "item_id long, text string")
+    index = phrase_index.build_index(spark, documents([f"{prose(5)} {item} {prose(5)}", other, prose(30)]))
+    searched, prepare = [], phrase_index.Phrases.__init__
+    monkeypatch.setattr(phrase_index.Phrases, "__init__", lambda self, texts, window: searched.extend(texts) or prepare(self, texts, window))
+    found = {(r["doc_id"], r["item_id"]) for r in phrase_index.find_passages(spark, index, items).collect()}
+    assert found == {(0, n) for n in range(300)} | {(1, 300)}
+    assert sorted(searched) == sorted([item.encode(), other.encode()])
+
+
 def test_license_scan():
     assert licenses.scan(None) == (0, 0, None, None, "", "", 0)
     text = b"See the MIT License. GNU General Public License, version 3; the mit  license"
