@@ -18,8 +18,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from costlens.operators.changes import CHANGE_SCHEMA, change_log
-from costlens.operators.merge import METERING_COLUMNS, is_merged, merge_metering
+from costlens.operators.changes import CHANGE_SCHEMA, changes_of_merge, merge_deliveries
+from costlens.operators.merge import METERING_COLUMNS, is_merged
 from costlens.sources.day_tables import read_beside, read_days, refresh_derived, write_days
 from costlens.sources.storage_paths import path_exists, shared_root
 from costlens.sources.tables import SCHEMAS, table_path
@@ -218,10 +218,12 @@ def merge_into_metering_table(spark: SparkSession, new_rows: DataFrame, table: s
         incoming = incoming.withMetadata("inserted_at", {})
     days = _days(incoming.select(F.to_date("start_time").alias("usage_date")))
     stored = read_days(spark, table, SCHEMAS["metering_history"], days).select(*METERING_COLUMNS)
+    merged = merge_deliveries(stored, incoming)
     if log_changes:
-        beside["changes"] = change_log(stored, incoming)
-    merged = merge_metering(stored.unionByName(incoming), force=True).withColumn("usage_date", F.to_date("start_time"))
-    write_days(merged, table, days, **beside)
+        beside["changes"] = changes_of_merge
+    else:
+        merged = merged.drop("was_stored", "others")
+    write_days(merged, table, days, placed=True, **beside)
 
 
 def merged_table(warehouse: str) -> str:

@@ -8,7 +8,7 @@ import pytest
 
 from conftest import assert_same_rows, spark_rows
 from costlens.operators import history, reports
-from costlens.operators.changes import change_log
+from costlens.operators.changes import change_log, changes_of_merge, merge_deliveries
 from costlens.operators.merge import METERING_COLUMNS, merge_metering
 from costlens.plans import refresh
 from costlens.sources import day_tables, ingest
@@ -67,6 +67,20 @@ def test_change_log_by_hand(spark):
     assert [tuple(r) for r in got] == [(dt.date(2024, 3, 3), "A1", dt.date(2024, 3, 1), 1, 1, Decimal(4), Decimal(7))]
 
 
+def test_a_merge_moves_rows_once_and_logs_the_same_changes(spark):
+    # Deliveries made up for the test: restated, repeated, older and new versions, two of them in one load.
+    versions = [(4, "2024-03-01 10:00:00"), (4, "2024-03-02 10:00:00"), (6, "2024-03-03 10:00:00"), (7, "2024-03-03 12:00:00"), (5, "2024-02-28 10:00:00")]
+    rows = [restated("WH_A", f"2024-03-0{day} 0{hour}:00:00", credits, inserted)
+            for day in (1, 2) for hour in (7, 8) for credits, inserted in versions[hour - 7:]]
+    incoming = spark.createDataFrame(rows + rows[:2], METERING_HISTORY)
+    stored = spark.createDataFrame([rows[0], restated("WH_A", "2024-03-05 08:00:00", 3, "2024-03-05 10:00:00")], METERING_HISTORY)
+    merged = merge_deliveries(stored, incoming)
+    plan = merged._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
+    assert_same_rows(spark_rows(merged.select(*METERING_COLUMNS)), spark_rows(merge_metering(stored.unionByName(incoming), force=True)))
+    assert_same_rows(spark_rows(changes_of_merge(merged)), spark_rows(change_log(stored, incoming)))
+
+
 def test_reports_and_snapshots_follow_restatements(spark, tmp_path, monkeypatch):
     landing, wh = tmp_path / "exports", str(tmp_path / "wh")
     accounts, metering, storage, billing = tables(spark)
