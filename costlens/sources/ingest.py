@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from costlens.operators.changes import CHANGE_SCHEMA, changes_of_merge, merge_deliveries
 from costlens.operators.merge import METERING_COLUMNS, is_merged
-from costlens.sources.day_tables import read_beside, read_days, refresh_derived, write_days
+from costlens.sources.day_tables import exists, read_beside, read_days, refresh_derived, write_days
 from costlens.sources.storage_paths import path_exists, shared_root
 from costlens.sources.tables import SCHEMAS, table_path
 
@@ -164,11 +164,22 @@ def ingest_metering_history(spark: SparkSession, landing_dir: str, warehouse: st
     return read_days(spark, table, good.schema).select(*columns)
 
 
-def _upsert_days(spark: SparkSession, incoming: DataFrame, table: str, replace_keys: list[str], log: DataFrame) -> None:
-    """Replace, within the days of ``incoming``, stored rows matching ``replace_keys``."""
-    days = _days(incoming)
-    kept = read_days(spark, table, incoming.schema, days).join(incoming.select(*replace_keys).distinct(), replace_keys, "left_anti")
-    write_days(kept.unionByName(incoming), table, days, files=log)
+def distinct_by_day(rows: DataFrame, keys: list[str], unique: list[str] | None) -> DataFrame:
+    """Drop repeats by ``unique`` from rows dealt out by ranges of ``keys``, the day first.
+
+    Rows move before they are compared, so a task sorts its range only, never all rows of a file.
+    """
+    return rows.repartitionByRange(*keys).dropDuplicates(unique)
+
+
+def _upsert_days(spark: SparkSession, incoming: DataFrame, table: str, replace_keys: list[str], unique: list[str] | None,
+                 log: DataFrame) -> None:
+    """Replace, within the days of ``incoming``, stored rows matching ``replace_keys``; repeats by ``unique`` collapse."""
+    days, rows = _days(incoming), incoming
+    if exists(spark, table):
+        replaced = incoming.select(*replace_keys).distinct()
+        rows = read_days(spark, table, incoming.schema, days).join(replaced, replace_keys, "left_anti").unionByName(incoming)
+    write_days(distinct_by_day(rows, replace_keys, unique), table, days, placed=True, files=log)
 
 
 def _ingest_daily(spark: SparkSession, landing_dir: str, warehouse: str, name: str, reason: Column, keys: list[str],
@@ -179,23 +190,23 @@ def _ingest_daily(spark: SparkSession, landing_dir: str, warehouse: str, name: s
     if not files.isEmpty():
         rows = rows.withColumn("reason", reason)
         passed = rows.where(F.col("reason").isNull())
-        good = passed.select(*columns).dropDuplicates(unique)
+        good = passed.select(*columns)
         _write(*_changes(spark, rows.where(F.col("reason").isNotNull()), files, bad_path), bad_path)
         update_first_seen(spark, warehouse, **{first_seen: good})
-        _upsert_days(spark, good, table, keys, _file_log(passed, files))
+        _upsert_days(spark, good, table, keys, unique, _file_log(passed, files))
     return read_days(spark, table, SCHEMAS[name]).select(*columns)
 
 
 def ingest_storage_usage(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
     """Upsert one row per (database, day); bad rows go to the quarantine."""
-    key = ["database_id", "usage_date"]
+    key = ["usage_date", "database_id"]
     return _ingest_daily(spark, landing_dir, warehouse, "storage_usage_daily", storage_reason(), key, key, "storage")
 
 
 def ingest_currency_usage(spark: SparkSession, landing_dir: str, warehouse: str) -> DataFrame:
     """Replace the loaded days of the loaded accounts with the distinct good rows."""
     return _ingest_daily(spark, landing_dir, warehouse, "currency_usage_daily", billing_reason(),
-                         ["account_id", "usage_date"], None, "billing")
+                         ["usage_date", "account_id"], None, "billing")
 
 
 def quarantine(spark: SparkSession, warehouse: str, name: str) -> DataFrame:

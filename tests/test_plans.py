@@ -5,6 +5,8 @@ import pytest
 from conftest import sf_dir
 from costlens.operators import audit
 from costlens.plans import batch
+from costlens.sources import ingest
+from costlens.sources.tables import SCHEMAS, table_path
 
 PURE_QUERIES = [
     "account_trend", "credit_trend_by_resource", "resource_trend", "storage_trend", "spend_trend",
@@ -61,3 +63,10 @@ def test_session_of_rows_without_start(spark):
         ('2024-01-01 02:00:00', '2024-01-01 03:00:00', null), ('2024-01-01 05:00:00', '2024-01-01 06:00:00', 4) as t(s, e, c)""")
     got = audit.resource_activity_sessions(rows).orderBy("session_start").collect()
     assert [(r.session_start.hour, r.session_end.hour, r.intervals, int(r.credits_used)) for r in got] == [(1, 3, 3, 3), (5, 6, 1, 4)]
+
+
+def test_storage_repeats_are_dropped_after_rows_are_dealt_out(spark):
+    rows = spark.read.schema(SCHEMAS["storage_usage_daily"]).parquet(table_path(sf_dir("sf0.001"), "storage_usage_daily"))
+    key = ["usage_date", "database_id"]
+    plan = plan_of(ingest.distinct_by_day(rows, key, key))
+    assert plan.count("Exchange") == 1 and "Sort" not in plan.split("Exchange")[1]
