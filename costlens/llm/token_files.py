@@ -25,11 +25,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from costlens.llm import text as T
-from costlens.llm.tokens import Encoder
+from costlens.llm.tokens import fastest_encoder
 
 MAGIC = b"WVM1"
 SHARD_TOKENS = 4_000_000     # tokens per shard, or one longer document
 CHUNK_BYTES = 4_000_000
+BLOCK = 1 << 15              # ids reordered at a time, so that they stay in the processor's cache
 NO_ID = -(1 << 63)           # stands for a missing document id in a file
 
 
@@ -44,9 +45,19 @@ class WaveletMatrix:
         bits = max(1, int(ids.max()).bit_length()) if len(ids) else 1
         ids, planes = ids.astype(np.uint16 if bits <= 16 else np.uint32), []
         for bit in range(bits - 1, -1, -1):
-            ones = (ids >> bit & 1).astype(bool)
-            planes.append(np.packbits(ones))
-            ids = np.concatenate([ids[~ones], ids[ones]])
+            plane, below, zeros, above = np.empty(-(-len(ids) // 8), np.uint8), np.empty_like(ids), 0, []
+            for start in range(0, len(ids), BLOCK):
+                part = ids[start:start + BLOCK]
+                ones = part & ids.dtype.type(1 << bit) != 0
+                plane[start // 8:(start + BLOCK) // 8] = np.packbits(ones)
+                low = part.take(np.flatnonzero(~ones))
+                below[zeros:zeros + len(low)] = low
+                zeros += len(low)
+                above.append(part.take(np.flatnonzero(ones)))
+            if above:
+                np.concatenate(above, out=below[zeros:])
+            planes.append(plane)
+            ids = below
         return cls(size=len(ids), planes=planes)
 
     @cached_property
@@ -110,14 +121,19 @@ class WaveletMatrix:
 
     def decode(self) -> np.ndarray:
         """All ids in order."""
-        ids = np.zeros(self.size, np.uint32)
+        ids = np.zeros(self.size, np.uint16 if len(self.planes) <= 16 else np.uint32)
         for level in range(len(self.planes) - 1, -1, -1):
-            ones = np.unpackbits(self.planes[level], count=self.size).astype(bool)
-            zeros, above = self._zeros_total(level), np.empty_like(ids)
-            above[~ones] = ids[:zeros]
-            above[ones] = ids[zeros:] | np.uint32(1 << (len(self.planes) - 1 - level))
+            zero, one, above = 0, self.size - int(np.bitwise_count(self.planes[level]).sum(dtype=np.int64)), np.empty_like(ids)
+            value = ids.dtype.type(1 << (len(self.planes) - 1 - level))
+            for start in range(0, self.size, BLOCK):
+                part = above[start:start + BLOCK]
+                ones = np.unpackbits(self.planes[level][start // 8:(start + BLOCK) // 8], count=len(part)).view(bool)
+                high = np.flatnonzero(ones)
+                part[np.flatnonzero(~ones)] = ids[zero:zero + len(part) - len(high)]
+                part[high] = ids[one:one + len(high)] | value
+                zero, one = zero + len(part) - len(high), one + len(high)
             ids = above
-        return ids
+        return ids.astype(np.uint32)
 
 
 def write_shard(doc_ids: np.ndarray, lengths: np.ndarray, ids: np.ndarray) -> bytes:
@@ -141,9 +157,9 @@ def read_shard(content: bytes) -> tuple[np.ndarray, np.ndarray, WaveletMatrix]:
             WaveletMatrix(size, [np.frombuffer(f, np.uint8) for f in frames[2:]]))
 
 
-def _shards(tokenizer, end: bytes):
+def _shards(encoders: type, tokenizer, end: bytes):
     def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, docs, held, size = Encoder.of(tokenizer.value), [], [], 0
+        encoder, docs, held, size = encoders.of(tokenizer.value), [], [], 0
         number = TaskContext.get().partitionId() << 32       # shards ascend with the documents
 
         def shard() -> pd.DataFrame:
@@ -174,10 +190,10 @@ def write_token_files(spark: SparkSession, docs: DataFrame, tokenizer: str, path
     Rows without ``doc_id`` come first.  Repeated ids are separate documents.
     """
     shared = spark.sparkContext.broadcast(tokenizer)
-    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), F.make_valid_utf8("text").alias("text")).repartitionByRange(
-        "doc_id").sortWithinPartitions("doc_id")
+    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)).alias("doc_id"), "text").repartitionByRange(
+        "doc_id").sortWithinPartitions("doc_id").withColumn("text", F.make_valid_utf8("text"))
     # The shards are compressed already.
-    ordered.mapInPandas(_shards(shared, end_id.to_bytes(4, "little")), "shard long, n_tokens long, content binary").write.option(
+    ordered.mapInPandas(_shards(fastest_encoder(tokenizer), shared, end_id.to_bytes(4, "little")), "shard long, n_tokens long, content binary").write.option(
         "compression", "uncompressed").parquet(path)
 
 

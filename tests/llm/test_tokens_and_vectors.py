@@ -15,7 +15,7 @@ ODD = [None, "", "  a   b \n\n c ", "it's 2,500 x\n y", "é ü 日本 語", "<|e
 
 
 @pytest.mark.parametrize("name, encoder", [("byte_bpe_50k.json", tokens.ByteLevelEncoder), ("byte_bpe_50k.json", tokens.Encoder),
-                                           ("word_bpe_49k.json", tokens.Encoder)])
+                                           ("word_bpe_49k.json", tokens.Encoder), ("word_bpe_49k.json", tokens.WordEncoder)])
 def test_encoders_equal_the_library(tokenizer_folder, name, encoder, prose):
     text = tokens.definition(os.path.join(tokenizer_folder, name))
     plain = Tokenizer.from_str(text)
@@ -25,6 +25,31 @@ def test_encoders_equal_the_library(tokenizer_folder, name, encoder, prose):
     assert [np.frombuffer(b, "<u4").tolist() for b in encoder(text).encode_batch(texts)] == expected
 
 
+def test_parts_of_words_are_encoded_once(tokenizer_folder):
+    text = tokens.definition(os.path.join(tokenizer_folder, "word_bpe_49k.json"))
+    encoder = tokens.fastest_encoder(text)(text)
+    plain = Tokenizer.from_str(text)
+    plain.encode_special_tokens = True
+    shapes = ["a{0}b {0} A{0}'S", "{0}", "x{0}{0}1 '{0}ll"]
+    characters = [chr(c) for c in [*range(0x250), 0x2BC, 0x300, 0x323, 0x331, 0x3A3, 0x1E9E, 0x2019, 0x2028, 0x3000, 0x65E5, 0x1F600]]
+    texts = ODD + [shape.format(c) for c in characters for shape in shapes]
+    texts += ["H\u0331 ΟΔΟΣ \u0301e e \u0301", "can't'S'RE 'sound ..'s it''s 12½ a_b", "\t lead\r\n\x0b trail \x0c"]
+    expected = [e.ids for e in plain.encode_batch([t or "" for t in texts], add_special_tokens=False)]
+    assert [np.frombuffer(b, "<u4").tolist() for b in encoder.encode_batch(texts)] == expected
+    encoder = tokens.fastest_encoder(text)(text)
+    encoder.encode_batch(["The cat, the CAT. (The) cat's", "the,cat"])
+    assert set(encoder.recent) == {"", "the", "cat", ",", ".", "(", ")", "'s"}
+
+
+def test_words_outlive_a_full_cache(tokenizer_folder, monkeypatch, prose):
+    text = tokens.definition(os.path.join(tokenizer_folder, "word_bpe_49k.json"))
+    texts = [prose(30) for _ in range(12)]
+    expected = tokens.WordEncoder(text).encode_batch(texts)
+    monkeypatch.setattr(tokens, "_PARTS", 10)
+    encoder = tokens.WordEncoder(text)
+    assert [encoder.encode_batch([t])[0] for t in texts] == expected
+
+
 def test_closest_fill_finds_the_best_sum():
     assert sum(packing.closest_fill({3: 2, 5: 1, 9: 4}, 10)) == 9
     assert sorted(packing.closest_fill({3: 2, 5: 1}, 11)) == [3, 3, 5]
@@ -74,6 +99,13 @@ def test_wavelet_matrix_answers():
         matrix.select(10**6, 0)
 
 
+@pytest.mark.parametrize("size, most", [(0, 9), (1, 1), (32_768, 50_000), (70_001, 50_000), (70_001, 200_000)])
+def test_wavelet_matrix_spans_blocks(size, most):
+    ids = np.random.default_rng(size).integers(0, most, size).astype("<u4")
+    matrix = token_files.WaveletMatrix.build(ids)
+    assert (matrix.decode() == ids).all() and all(matrix[i] == ids[i] for i in range(0, size, 997))
+
+
 def test_hilbert_neighbours_touch():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3, indexing="ij"), -1).reshape(-1, 3)
     keys = hilbert_keys(cells, 3)
